@@ -2,10 +2,11 @@
 
 A running value over a whole table ("the greatest timestamp of every row that arrived
 before this one") looks like a window with no partition, which Spark would run in one task.
-Instead the rows are range-partitioned on the order, each partition scans its own rows, and
-a small table with one row per partition carries the maxima of all earlier partitions. A
-hot key is split across partitions by the range bounds, so no task holds more than its
-share of rows.
+Instead rows are cut into buckets along the order: each bucket scans its own rows with a
+windowed running maximum, and a small table with one row per bucket carries the maxima of
+all earlier buckets. Bucket ids are computed from the data itself (equal-width ranges of a
+numeric column that rises with the order), so every evaluation of the plan, including a
+retry after a lost executor, assigns every row to the same bucket.
 """
 
 from __future__ import annotations
@@ -13,36 +14,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_range_part"
+_BUCKET = "_order_bucket"
+BUCKETS_PER_PARTITION = 4
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    return BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_prior_max(df: DataFrame, value: str, order: list[str], out: str,
-                   group: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+def order_buckets(df: DataFrame, position: Column, buckets: int) -> Column:
+    """Equal-width bucket (0..buckets-1) of ``position`` between its minimum and maximum."""
+    bounds = df.agg(F.min(position).cast("double").alias("lo"), F.max(position).cast("double").alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    width = F.greatest(hi - lo, F.lit(1e-9))
+    raw = F.floor((position.cast("double") - lo) / width * F.lit(buckets))
+    return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
+
+
+def with_prior_max(df: DataFrame, value: str, order: list[str], out: str, position: Column | None = None,
+                   group: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over rows strictly earlier in ``order`` within ``group``.
 
-    ``order`` must be a total order inside each group (for example arrival time, then
-    message id). NULL values are ignored; the first row of a group gets NULL.
+    ``order`` must be a total order inside each group. ``position`` is a numeric column that
+    never decreases along ``order`` (by default the first order column); it places rows in
+    buckets. NULL values are ignored; the first row of a group gets NULL.
     """
     group = group or []
-    n = _partitions(df, partitions)
-    order_cols: list[Column] = [F.col(c).asc_nulls_first() for c in [*group, *order]]
-    ranged = df.repartitionByRange(n, *order_cols).withColumn(_PART, F.spark_partition_id())
+    n = _bucket_count(df, buckets)
+    pos = position if position is not None else F.col(order[0])
+    bucketed = df.withColumn(_BUCKET, order_buckets(df, pos, n))
 
-    earlier_here = Window.partitionBy(_PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_prior", F.max(value).over(earlier_here))
+    earlier_here = Window.partitionBy(*group, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_local_prior", F.max(value).over(earlier_here))
 
-    part_max = ranged.groupBy(_PART, *group).agg(F.max(value).alias("_part_max"))
-    earlier_parts = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = part_max.select(_PART, *group, F.max("_part_max").over(earlier_parts).alias("_carried"))
+    bucket_max = bucketed.groupBy(*group, _BUCKET).agg(F.max(value).alias("_bucket_max"))
+    earlier_buckets = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = bucket_max.select(*group, _BUCKET, F.max("_bucket_max").over(earlier_buckets).alias("_carried"))
     if not group:
-        # One row per range partition: a bounded table.
+        # At most ``n`` rows: a bounded table.
         carried = F.broadcast(carried)
 
-    joined = local.join(carried, [_PART, *group], "left")
-    return joined.withColumn(out, F.greatest("_local_prior", "_carried")).drop(_PART, "_local_prior", "_carried")
+    joined = local.join(carried, [*group, _BUCKET], "left")
+    return joined.withColumn(out, F.greatest("_local_prior", "_carried")).drop(_BUCKET, "_local_prior", "_carried")

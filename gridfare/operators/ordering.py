@@ -34,6 +34,9 @@ def order_buckets(df: DataFrame, position: Column, buckets: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
+_AGGREGATES = {"max": F.max, "sum": F.sum}
+
+
 def with_prior_max(df: DataFrame, value: str, order: list[str], out: str, position: Column | None = None,
                    group: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over rows strictly earlier in ``order`` within ``group``.
@@ -42,20 +45,39 @@ def with_prior_max(df: DataFrame, value: str, order: list[str], out: str, positi
     never decreases along ``order`` (by default the first order column); it places rows in
     buckets. NULL values are ignored; the first row of a group gets NULL.
     """
+    return with_prior_aggregate(df, "max", value, order, out, position, group, buckets)
+
+
+def with_prior_sum(df: DataFrame, value: str, order: list[str], out: str, position: Column | None = None,
+                   group: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over rows strictly earlier in ``order`` (0 for the first)."""
+    summed = with_prior_aggregate(df, "sum", value, order, out, position, group, buckets)
+    return summed.withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+
+
+def with_prior_aggregate(df: DataFrame, how: str, value: str, order: list[str], out: str,
+                         position: Column | None = None, group: list[str] | None = None,
+                         buckets: int | None = None) -> DataFrame:
+    """Running ``max`` or ``sum`` of ``value`` over strictly earlier rows, bucketed as described above."""
+    agg = _AGGREGATES[how]
     group = group or []
     n = _bucket_count(df, buckets)
     pos = position if position is not None else F.col(order[0])
     bucketed = df.withColumn(_BUCKET, order_buckets(df, pos, n))
 
     earlier_here = Window.partitionBy(*group, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local_prior", F.max(value).over(earlier_here))
+    local = bucketed.withColumn("_local_prior", agg(value).over(earlier_here))
 
-    bucket_max = bucketed.groupBy(*group, _BUCKET).agg(F.max(value).alias("_bucket_max"))
+    bucket_max = bucketed.groupBy(*group, _BUCKET).agg(agg(value).alias("_bucket_max"))
     earlier_buckets = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucket_max.select(*group, _BUCKET, F.max("_bucket_max").over(earlier_buckets).alias("_carried"))
+    carried = bucket_max.select(*group, _BUCKET, agg("_bucket_max").over(earlier_buckets).alias("_carried"))
     if not group:
         # At most ``n`` rows: a bounded table.
         carried = F.broadcast(carried)
 
     joined = local.join(carried, [*group, _BUCKET], "left")
-    return joined.withColumn(out, F.greatest("_local_prior", "_carried")).drop(_BUCKET, "_local_prior", "_carried")
+    if how == "max":
+        combined = F.greatest("_local_prior", "_carried")
+    else:
+        combined = F.coalesce(F.col("_local_prior"), F.lit(0)) + F.coalesce(F.col("_carried"), F.lit(0))
+    return joined.withColumn(out, combined).drop(_BUCKET, "_local_prior", "_carried")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridfare.functions.cells import GRID_CELLS, is_on_map
 from gridfare.functions.text import cell_label, display_time
 from gridfare.operators.events import CELL_KEYS
+from gridfare.operators.ordering import with_prior_sum
 
 RECENT_ROWS = 16      # rows the dashboard fetches per poll
 BLOCK_ROW_LIMIT = 16  # the serving view keeps rows numbered 0..BLOCK_ROW_LIMIT of each block
@@ -169,3 +170,43 @@ def on_map_fares(fares: DataFrame) -> DataFrame:
     """Fare rows whose cell lies on the map."""
     return fares.where(is_on_map("grid_x", "grid_y")).select(
         "msg_id", "grid_x", "grid_y", "window_start", "taxis", "orders", "fare")
+
+
+def block_index(fares: DataFrame) -> DataFrame:
+    """(batch_id, block_idx): the position of each consumed block in consumption order, from 0."""
+    blocks = fares.select("batch_id").distinct().withColumn("_one", F.lit(1))
+    indexed = with_prior_sum(blocks, "_one", ["batch_id"], "block_idx")
+    return indexed.select("batch_id", F.col("block_idx").cast("int").alias("block_idx"))
+
+
+def heatmap_after_each_block(fares: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
+    """The fare map as the dashboard would draw it after each consumed block.
+
+    The serving state after block ``b`` holds, per cell, the best row of blocks up to ``b``.
+    Each cell's best row per block is merged forward with a per-cell running maximum (one
+    window over per-block candidates, never over raw messages), and each state row is
+    expanded over the blocks it stays current for. That is one row per cell and block, the
+    size of the output itself, after which a per-block top-``n`` picks the shown rows.
+    """
+    index = block_index(fares)
+    last_idx = index.agg(F.max("block_idx").alias("m")).scalar()
+    row = F.struct("window_start", "msg_id", "taxis", "fare")
+    per_block = fares.groupBy(*CELL_KEYS, "batch_id").agg(F.max_by(row, _newest_key()).alias("best"))
+    per_block = per_block.join(index, "batch_id")
+    by_cell = Window.partitionBy(*CELL_KEYS).orderBy("block_idx")
+    merged = per_block.select(
+        *CELL_KEYS, "block_idx",
+        F.max("best").over(by_cell.rowsBetween(Window.unboundedPreceding, 0)).alias("state"),
+        F.lead("block_idx").over(by_cell).alias("_next"))
+    until = F.coalesce(F.col("_next") - 1, last_idx)
+    spread = merged.select(*CELL_KEYS, F.explode(F.sequence("block_idx", until)).alias("at_idx"),
+                           F.col("state.window_start").alias("window_start"), F.col("state.taxis").alias("taxis"),
+                           F.coalesce(F.col("state.fare"), F.lit(0).cast("bigint")).alias("fare"))
+    per_idx = Window.partitionBy("at_idx")
+    ranked = spread.select(
+        "*", F.count(F.lit(1)).over(per_idx).alias("served_cells"),
+        F.row_number().over(per_idx.orderBy(*_dashboard_order())).alias("_rank"))
+    shown = (ranked.where(F.col("_rank") <= n)
+             .join(index.withColumnRenamed("block_idx", "at_idx"), "at_idx")
+             .select("batch_id", "served_cells", *CELL_KEYS, "taxis", "fare"))
+    return heatmap(shown, keys=["batch_id", "served_cells"])

@@ -66,3 +66,8 @@ def fare_display_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def on_map_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare rows of map cells only."""
     return serving.on_map_fares(tables.fare_updates(spark, data_dir))
+
+
+def heatmap_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare map after each consumed block of the fares topic."""
+    return serving.heatmap_after_each_block(tables.fare_updates(spark, data_dir))

@@ -33,3 +33,9 @@ def test_display_time_ignores_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_heatmap_after_each_block(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(serving.heatmap_refresh_stream(spark, data_dir), check_sql("heatmap_refresh_stream"), data_dir)

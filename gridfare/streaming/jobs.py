@@ -73,3 +73,26 @@ def read_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of a fares topic folder into the six typed columns."""
     return sources.typed_fares(spark.read.text(folder)).select(
         "grid_x", "grid_y", "window_start", "taxis", "orders", "fare").where(F.lit(True))
+
+
+def run_live_fare_map_once(spark: SparkSession, telem_folder: str, requests_folder: str, work_root: str,
+                           blocks_per_trigger: int = 1) -> DataFrame:
+    """Drain the live chain once over what the topic folders hold, then return every heatmap.
+
+    Pricing runs first with an ``availableNow`` trigger (all closed minutes become fare
+    messages), then the serving consumer drains the fares topic ``blocks_per_trigger`` files
+    at a time, committing a serving snapshot and a heatmap per block. ``work_root`` holds the
+    fares topic, the serving table, the heatmaps and both checkpoints; running again on the
+    same root resumes instead of repeating.
+    """
+    root = work_root.rstrip("/")
+    pings = sources.typed_events(sources.folder_messages(spark, telem_folder), "telem")
+    requests = sources.typed_events(sources.folder_messages(spark, requests_folder), "ride_req")
+    pricing_query = start_surge_fares(pings, requests, f"{root}/fares", f"{root}/checkpoints/pricing",
+                                      {"availableNow": True})
+    pricing_query.awaitTermination()
+    fares = sources.typed_fares(sources.folder_messages(spark, f"{root}/fares", blocks_per_trigger))
+    serving_query = serving.start_materialize_fares(fares, f"{root}/table", f"{root}/checkpoints/serving",
+                                                    f"{root}/heatmaps", {"availableNow": True})
+    serving_query.awaitTermination()
+    return spark.read.parquet(f"{root}/heatmaps")

@@ -15,12 +15,16 @@ CELL_MINUTE_KEYS = ["grid_x", "grid_y", "window_start"]
 
 
 def is_idle(state: str = "details.state"):
-    """Exact, case- and space-sensitive match; NULL is not idle."""
-    return F.coalesce(F.col(state) == F.lit(IDLE_STATE), F.lit(False))
+    """Exact, case- and space-sensitive match (NULL for a NULL state, which filters as false).
+
+    Kept a plain equality so Parquet can push it into the scan as a nested predicate.
+    """
+    return F.col(state) == F.lit(IDLE_STATE)
 
 
 def is_completed(status: str = "details.status"):
-    return F.coalesce(F.col(status) == F.lit(COMPLETED_STATUS), F.lit(False))
+    """Exact match of 'completed'; pushed into the scan like ``is_idle``."""
+    return F.col(status) == F.lit(COMPLETED_STATUS)
 
 
 def ping_cell_columns():

@@ -52,7 +52,7 @@ def fleet_activity(pings: DataFrame) -> DataFrame:
     """
     rows = (pings.where(F.col("timestamp").isNotNull() & F.col("details.id").isNotNull())
             .select(minute_start("timestamp").alias("window_start"), F.col("details.id").alias("taxi_id"),
-                    is_idle().cast("int").alias("idle"))
+                    F.coalesce(is_idle(), F.lit(False)).cast("int").alias("idle"))
             .where(F.col("window_start").isNotNull()))
     per_taxi = rows.groupBy("window_start", "taxi_id").agg(
         F.count(F.lit(1)).alias("pings"), F.max("idle").alias("idle"))

@@ -26,9 +26,9 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 
 def order_buckets(df: DataFrame, position: Column, buckets: int) -> Column:
     """Equal-width bucket (0..buckets-1) of ``position`` between its minimum and maximum."""
-    bounds = df.agg(F.min(position).cast("double").alias("lo"), F.max(position).cast("double").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = df.agg(F.struct(F.min(position).cast("double").alias("lo"),
+                             F.max(position).cast("double").alias("hi")).alias("b")).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = F.greatest(hi - lo, F.lit(1e-9))
     raw = F.floor((position.cast("double") - lo) / width * F.lit(buckets))
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
@@ -68,6 +68,7 @@ def with_prior_aggregate(df: DataFrame, how: str, value: str, order: list[str],
     earlier_here = Window.partitionBy(*group, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local_prior", agg(value).over(earlier_here))
 
+    # One row per bucket: a partial aggregate, so only bucket totals cross the network.
     bucket_max = bucketed.groupBy(*group, _BUCKET).agg(agg(value).alias("_bucket_max"))
     earlier_buckets = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.select(*group, _BUCKET, agg("_bucket_max").over(earlier_buckets).alias("_carried"))

@@ -49,10 +49,9 @@ def land_topic_logs(lines: DataFrame, routes: DataFrame, out_root: str) -> Lande
     once for its own table (and once more for the quarantine).
     """
     paths = LandedPaths(out_root)
-    logs.check_routes(routes)
-    logs.require_all_routes_matched(logs.file_topics(lines, routes), routes)
+    logs.validate_routes(lines, routes)
     for topic in SOURCE_PAYLOADS:
-        logs.valid_events(lines, routes, topic).write.mode("overwrite").parquet(paths.events(topic))
+        logs.valid_events(lines, routes, topic, check=False).write.mode("overwrite").parquet(paths.events(topic))
     logs.quarantined_text(lines, routes).write.mode("overwrite").parquet(paths.quarantine)
     return paths
 

@@ -182,3 +182,62 @@ def test_serving_restart_resumes(spark, sf0001):
     got = sorted(tuple(r) for r in serving.read_serving_table(spark, table).drop("msg_id").collect())
     want = sorted(tuple(r) for r in batch_serving.materialize_fares(spark, sf0001).collect())
     assert got == want
+
+
+def _done(t: float, cell: int, status: str = "completed") -> str:
+    # Made-up finished ride picked up in cell (cell, 0).
+    point = {"x": 2000.0 * cell + 50, "y": 50.0}
+    return json.dumps({"details": {"client_id": 7, "pickup_location": point, "status": status,
+                                   "dropoff_location": point, "order_id": int(t * 100)},
+                       "timestamp": BASE + t, "event_type": "ride_done"})
+
+
+def _table_messages(table) -> list[str]:
+    return [r.value for r in table.select(encode_event(table).alias("value")).collect()]
+
+
+def test_completion_stream_equals_batch_on_closed_minutes(spark, sf0001):
+    root = _scratch()
+    done_dir, req_dir, out = f"{root}/done", f"{root}/req", f"{root}/out"
+    rides = spark.read.parquet(f"{sf0001}/ride_done.parquet")
+    reqs = spark.read.parquet(f"{sf0001}/ride_requests.parquet")
+    far = max(r[0] for r in rides.agg(F.max("timestamp")).collect() + reqs.agg(F.max("timestamp")).collect())
+    # Far-future events on both inputs close every real minute.
+    _drop_file(done_dir, _table_messages(rides) + [_done(far - BASE + 3600, 0)])
+    _drop_file(req_dir, _table_messages(reqs) + [_request(far - BASE + 3600, 0)])
+    done_stream = sources.typed_events(sources.folder_messages(spark, done_dir), "ride_done")
+    req_stream = sources.typed_events(sources.folder_messages(spark, req_dir), "ride_req")
+    query = jobs.start_completion_fares(done_stream, req_stream, out, f"{root}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = "grid_x double, grid_y double, window_start timestamp_ntz, completed_rides_count bigint, " \
+             "request_count bigint, fare bigint"
+    got = sorted(map(tuple, jobs.read_json_folder(spark, out, schema).collect()), key=repr)
+    want = sorted(map(tuple, batch_pricing.completion_fares(spark, sf0001).collect()), key=repr)
+    assert got == want
+
+
+@pytest.mark.parametrize("kind,table,topic,name,batch_job", [
+    ("idle_supply", "taxi_pings", "telem", "taxi_count", "idle_supply"),
+    ("ride_demand", "ride_requests", "ride_req", "order_count", "ride_demand"),
+    ("completed_rides", "ride_done", "ride_done", "completed_rides_count", "completed_ride_counts"),
+])
+def test_count_streams_equal_batch_on_closed_minutes(spark, sf0001, kind, table, topic, name, batch_job):
+    root = _scratch()
+    src, out = f"{root}/src", f"{root}/out"
+    tbl = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    far = tbl.agg(F.max("timestamp")).first()[0] - BASE + 3600
+    closing = {"telem": _ping, "ride_req": _request, "ride_done": _done}[topic](far, 0)
+    _drop_file(src, _table_messages(tbl) + [closing])
+    events = sources.typed_events(sources.folder_messages(spark, src), topic)
+    query = jobs.start_counts(events, kind, out, f"{root}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = f"grid_x double, grid_y double, window_start timestamp_ntz, {name} bigint"
+    got = sorted(map(tuple, jobs.read_json_folder(spark, out, schema).collect()), key=repr)
+    want = sorted(map(tuple, getattr(batch_pricing, batch_job)(spark, sf0001).collect()), key=repr)
+    assert got == want

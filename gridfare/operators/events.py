@@ -99,7 +99,7 @@ def off_map_events(pings: DataFrame, requests: DataFrame, rides: DataFrame) -> D
 
 def _near_miss(value, target: str):
     """Not exactly ``target`` but equal to it after trimming white space and lower-casing."""
-    cleaned = F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
+    cleaned = F.lower(F.regexp_replace(value, r"(?U)^\s+|\s+$", ""))
     return (value != F.lit(target)) & (cleaned == F.lit(target))
 
 

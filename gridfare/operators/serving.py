@@ -142,15 +142,17 @@ def materialized_state(fares: DataFrame, max_row_num: int = BLOCK_ROW_LIMIT) ->
     return serving_state(kept)
 
 
-def resolve_cell_overwrite(fares: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
+def resolve_cell_overwrite(fares: DataFrame, n: int = RECENT_ROWS, keep: str = "oldest") -> DataFrame:
     """The dashboard's picture from raw rows: the ``n`` newest, painted newest first.
 
-    Painting newest first lets the oldest row of a repeated cell overwrite the others.
+    Painting newest first lets the oldest row of a repeated cell overwrite the others
+    (``keep="oldest"``); ``keep="newest"`` gives the picture a merged table would show.
     """
     newest = fares.orderBy(F.col("window_start").desc(), F.col("msg_id").desc()).limit(n)
     on_map = newest.where(is_on_map("grid_x", "grid_y"))
-    oldest = F.min_by(F.struct("msg_id", "window_start", "taxis", "fare"), F.struct("window_start", "msg_id"))
-    picked = on_map.groupBy(*CELL_KEYS).agg(oldest.alias("s"))
+    pick = {"oldest": F.min_by, "newest": F.max_by}[keep]
+    chosen = pick(F.struct("msg_id", "window_start", "taxis", "fare"), F.struct("window_start", "msg_id"))
+    picked = on_map.groupBy(*CELL_KEYS).agg(chosen.alias("s"))
     return picked.select(*CELL_KEYS, "s.msg_id", "s.window_start", "s.taxis",
                          F.coalesce("s.fare", F.lit(0).cast("bigint")).alias("fare"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 
-WS = " \t\n\r\x0b\x0c"
+WS = None  # str.strip(None): any Unicode white space
 
 POINT = {"x": "number", "y": "number"}
 SPECS = {

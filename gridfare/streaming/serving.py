@@ -65,16 +65,24 @@ def merge_block(previous: DataFrame | None, block: DataFrame) -> DataFrame:
     return merged.select("s.msg_id", "grid_x", "grid_y", "s.window_start", "s.taxis", "s.orders", "s.fare")
 
 
+def _snapshot(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}"
+
+
 def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str, heatmaps: str | None = None,
-                max_row_num: int = serving.BLOCK_ROW_LIMIT) -> bool:
-    """Merge one block into the serving table; False when ``batch_id`` was already committed."""
-    done = committed_batches(spark, table)
+                max_row_num: int = serving.BLOCK_ROW_LIMIT, committed: list[int] | None = None) -> bool:
+    """Merge one block into the serving table; False when ``batch_id`` was already committed.
+
+    ``committed`` is the list of committed batch ids when the caller already knows it (a
+    running consumer keeps it in memory); otherwise the table folder is listed once.
+    """
+    done = committed if committed is not None else committed_batches(spark, table)
     if batch_id in done:
         return False
     earlier = [b for b in done if b < batch_id]
-    previous = (spark.read.parquet(f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{earlier[-1]}") if earlier else None)
+    previous = spark.read.parquet(_snapshot(table, earlier[-1])) if earlier else None
     state = merge_block(previous, cap_block(block, max_row_num))
-    target = f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}"
+    target = _snapshot(table, batch_id)
     state.coalesce(1).write.mode("overwrite").parquet(target)
     if heatmaps is not None:
         snapshot = spark.read.parquet(target)
@@ -84,9 +92,47 @@ def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str
         heat.write.mode("overwrite").parquet(f"{heatmaps.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}")
     path, fs = _jvm_path(spark, f"{target}/{COMMIT_MARKER}")
     fs.create(path, True).close()
+    if committed is not None:
+        committed.append(batch_id)
     return True
 
 
+class ServingWriter:
+    """The ``foreachBatch`` body of the serving consumer.
+
+    It lists the table once, then keeps the committed batch ids in memory, so each block
+    costs one snapshot read and one write whatever the table's history. With ``keep_snapshots``
+    it removes older snapshots that it committed itself during this run, never others.
+    """
+
+    def __init__(self, table: str, heatmaps: str | None = None, keep_snapshots: int | None = None,
+                 max_row_num: int = serving.BLOCK_ROW_LIMIT):
+        self.table, self.heatmaps, self.keep, self.max_row_num = table, heatmaps, keep_snapshots, max_row_num
+        self.committed: list[int] | None = None
+        self.written_here: list[int] = []
+
+    def __call__(self, block: DataFrame, batch_id: int) -> None:
+        spark = block.sparkSession
+        if self.committed is None:
+            self.committed = committed_batches(spark, self.table)
+        if block.isEmpty():
+            return
+        if "msg_id" not in block.columns:
+            block = with_arrival_ids(block, batch_id)
+        if apply_block(spark, block, batch_id, self.table, self.heatmaps, self.max_row_num, self.committed):
+            self.written_here.append(batch_id)
+            self._prune(spark)
+
+    def _prune(self, spark: SparkSession) -> None:
+        if not self.keep or len(self.written_here) <= self.keep:
+            return
+        for old in self.written_here[:-self.keep]:
+            path, fs = _jvm_path(spark, _snapshot(self.table, old))
+            fs.delete(path, True)
+            self.committed.remove(old)
+        self.written_here = self.written_here[-self.keep:]
+
+
 def with_arrival_ids(block: DataFrame, batch_id: int) -> DataFrame:
     """Arrival ids for fare rows that carry none: later blocks get larger ids.
 
@@ -97,18 +143,10 @@ def with_arrival_ids(block: DataFrame, batch_id: int) -> DataFrame:
 
 
 def start_materialize_fares(fares_messages: DataFrame, table: str, checkpoint: str, heatmaps: str | None = None,
-                            trigger: dict | None = None):
+                            trigger: dict | None = None, keep_snapshots: int | None = None):
     """Start the consumer that keeps ``table`` current from a stream of fare rows (with msg_id)."""
-    spark = fares_messages.sparkSession
-
-    def each_block(block: DataFrame, batch_id: int) -> None:
-        if block.isEmpty():
-            return
-        if "msg_id" not in block.columns:
-            block = with_arrival_ids(block, batch_id)
-        apply_block(spark, block, batch_id, table, heatmaps)
-
-    writer = fares_messages.writeStream.foreachBatch(each_block).option("checkpointLocation", checkpoint)
+    writer = (fares_messages.writeStream.foreachBatch(ServingWriter(table, heatmaps, keep_snapshots))
+              .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

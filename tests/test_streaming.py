@@ -241,3 +241,18 @@ def test_count_streams_equal_batch_on_closed_minutes(spark, sf0001, kind, table,
     got = sorted(map(tuple, jobs.read_json_folder(spark, out, schema).collect()), key=repr)
     want = sorted(map(tuple, getattr(batch_pricing, batch_job)(spark, sf0001).collect()), key=repr)
     assert got == want
+
+
+def test_serving_writer_prunes_only_its_own_snapshots(spark, sf0001):
+    root = _scratch()
+    topic, table, ckpt = f"{root}/fares", f"{root}/table", f"{root}/ckpt"
+    order = _drop_blocks(spark, sf0001, topic)
+    query = serving.start_materialize_fares(_fare_stream(spark, topic), table, ckpt, keep_snapshots=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(serving.committed_batches(spark, table)) == 2
+    got = sorted(tuple(r) for r in serving.read_serving_table(spark, table).drop("msg_id").collect())
+    want = sorted(tuple(r) for r in batch_serving.materialize_fares(spark, sf0001).collect())
+    assert got == want and len(order) > 2

@@ -63,8 +63,12 @@ def fleet_activity(pings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_taxis(pings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct idle taxis per placed cell and minute (HyperLogLog++ sketch)."""
-    idle = (pings.where(is_idle() & F.col("timestamp").isNotNull() & F.col("details.id").isNotNull())
+    """Estimated distinct idle taxis per placed cell and minute (HyperLogLog++ sketch).
+
+    The groups are those of the idle supply series; pings without a taxi id keep their group
+    but add no taxi (the sketch skips NULLs).
+    """
+    idle = (pings.where(is_idle() & F.col("timestamp").isNotNull())
             .select(*ping_cell_columns(), minute_start("timestamp").alias("window_start"),
                     F.col("details.id").alias("taxi_id"))
             .where(F.col("grid_x").isNotNull() & F.col("grid_y").isNotNull()

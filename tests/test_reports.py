@@ -72,11 +72,11 @@ def test_distinct_taxis_within_five_percent(spark, request, folder):
                epoch_ms((floor("timestamp" * 1000)::BIGINT // 60000) * 60000) AS ws,
                count(DISTINCT details.id) AS n
         FROM taxi_pings
-        WHERE details.state = 'idle' AND details.id IS NOT NULL AND isfinite("timestamp")
+        WHERE details.state = 'idle' AND isfinite("timestamp")
           AND isfinite(details.location.x) AND isfinite(details.location.y)
         GROUP BY ALL""", data_dir)
     want = {(r.gx, r.gy, r.ws.to_pydatetime()): r.n for r in exact.itertuples()}
     got = {(r.grid_x, r.grid_y, r.window_start): r.taxis_est
            for r in reports.approx_distinct_taxis(spark, data_dir).collect()}
     assert set(got) == set(want)
-    assert all(math.isclose(got[k], want[k], rel_tol=0.05) for k in want)
+    assert all(math.isclose(got[k], want[k], rel_tol=0.05, abs_tol=1e-9) for k in want)

@@ -42,3 +42,22 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings that keep partitions near ``target_partition_bytes`` for an input of ``input_bytes``.
+
+    Scan splits follow ``spark.sql.files.maxPartitionBytes``; shuffles start from enough
+    partitions for the whole input at the target size (AQE coalesces small ones and splits
+    skewed ones at run time), and never fewer than twice the cores.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }

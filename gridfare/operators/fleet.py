@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfare.functions.cells import event_millis, minute_start
-from gridfare.operators.counts import supply_events
 from gridfare.operators.events import CELL_MINUTE_KEYS, is_idle, ping_cell_columns
 
 # Relative standard deviation of the distinct-count sketch: a 1% sketch keeps estimates

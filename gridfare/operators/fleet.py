@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfare.functions.cells import event_millis, minute_start
+from gridfare.functions.cells import event_millis, grid_cell, hour_start, is_on_map, minute_start
 from gridfare.operators.events import CELL_MINUTE_KEYS, is_idle, ping_cell_columns
 
 # Relative standard deviation of the distinct-count sketch: a 1% sketch keeps estimates
@@ -106,3 +106,29 @@ def request_outcomes(requests: DataFrame, rides: DataFrame) -> DataFrame:
     return joined.select("order_id", "requested_at", F.col("d.status").alias("status"),
                          F.col("d.done_at").alias("done_at"),
                          ((F.col("d.done_at") - F.col("requested_at")) / 60).alias("minutes_to_done"))
+
+
+def completion_rate_by_cell(requests: DataFrame, rides: DataFrame) -> DataFrame:
+    """Per map cell and hour of the first request: orders, completed orders and their share.
+
+    An order is placed by its first request (smallest timestamp, then msg_id) and counts as
+    completed when its first finishing report has status exactly 'completed'. Both sides are
+    reduced to one row per order before they are joined.
+    """
+    first_request = F.min_by(F.struct(F.col("details.pickup_location.x").alias("x"),
+                                      F.col("details.pickup_location.y").alias("y"), F.col("timestamp").alias("t")),
+                             F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("msg_id")))
+    orders = (requests.where(F.col("details.order_id").isNotNull())
+              .groupBy(F.col("details.order_id").alias("order_id")).agg(first_request.alias("r"))
+              .select("order_id", grid_cell("r.x").alias("grid_x"), grid_cell("r.y").alias("grid_y"),
+                      hour_start("r.t").alias("hour_start"))
+              .where(is_on_map("grid_x", "grid_y") & F.col("hour_start").isNotNull()))
+    first_done = F.min_by(F.col("details.status"),
+                          F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("msg_id")))
+    outcomes = (rides.where(F.col("details.order_id").isNotNull())
+                .groupBy(F.col("details.order_id").alias("order_id")).agg(first_done.alias("status")))
+    joined = orders.join(outcomes, "order_id", "left")
+    done = F.coalesce(F.col("status") == F.lit("completed"), F.lit(False))
+    per_cell = joined.groupBy("grid_x", "grid_y", "hour_start").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(done).alias("completed"))
+    return per_cell.withColumn("completion_rate", (F.col("completed") / F.col("orders")).cast("double"))

@@ -107,3 +107,21 @@ def hourly_fare_summary(surge: DataFrame) -> DataFrame:
                  F.count_if(F.col("fare").isNull()).alias("null_fares"),
                  F.avg("fare").alias("avg_fare"),
                  F.max("fare").alias("max_fare")))
+
+
+def fare_volatility_by_cell(history: DataFrame) -> DataFrame:
+    """Per map cell and hour: how often the surge fare moved between priced minutes, and by how much.
+
+    ``history`` is ``fare_history_by_cell``; a change compares a fare with the cell's previous
+    priced minute, both non-NULL.
+    """
+    on_map = history.where(is_on_map("grid_x", "grid_y"))
+    both = F.col("fare").isNotNull() & F.col("prev_fare").isNotNull()
+    step = F.when(both, F.abs(F.col("fare") - F.col("prev_fare")))
+    return (on_map.withColumn("hour_start", wall_clock_hour(F.col("window_start")))
+            .groupBy(*CELL_KEYS, "hour_start")
+            .agg(F.count(F.lit(1)).alias("priced_minutes"),
+                 F.count_if(both).alias("compared"),
+                 F.count_if(both & (F.col("fare") != F.col("prev_fare"))).alias("changes"),
+                 F.avg(step).alias("mean_abs_change"),
+                 F.max(step).alias("max_abs_change")))

@@ -88,3 +88,8 @@ def off_map_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """State and status values that miss the exact filters only by case or spaces."""
     return events.filter_near_misses(tables.taxi_pings(spark, data_dir), tables.ride_done(spark, data_dir))
+
+
+def fare_volatility_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per map cell and hour, how often and how much the surge fare moved."""
+    return pricing.fare_volatility_by_cell(fare_history_by_cell(spark, data_dir))

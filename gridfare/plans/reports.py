@@ -67,3 +67,8 @@ def peek_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest messages of each landed topic."""
     topics = {topic: tables.read_table(spark, data_dir, name) for topic, name in tables.TOPIC_TABLES.items()}
     return quality.peek_topic(topics)
+
+
+def completion_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requested orders completed, per map cell and hour of request."""
+    return fleet.completion_rate_by_cell(tables.ride_requests(spark, data_dir), tables.ride_done(spark, data_dir))

@@ -70,11 +70,23 @@ def completion_fares_stream(rides: DataFrame, requests: DataFrame) -> DataFrame:
                          completion_price(requests_seen, F.col("completed_rides_count")).alias("fare"))
 
 
-def late_rows_dropped(query) -> int:
-    """Rows the query's stateful operators dropped as late so far (from recent progress)."""
-    total = 0
+def late_rows_by_operator(query) -> list[int]:
+    """Rows each stateful operator dropped as late so far, in the order progress reports them.
+
+    For the fare jobs the first operators are the per-input window counts, so the list tells
+    how many late rows each input lost.
+    """
+    totals: list[int] = []
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+        ops = progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators
+        for i, op in enumerate(ops):
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+            if i >= len(totals):
+                totals.append(0)
+            totals[i] += int(value or 0)
+    return totals
+
+
+def late_rows_dropped(query) -> int:
+    """Rows the query's stateful operators dropped as late so far (from recent progress)."""
+    return sum(late_rows_by_operator(query))

@@ -256,3 +256,36 @@ def test_serving_writer_prunes_only_its_own_snapshots(spark, sf0001):
     got = sorted(tuple(r) for r in serving.read_serving_table(spark, table).drop("msg_id").collect())
     want = sorted(tuple(r) for r in batch_serving.materialize_fares(spark, sf0001).collect())
     assert got == want and len(order) > 2
+
+
+def test_surge_stream_restart_neither_repeats_nor_loses(spark):
+    root = _scratch()
+    telem, req, out, ckpt = f"{root}/telem", f"{root}/req", f"{root}/fares", f"{root}/checkpoint"
+    os.makedirs(telem), os.makedirs(req)
+
+    def start():
+        pings = sources.typed_events(sources.folder_messages(spark, telem), "telem")
+        requests = sources.typed_events(sources.folder_messages(spark, req), "ride_req")
+        return jobs.start_surge_fares(pings, requests, out, ckpt)
+
+    query = start()
+    try:
+        for left, right in [([(1, 0), (2, 0), (3, 1)], [(4, 0), (5, 2)]), ([(90, 0)], []), ([], [(90, 0)])]:
+            if left:
+                _drop_file(telem, [_ping(t, c) for t, c in left])
+            if right:
+                _drop_file(req, [_request(t, c) for t, c in right])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _fares(spark, out) == {(0.0, 0.0, 2, 1)}
+    query = start()
+    try:
+        _drop_file(telem, [_ping(61, 0), _ping(200, 0)])
+        _drop_file(req, [_request(200, 0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = jobs.read_fare_messages(spark, out).collect()
+    assert len(rows) == len({tuple(r) for r in rows})
+    assert _fares(spark, out) == {(0.0, 0.0, 2, 1), (0.0, 60.0, 2, 1)}

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from gridfare.operators.ordering import with_prior_max
 
+TICK_BUCKET_SECONDS = 60.0  # running maxima are carried between one-minute buckets of a log
+
 
 def tick_gaps(stamps: DataFrame) -> DataFrame:
     """Per file and distinct timestamp: events with it and seconds since the previous one.
 
     ``stamps`` holds (file_name, timestamp). Counting is a partial aggregate; the previous
-    distinct timestamp comes from a range-partitioned running maximum, so one very large
-    file is still spread over many tasks. Line order does not matter.
+    distinct timestamp comes from a running maximum over one-minute buckets of each file, so
+    one very large file is still spread over many tasks. Line order does not matter.
     """
     ticks = (stamps.where(F.col("timestamp").isNotNull())
              .groupBy("file_name", "timestamp").agg(F.count(F.lit(1)).alias("n_events")))
-    with_prev = with_prior_max(ticks, "timestamp", ["timestamp"], "_prev", group=["file_name"])
+    with_prev = with_prior_max(ticks, "timestamp", ["timestamp"], "_prev", group=["file_name"],
+                               bucket_width=TICK_BUCKET_SECONDS)
     return with_prev.select("file_name", "timestamp", "n_events",
                             (F.col("timestamp") - F.col("_prev")).alias("gap_seconds"))

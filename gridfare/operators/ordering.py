@@ -38,14 +38,15 @@ _AGGREGATES = {"max": F.max, "sum": F.sum}
 
 
 def with_prior_max(df: DataFrame, value: str, order: list[str], out: str, position: Column | None = None,
-                   group: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+                   group: list[str] | None = None, buckets: int | None = None,
+                   bucket_width: float | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over rows strictly earlier in ``order`` within ``group``.
 
     ``order`` must be a total order inside each group. ``position`` is a numeric column that
     never decreases along ``order`` (by default the first order column); it places rows in
     buckets. NULL values are ignored; the first row of a group gets NULL.
     """
-    return with_prior_aggregate(df, "max", value, order, out, position, group, buckets)
+    return with_prior_aggregate(df, "max", value, order, out, position, group, buckets, bucket_width)
 
 
 def with_prior_sum(df: DataFrame, value: str, order: list[str], out: str, position: Column | None = None,
@@ -57,13 +58,24 @@ def with_prior_sum(df: DataFrame, value: str, order: list[str], out: str, positi
 
 def with_prior_aggregate(df: DataFrame, how: str, value: str, order: list[str], out: str,
                          position: Column | None = None, group: list[str] | None = None,
-                         buckets: int | None = None) -> DataFrame:
-    """Running ``max`` or ``sum`` of ``value`` over strictly earlier rows, bucketed as described above."""
+                         buckets: int | None = None, bucket_width: float | None = None) -> DataFrame:
+    """Running ``max`` or ``sum`` of ``value`` over strictly earlier rows, bucketed as described above.
+
+    By default buckets are ``buckets`` equal ranges between the minimum and maximum position
+    (one small extra pass over the data). With ``bucket_width`` they are fixed ranges of the
+    position instead (no extra pass); use it when a width bounds the rows per bucket, such as
+    a time span at a known resolution, and only inside groups, since their count is not bounded.
+    """
     agg = _AGGREGATES[how]
     group = group or []
-    n = _bucket_count(df, buckets)
     pos = position if position is not None else F.col(order[0])
-    bucketed = df.withColumn(_BUCKET, order_buckets(df, pos, n))
+    if bucket_width is not None:
+        if not group:
+            raise ValueError("fixed-width buckets are only supported within groups")
+        bucket = F.floor(pos.cast("double") / F.lit(float(bucket_width)))
+    else:
+        bucket = order_buckets(df, pos, _bucket_count(df, buckets))
+    bucketed = df.withColumn(_BUCKET, bucket)
 
     earlier_here = Window.partitionBy(*group, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local_prior", agg(value).over(earlier_here))

@@ -31,3 +31,15 @@ def test_prior_max_matches_brute_force(spark, buckets):
     for g, o, _ in rows:
         earlier = [v for gg, oo, v in rows if gg == g and oo < o and v is not None]
         assert got[(g, o)] == (max(earlier) if earlier else None)
+
+
+@pytest.mark.parametrize("width", [0.5, 3.0, 100.0])
+def test_prior_max_fixed_width_matches_brute_force(spark, width):
+    # Made-up rows: one hot group, one sparse group, NULL values.
+    rows = [("a", float(i), float((i * 37) % 11) if i % 5 else None) for i in range(40)]
+    rows += [("b", -2.5, 3.0), ("b", 1.0, 1.0), ("b", 9.0, 4.0)]
+    df = spark.createDataFrame(rows, "g string, o double, v double")
+    got = {(r.g, r.o): r.m for r in with_prior_max(df, "v", ["o"], "m", group=["g"], bucket_width=width).collect()}
+    for g, o, _ in rows:
+        earlier = [v for gg, oo, v in rows if gg == g and oo < o and v is not None]
+        assert got[(g, o)] == (max(earlier) if earlier else None)

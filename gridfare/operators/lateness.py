@@ -23,10 +23,17 @@ def _event_seconds() -> Column:
     return F.when(finite("timestamp"), F.col("timestamp"))
 
 
-def with_lateness(events: DataFrame, delay: float = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Adds ``seen_max`` (greatest earlier event time) and ``late`` to every row."""
+def with_lateness(events: DataFrame, delay: float = WATERMARK_DELAY_SECONDS,
+                  seen_before: float | None = None) -> DataFrame:
+    """Adds ``seen_max`` (greatest earlier event time) and ``late`` to every row.
+
+    ``seen_before`` is the greatest event time of rows that arrived before all of ``events``
+    (a stream's earlier micro-batches), if any.
+    """
     with_ts = events.withColumn("_event_s", _event_seconds())
     seen = with_prior_max(with_ts, "_event_s", ARRIVAL_ORDER, "seen_max", position=F.unix_micros("ingest_ts"))
+    if seen_before is not None:
+        seen = seen.withColumn("seen_max", F.greatest(F.col("seen_max"), F.lit(float(seen_before))))
     late = minute_end_seconds("_event_s") <= F.col("seen_max") - F.lit(delay)
     return seen.withColumn("late", F.coalesce(late, F.lit(False))).drop("_event_s")
 

@@ -96,3 +96,51 @@ def run_live_fare_map_once(spark: SparkSession, telem_folder: str, requests_fold
                                                     f"{root}/heatmaps", {"availableNow": True})
     serving_query.awaitTermination()
     return spark.read.parquet(f"{root}/heatmaps")
+
+
+def _landed_schema(topic: str) -> str:
+    from gridfare.schemas import RIDE_DONE_DETAILS, RIDE_REQUEST_DETAILS, TELEMETRY_DETAILS, landed
+
+    details = {"telem": TELEMETRY_DETAILS, "ride_req": RIDE_REQUEST_DETAILS, "ride_done": RIDE_DONE_DETAILS}[topic]
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in landed(details).fields)
+
+
+def landed_stream(spark: SparkSession, folder: str, topic: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of landed rows (envelope and payload) from Parquet files arriving in ``folder``."""
+    reader = spark.readStream.schema(_landed_schema(topic))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return reader.parquet(folder)
+
+
+def start_exact_surge_fares(spark: SparkSession, pings: DataFrame, requests: DataFrame, work_root: str,
+                            trigger: dict | None = None):
+    """The flagship stream with the per-row watermark rule: two first stages, then the fare join.
+
+    ``pings`` and ``requests`` are streams of landed rows (with ``msg_id`` and ``ingest_ts``).
+    Returns the two first-stage queries; start ``start_exact_surge_pricing`` on the same
+    ``work_root`` for the fares (it may run alongside them or after them).
+    """
+    from gridfare.streaming import lateness
+
+    root = work_root.rstrip("/")
+    ping_stage = lateness.start_on_time_filter(pings, f"{root}/pings", f"{root}/checkpoints/pings", trigger)
+    request_stage = lateness.start_on_time_filter(requests, f"{root}/requests", f"{root}/checkpoints/requests",
+                                                  trigger)
+    return ping_stage, request_stage
+
+
+def start_exact_surge_pricing(spark: SparkSession, work_root: str, fares_folder: str, trigger: dict | None = None):
+    """The pricing stage over the on-time rows the first stages wrote under ``work_root``."""
+    from gridfare.functions.cells import event_time
+    from gridfare.streaming import lateness
+
+    root = work_root.rstrip("/")
+
+    def typed(name: str, topic: str) -> DataFrame:
+        rows = lateness.on_time_stream(spark, f"{root}/{name}", _landed_schema(topic))
+        return rows.withColumn("event_time", event_time("timestamp")).withWatermark("event_time",
+                                                                                   sources.WATERMARK_DELAY)
+
+    return start_surge_fares(typed("pings", "telem"), typed("requests", "ride_req"), fares_folder,
+                             f"{root}/checkpoints/pricing", trigger)

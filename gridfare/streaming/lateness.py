@@ -1,0 +1,86 @@
+"""The exact watermark rule inside a stream: mark late rows per row, then count.
+
+Spark advances a watermark once per micro-batch, so rows inside a batch never see each
+other's event times. The first stage here applies the per-row rule instead: in each
+micro-batch (``foreachBatch``) every row is compared with the greatest event time of all rows
+that arrived before it, in this batch (a distributed running maximum in arrival order) or in
+earlier ones (one number carried from batch to batch). On-time rows go to a per-batch folder
+that the counting stream reads; late rows go to a folder of their own.
+
+Each batch commits by writing its carried maximum last; a replayed batch that already
+committed is skipped, and a batch whose on-time rows were already written is not rewritten,
+so the counting stream never sees a row twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridfare.functions.cells import finite
+from gridfare.operators.lateness import WATERMARK_DELAY_SECONDS, with_lateness
+from gridfare.streaming.serving import _jvm_path
+
+PREFIX = "batch="
+
+
+def _has_success(spark: SparkSession, folder: str) -> bool:
+    path, fs = _jvm_path(spark, f"{folder}/_SUCCESS")
+    return fs.exists(path)
+
+
+def _committed(spark: SparkSession, state: str) -> dict[int, float | None]:
+    root, fs = _jvm_path(spark, state)
+    out: dict[int, float | None] = {}
+    if not fs.exists(root):
+        return out
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(PREFIX) and _has_success(spark, status.getPath().toString()):
+            batch = int(name[len(PREFIX):])
+            out[batch] = spark.read.parquet(status.getPath().toString()).first()["seen_max"]
+    return out
+
+
+class OnTimeWriter:
+    """``foreachBatch`` body: split each batch into on-time and late rows by the per-row rule."""
+
+    def __init__(self, out_root: str, delay: float = WATERMARK_DELAY_SECONDS):
+        root = out_root.rstrip("/")
+        self.on_time, self.late, self.state = f"{root}/on_time", f"{root}/late", f"{root}/state"
+        self.delay = delay
+        self.committed: dict[int, float | None] | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.committed is None:
+            self.committed = _committed(spark, self.state)
+        if batch_id in self.committed:
+            return
+        earlier = [b for b in self.committed if b < batch_id]
+        carried = self.committed[max(earlier)] if earlier else None
+        marked = with_lateness(batch, self.delay, seen_before=carried)
+        for folder, rows in ((self.on_time, marked.where(~F.col("late"))), (self.late, marked.where(F.col("late")))):
+            target = f"{folder}/{PREFIX}{batch_id}"
+            if not _has_success(spark, target):
+                rows.drop("late", "seen_max").write.mode("overwrite").parquet(target)
+        newest = batch.agg(F.max(F.when(finite("timestamp"), F.col("timestamp"))).alias("m")).first()["m"]
+        known = [v for v in (carried, newest) if v is not None]
+        seen = max(known) if known else None
+        spark.createDataFrame([(seen,)], "seen_max double").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.state}/{PREFIX}{batch_id}")
+        self.committed[batch_id] = seen
+
+
+def start_on_time_filter(events: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None):
+    """Start the first stage over a stream of landed rows (with ``msg_id`` and ``ingest_ts``)."""
+    writer = events.writeStream.foreachBatch(OnTimeWriter(out_root)).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def on_time_stream(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
+    """The on-time rows of the first stage as a stream, oldest batch first."""
+    return (spark.readStream.schema(f"{schema}, batch bigint").option("maxFilesPerTrigger", "1000")
+            .parquet(f"{out_root.rstrip('/')}/on_time"))

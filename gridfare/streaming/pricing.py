@@ -20,10 +20,15 @@ _JOIN_KEYS = ["grid_x", "grid_y", "window"]
 
 
 def windowed_counts(events: DataFrame, keep: Column, cells: list[Column], name: str) -> DataFrame:
-    """Rows per cell and event-time minute; NULL cell parts form their own groups."""
-    return (events.where(keep)
-            .groupBy(*cells, F.window("event_time", WINDOW).alias("window"))
-            .agg(F.count(F.lit(1)).alias(name)))
+    """Kept rows per cell and event-time minute; NULL cell parts form their own groups.
+
+    Rows are counted with ``count_if`` and empty groups dropped after the aggregate, rather
+    than filtered first: a filter would be pushed below the watermark, and then only kept rows
+    would advance event time. This way every row of the topic moves the watermark.
+    """
+    counted = (events.groupBy(*cells, F.window("event_time", WINDOW).alias("window"))
+               .agg(F.count_if(F.coalesce(keep, F.lit(False))).alias(name)))
+    return counted.where(F.col(name) > 0)
 
 
 def idle_supply_stream(pings: DataFrame) -> DataFrame:

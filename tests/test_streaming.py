@@ -289,3 +289,50 @@ def test_surge_stream_restart_neither_repeats_nor_loses(spark):
     rows = jobs.read_fare_messages(spark, out).collect()
     assert len(rows) == len({tuple(r) for r in rows})
     assert _fares(spark, out) == {(0.0, 0.0, 2, 1), (0.0, 60.0, 2, 1)}
+
+
+def _drop_parquet_chunks(spark, table, folder, chunks: int) -> None:
+    """Land a table's rows as Parquet files in arrival order, one file per chunk."""
+    rows = table.orderBy("ingest_ts", "msg_id").collect()
+    size = -(-len(rows) // chunks)
+    os.makedirs(folder, exist_ok=True)
+    for i in range(chunks):
+        part = rows[i * size:(i + 1) * size]
+        if not part:
+            continue
+        tmp = tempfile.mkdtemp(prefix="gridfare-chunk-", dir="/tmp")
+        spark.createDataFrame(part, table.schema).coalesce(1).write.mode("overwrite").parquet(f"{tmp}/p")
+        name = [n for n in os.listdir(f"{tmp}/p") if n.endswith(".parquet")][0]
+        os.utime(f"{tmp}/p/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+        os.rename(f"{tmp}/p/{name}", f"{folder}/chunk-{i:04d}.parquet")
+
+
+def test_exact_watermark_stream_equals_replay(spark, sf0001):
+    from gridfare.plans import streams as replay
+
+    root = _scratch()
+    pings_tbl = spark.read.parquet(f"{sf0001}/taxi_pings.parquet")
+    req_tbl = spark.read.parquet(f"{sf0001}/ride_requests.parquet")
+    _drop_parquet_chunks(spark, pings_tbl, f"{root}/in/pings", 6)
+    _drop_parquet_chunks(spark, req_tbl, f"{root}/in/requests", 4)
+    pings = jobs.landed_stream(spark, f"{root}/in/pings", "telem", files_per_trigger=1)
+    requests = jobs.landed_stream(spark, f"{root}/in/requests", "ride_req", files_per_trigger=1)
+    stages = jobs.start_exact_surge_fares(spark, pings, requests, f"{root}/work")
+    try:
+        for q in stages:
+            q.processAllAvailable()
+    finally:
+        for q in stages:
+            q.stop()
+    pricing_query = jobs.start_exact_surge_pricing(spark, f"{root}/work", f"{root}/fares")
+    try:
+        pricing_query.processAllAvailable()
+    finally:
+        pricing_query.stop()
+    got = sorted(map(tuple, jobs.read_fare_messages(spark, f"{root}/fares").collect()), key=repr)
+    want = sorted(map(tuple, replay.surge_fares_stream(spark, sf0001).collect()), key=repr)
+    assert len(want) > 0
+    assert got == want
+    late = spark.read.parquet(f"{root}/work/pings/late").count() + spark.read.parquet(
+        f"{root}/work/requests/late").count()
+    assert late == replay.late_events(spark, sf0001).where("source IN ('taxi_pings', 'ride_requests')").count()

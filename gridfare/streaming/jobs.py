@@ -113,34 +113,40 @@ def landed_stream(spark: SparkSession, folder: str, topic: str, files_per_trigge
     return reader.parquet(folder)
 
 
-def start_exact_surge_fares(spark: SparkSession, pings: DataFrame, requests: DataFrame, work_root: str,
-                            trigger: dict | None = None):
-    """The flagship stream with the per-row watermark rule: two first stages, then the fare join.
+def start_on_time_stages(streams: dict[str, DataFrame], work_root: str, trigger: dict | None = None) -> list:
+    """First stages of the exact watermark rule, one per input stream of landed rows.
 
-    ``pings`` and ``requests`` are streams of landed rows (with ``msg_id`` and ``ingest_ts``).
-    Returns the two first-stage queries; start ``start_exact_surge_pricing`` on the same
-    ``work_root`` for the fares (it may run alongside them or after them).
+    ``streams`` maps a stage name ('pings', 'requests', 'rides') to a stream of landed rows
+    with ``msg_id`` and ``ingest_ts``. Returns the running queries.
     """
     from gridfare.streaming import lateness
 
     root = work_root.rstrip("/")
-    ping_stage = lateness.start_on_time_filter(pings, f"{root}/pings", f"{root}/checkpoints/pings", trigger)
-    request_stage = lateness.start_on_time_filter(requests, f"{root}/requests", f"{root}/checkpoints/requests",
-                                                  trigger)
-    return ping_stage, request_stage
+    return [lateness.start_on_time_filter(df, f"{root}/{name}", f"{root}/checkpoints/{name}", trigger)
+            for name, df in streams.items()]
 
 
-def start_exact_surge_pricing(spark: SparkSession, work_root: str, fares_folder: str, trigger: dict | None = None):
-    """The pricing stage over the on-time rows the first stages wrote under ``work_root``."""
+_STAGE_TOPICS = {"pings": "telem", "requests": "ride_req", "rides": "ride_done"}
+
+
+def start_exact_pricing(spark: SparkSession, work_root: str, out_folder: str, rule: str = "surge",
+                        trigger: dict | None = None):
+    """A fare stream over the on-time rows the first stages wrote under ``work_root``.
+
+    ``rule='surge'`` reads the 'pings' and 'requests' stages and writes fare messages;
+    ``rule='completion'`` reads 'rides' and 'requests' and writes JSON rows.
+    """
     from gridfare.functions.cells import event_time
     from gridfare.streaming import lateness
 
     root = work_root.rstrip("/")
 
-    def typed(name: str, topic: str) -> DataFrame:
-        rows = lateness.on_time_stream(spark, f"{root}/{name}", _landed_schema(topic))
+    def typed(name: str) -> DataFrame:
+        rows = lateness.on_time_stream(spark, f"{root}/{name}", _landed_schema(_STAGE_TOPICS[name]))
         return rows.withColumn("event_time", event_time("timestamp")).withWatermark("event_time",
                                                                                    sources.WATERMARK_DELAY)
 
-    return start_surge_fares(typed("pings", "telem"), typed("requests", "ride_req"), fares_folder,
-                             f"{root}/checkpoints/pricing", trigger)
+    checkpoint = f"{root}/checkpoints/{rule}"
+    if rule == "surge":
+        return start_surge_fares(typed("pings"), typed("requests"), out_folder, checkpoint, trigger)
+    return start_completion_fares(typed("rides"), typed("requests"), out_folder, checkpoint, trigger)

@@ -317,14 +317,14 @@ def test_exact_watermark_stream_equals_replay(spark, sf0001):
     _drop_parquet_chunks(spark, req_tbl, f"{root}/in/requests", 4)
     pings = jobs.landed_stream(spark, f"{root}/in/pings", "telem", files_per_trigger=1)
     requests = jobs.landed_stream(spark, f"{root}/in/requests", "ride_req", files_per_trigger=1)
-    stages = jobs.start_exact_surge_fares(spark, pings, requests, f"{root}/work")
+    stages = jobs.start_on_time_stages({"pings": pings, "requests": requests}, f"{root}/work")
     try:
         for q in stages:
             q.processAllAvailable()
     finally:
         for q in stages:
             q.stop()
-    pricing_query = jobs.start_exact_surge_pricing(spark, f"{root}/work", f"{root}/fares")
+    pricing_query = jobs.start_exact_pricing(spark, f"{root}/work", f"{root}/fares", "surge")
     try:
         pricing_query.processAllAvailable()
     finally:
@@ -336,3 +336,34 @@ def test_exact_watermark_stream_equals_replay(spark, sf0001):
     late = spark.read.parquet(f"{root}/work/pings/late").count() + spark.read.parquet(
         f"{root}/work/requests/late").count()
     assert late == replay.late_events(spark, sf0001).where("source IN ('taxi_pings', 'ride_requests')").count()
+
+
+def test_exact_completion_stream_equals_replay(spark, sf0001):
+    from gridfare.plans import streams as replay
+
+    root = _scratch()
+    rides_tbl = spark.read.parquet(f"{sf0001}/ride_done.parquet")
+    req_tbl = spark.read.parquet(f"{sf0001}/ride_requests.parquet")
+    _drop_parquet_chunks(spark, rides_tbl, f"{root}/in/rides", 5)
+    _drop_parquet_chunks(spark, req_tbl, f"{root}/in/requests", 3)
+    stages = jobs.start_on_time_stages(
+        {"rides": jobs.landed_stream(spark, f"{root}/in/rides", "ride_done", files_per_trigger=1),
+         "requests": jobs.landed_stream(spark, f"{root}/in/requests", "ride_req", files_per_trigger=1)},
+        f"{root}/work")
+    try:
+        for q in stages:
+            q.processAllAvailable()
+    finally:
+        for q in stages:
+            q.stop()
+    query = jobs.start_exact_pricing(spark, f"{root}/work", f"{root}/out", "completion")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = "grid_x double, grid_y double, window_start timestamp_ntz, completed_rides_count bigint, " \
+             "request_count bigint, fare bigint"
+    got = sorted(map(tuple, jobs.read_json_folder(spark, f"{root}/out", schema).collect()), key=repr)
+    want = sorted(map(tuple, replay.completion_fares_stream(spark, sf0001).collect()), key=repr)
+    assert len(want) > 0
+    assert got == want

@@ -150,3 +150,15 @@ def start_exact_pricing(spark: SparkSession, work_root: str, out_folder: str, ru
     if rule == "surge":
         return start_surge_fares(typed("pings"), typed("requests"), out_folder, checkpoint, trigger)
     return start_completion_fares(typed("rides"), typed("requests"), out_folder, checkpoint, trigger)
+
+
+def start_exact_counts(spark: SparkSession, work_root: str, stage: str, kind: str, out_folder: str,
+                       trigger: dict | None = None):
+    """A count stream ('idle_supply', 'ride_demand' or 'completed_rides') over one first stage's on-time rows."""
+    from gridfare.functions.cells import event_time
+    from gridfare.streaming import lateness
+
+    root = work_root.rstrip("/")
+    rows = lateness.on_time_stream(spark, f"{root}/{stage}", _landed_schema(_STAGE_TOPICS[stage]))
+    events = rows.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", sources.WATERMARK_DELAY)
+    return start_counts(events, kind, out_folder, f"{root}/checkpoints/{kind}", trigger)

@@ -367,3 +367,30 @@ def test_exact_completion_stream_equals_replay(spark, sf0001):
     want = sorted(map(tuple, replay.completion_fares_stream(spark, sf0001).collect()), key=repr)
     assert len(want) > 0
     assert got == want
+
+
+@pytest.mark.parametrize("stage,table,topic,kind,name,job", [
+    ("pings", "taxi_pings", "telem", "idle_supply", "taxi_count", "stream_idle_supply"),
+    ("requests", "ride_requests", "ride_req", "ride_demand", "order_count", "stream_ride_demand"),
+    ("rides", "ride_done", "ride_done", "completed_rides", "completed_rides_count", "stream_completed_rides"),
+])
+def test_exact_count_streams_equal_replay(spark, sf0001, stage, table, topic, kind, name, job):
+    from gridfare.plans import streams as replay
+
+    root = _scratch()
+    tbl = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    _drop_parquet_chunks(spark, tbl, f"{root}/in", 5)
+    (first,) = jobs.start_on_time_stages({stage: jobs.landed_stream(spark, f"{root}/in", topic, 1)}, f"{root}/work")
+    try:
+        first.processAllAvailable()
+    finally:
+        first.stop()
+    query = jobs.start_exact_counts(spark, f"{root}/work", stage, kind, f"{root}/out")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = f"grid_x double, grid_y double, window_start timestamp_ntz, {name} bigint"
+    got = sorted(map(tuple, jobs.read_json_folder(spark, f"{root}/out", schema).collect()), key=repr)
+    want = sorted(map(tuple, getattr(replay, job)(spark, sf0001).collect()), key=repr)
+    assert len(want) > 0 and got == want

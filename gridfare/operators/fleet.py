@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfare.functions.cells import event_millis, grid_cell, hour_start, is_on_map, minute_start
+from gridfare.functions.cells import (
+    event_millis,
+    grid_cell,
+    hour_start,
+    is_on_map,
+    minute_start,
+    wall_clock_from_millis,
+)
 from gridfare.operators.events import CELL_MINUTE_KEYS, is_idle, ping_cell_columns
+from gridfare.operators.ordering import with_prior_max
 
 # Relative standard deviation of the distinct-count sketch: a 1% sketch keeps estimates
 # well inside a 5% error bound.
 DISTINCT_RSD = 0.01
 
+# Two idle pings of one taxi belong to the same idle stretch when no other ping of the taxi
+# lies between them and they are at most this many seconds apart (pings arrive every few
+# tens of seconds).
+IDLE_SESSION_GAP_SECONDS = 120.0
+# Width of the time buckets that split each taxi's pings for the ordered scans, so that one
+# very busy taxi is spread over many tasks instead of one.
+SESSION_BUCKET_SECONDS = 300.0
+
 
 def chatty_taxis(pings: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` taxis with the most pings, with their share of all pings.
@@ -132,3 +148,53 @@ def completion_rate_by_cell(requests: DataFrame, rides: DataFrame) -> DataFrame:
     per_cell = joined.groupBy("grid_x", "grid_y", "hour_start").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(done).alias("completed"))
     return per_cell.withColumn("completion_rate", (F.col("completed") / F.col("orders")).cast("double"))
+
+
+def taxi_idle_sessions(pings: DataFrame, max_gap: float = IDLE_SESSION_GAP_SECONDS,
+                       bucket_seconds: float = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """Per taxi, the stretches of consecutive idle pings: start, end, length and cells crossed.
+
+    A stretch is a run of idle pings of one taxi, in event-time order (then ``msg_id``), with no
+    other ping of the taxi between neighbours and at most ``max_gap`` seconds between them. Pings
+    without a taxi id or a usable event time are left out; a ping whose state is NULL or not
+    exactly 'idle' ends a stretch. This counts one waiting taxi once per stretch instead of once
+    per ping.
+
+    Both ordered steps (the previous ping of each ping, then the stretch start of each idle ping)
+    are running maxima over fixed time buckets per taxi, so a taxi holding a large share of all
+    pings is split over many tasks; the final aggregation is partial before its shuffle.
+    """
+    order = ["ts", "msg_id"]
+    usable = (pings.where(F.col("details.id").isNotNull() & event_millis("timestamp").isNotNull())
+              .select("msg_id", F.col("details.id").alias("taxi_id"), F.col("timestamp").alias("ts"),
+                      F.coalesce(is_idle(), F.lit(False)).alias("idle"), *ping_cell_columns()))
+    # The greatest (ts, msg_id, idle) before a row is exactly the taxi's previous ping.
+    keyed = usable.withColumn("_key", F.struct("ts", "msg_id", "idle"))
+    with_prev = with_prior_max(keyed, "_key", order, "_prev", position=F.col("ts"), group=["taxi_id"],
+                               bucket_width=bucket_seconds)
+    prev = F.col("_prev")
+    starts = prev.isNull() | ~prev.getField("idle") | (F.col("ts") - prev.getField("ts") > F.lit(float(max_gap)))
+    idle = (with_prev.where(F.col("idle"))
+            .withColumn("_start", F.when(starts, F.struct("ts", "msg_id")))
+            .drop("_key", "_prev"))
+    # Each idle ping's stretch is named by the latest stretch start at or before it.
+    with_start = with_prior_max(idle, "_start", order, "_prior_start", position=F.col("ts"), group=["taxi_id"],
+                                bucket_width=bucket_seconds)
+    session = F.coalesce(F.col("_start"), F.col("_prior_start"))
+    place = F.struct(F.col("ts"), F.col("msg_id"))
+    cell = F.struct("grid_x", "grid_y")
+    sessions = (with_start.withColumn("_session", session)
+                .groupBy("taxi_id", "_session")
+                .agg(F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"),
+                     F.count(F.lit(1)).alias("pings"),
+                     F.count_distinct("grid_x", "grid_y").alias("distinct_cells"),
+                     F.min_by(cell, place).alias("_first_cell"), F.max_by(cell, place).alias("_last_cell")))
+    return sessions.select(
+        "taxi_id",
+        wall_clock_from_millis(event_millis("_first_ts")).alias("session_start"),
+        wall_clock_from_millis(event_millis("_last_ts")).alias("session_end"),
+        (F.col("_last_ts") - F.col("_first_ts")).alias("duration_seconds"),
+        "pings", "distinct_cells",
+        F.col("_first_cell.grid_x").alias("first_grid_x"), F.col("_first_cell.grid_y").alias("first_grid_y"),
+        F.col("_last_cell.grid_x").alias("last_grid_x"), F.col("_last_cell.grid_y").alias("last_grid_y"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridfare.functions.cells import is_on_map
 from gridfare.functions.prices import completion_price, surge_price
-from gridfare.operators.counts import completed_ride_counts, idle_supply, ride_demand
+from gridfare.operators.counts import completed_ride_counts, demand_events, idle_supply, ride_demand, supply_events
 from gridfare.operators.events import CELL_KEYS, CELL_MINUTE_KEYS
 
 FARE_COLUMNS = ["grid_x", "grid_y", "window_start", "taxis", "orders", "fare"]
@@ -64,6 +64,26 @@ def unpriced_demand(pings: DataFrame, requests: DataFrame) -> DataFrame:
         *CELL_MINUTE_KEYS, F.col("order_count").alias("orders"))
 
 
+def supply_demand_gap(pings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per placed cell-minute with idle pings or requests: both counts, supply minus demand,
+    and whether the surge rule prices it (it needs both sides).
+
+    Supply and demand rows are unioned as flagged rows and counted in one aggregation with a
+    map-side partial sum, so a hot cell is pre-aggregated and the job costs one shuffle
+    instead of two aggregations and a full outer join.
+    """
+    flagged = (supply_events(pings).select(*CELL_MINUTE_KEYS, F.lit(1).alias("s"), F.lit(0).alias("d"))
+               .unionByName(demand_events(requests).select(*CELL_MINUTE_KEYS, F.lit(0).alias("s"),
+                                                            F.lit(1).alias("d"))))
+    counted = _placed(flagged).groupBy(*CELL_MINUTE_KEYS).agg(
+        F.sum("s").cast("bigint").alias("idle_pings"), F.sum("d").cast("bigint").alias("requests"))
+    return counted.select(
+        *CELL_MINUTE_KEYS, "idle_pings", "requests",
+        (F.col("idle_pings") - F.col("requests")).alias("gap"),
+        ((F.col("idle_pings") > 0) & (F.col("requests") > 0)).alias("in_surge"),
+    )
+
+
 def surge_vs_completion(surge: DataFrame, completion: DataFrame) -> DataFrame:
     """Both fares side by side for every placed cell-minute that either rule prices."""
     left = _placed(surge).select(*CELL_MINUTE_KEYS, F.lit(True).alias("in_surge"),

@@ -93,3 +93,8 @@ def filter_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_volatility_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per map cell and hour, how often and how much the surge fare moved."""
     return pricing.fare_volatility_by_cell(fare_history_by_cell(spark, data_dir))
+
+
+def supply_demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle pings minus requests per placed cell and minute, with either side zero included."""
+    return pricing.supply_demand_gap(tables.taxi_pings(spark, data_dir), tables.ride_requests(spark, data_dir))

@@ -72,3 +72,8 @@ def peek_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def completion_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of requested orders completed, per map cell and hour of request."""
     return fleet.completion_rate_by_cell(tables.ride_requests(spark, data_dir), tables.ride_done(spark, data_dir))
+
+
+def taxi_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taxi, stretches of consecutive idle pings with their length and cells."""
+    return fleet.taxi_idle_sessions(tables.taxi_pings(spark, data_dir))

@@ -15,6 +15,7 @@ from gridfare.functions.cells import (
 )
 from gridfare.operators.events import CELL_MINUTE_KEYS, is_idle, ping_cell_columns
 from gridfare.operators.ordering import with_prior_max
+from gridfare.operators.pricing import wall_clock_hour
 
 # Relative standard deviation of the distinct-count sketch: a 1% sketch keeps estimates
 # well inside a 5% error bound.
@@ -198,3 +199,20 @@ def taxi_idle_sessions(pings: DataFrame, max_gap: float = IDLE_SESSION_GAP_SECON
         F.col("_first_cell.grid_x").alias("first_grid_x"), F.col("_first_cell.grid_y").alias("first_grid_y"),
         F.col("_last_cell.grid_x").alias("last_grid_x"), F.col("_last_cell.grid_y").alias("last_grid_y"),
     )
+
+
+def idle_wait_by_cell(sessions: DataFrame) -> DataFrame:
+    """Per map cell and hour where idle stretches end: how many ended, and how long they lasted.
+
+    ``sessions`` is ``taxi_idle_sessions``; a stretch belongs to the cell of its last idle ping
+    and the hour of its end, where the taxi took a ride, went off duty or fell silent. One
+    aggregation over stretches, partial before its shuffle.
+    """
+    on_map = sessions.where(is_on_map("last_grid_x", "last_grid_y"))
+    return (on_map.withColumn("hour_start", wall_clock_hour(F.col("session_end")))
+            .groupBy(F.col("last_grid_x").alias("grid_x"), F.col("last_grid_y").alias("grid_y"), "hour_start")
+            .agg(F.count(F.lit(1)).alias("stretches"),
+                 F.count_distinct("taxi_id").alias("taxis"),
+                 F.avg("duration_seconds").alias("avg_duration_seconds"),
+                 F.max("duration_seconds").alias("max_duration_seconds"),
+                 F.avg("pings").alias("avg_pings")))

@@ -114,7 +114,7 @@ def fare_history_by_cell(surge: DataFrame) -> DataFrame:
 
 def wall_clock_hour(ntz) -> F.Column:
     """Start of the hour of a wall-clock value, by interval arithmetic (no time zone involved)."""
-    seconds = F.second(ntz).cast("decimal(18,6)")
+    seconds = F.extract(F.lit("SECOND"), ntz).cast("decimal(18,6)")  # with its fraction
     return ntz - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ntz), seconds)
 
 

@@ -77,3 +77,8 @@ def completion_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxi, stretches of consecutive idle pings with their length and cells."""
     return fleet.taxi_idle_sessions(tables.taxi_pings(spark, data_dir))
+
+
+def idle_wait_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per map cell and hour, the idle stretches that end there and their length."""
+    return fleet.idle_wait_by_cell(fleet.taxi_idle_sessions(tables.taxi_pings(spark, data_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -28,20 +29,21 @@ def local_session(app_name: str = "gridfare", cores: int | str = "*", shuffle_pa
     return spark
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
 
-    A cluster sets this to storage every executor can reach. Only when it is unset (as in
-    tests) is ``fallback`` installed as the session's checkpoint folder.
+    Only a local session may leave it unset; it then gets a fresh temporary folder. Elsewhere
+    that would put each executor's files on its own disk, so it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = tempfile.mkdtemp(prefix="gridfare-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:

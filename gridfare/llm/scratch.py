@@ -1,0 +1,24 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from gridfare.session import checkpoint_root
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet in the shared checkpoint folder and reads it back.
+
+    This cuts the lineage, so that a lost executor costs only the tasks it ran, and lets steps
+    that read the rows more than once compute them once. Hadoop deletes the table when the
+    application ends.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/gridfare-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

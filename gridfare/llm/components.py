@@ -20,10 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = saved(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _state(edges)
-    while True:
+    while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _relink(both, both.where("b > a"))
-        edges = saved(_relink(edges, edges))
+        edges = saved(_relink(edges, edges), state[0])
         if (new := _state(edges)) == state:
             break
         state = new

@@ -31,7 +31,8 @@ def split_lines(text: Column) -> Column:
 class LineRuns:
     """Sorted runs of ``(hash, check, holders, keeper)`` in levels; a key's rows add up over the runs."""
 
-    def __init__(self, min_docs: int):
+    def __init__(self, min_docs: int, batch_rows: int):
+        self.batch_rows = batch_rows
         self.min_docs = min_docs
         self.levels: list[list[DataFrame]] = []
 
@@ -53,7 +54,7 @@ class LineRuns:
         if level == len(self.levels):
             self.levels.append([])
         runs = self.levels[level]
-        runs.append(saved(run.sortWithinPartitions(*KEY)))
+        runs.append(saved(run.sortWithinPartitions(*KEY), self.batch_rows * FANOUT ** level))
         if len(runs) == FANOUT:
             self.levels[level] = []
             self._store(_merged(runs), level + 1)
@@ -83,7 +84,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     keyed = saved(docs.select(*identity, F.explode(long_lines).alias("long")).select(
         "doc_id", "version", "long.at", F.xxhash64(key).alias("hash"), F.xxhash64(F.lit(1), key).alias("check")))
 
-    runs = LineRuns(min_docs)
+    runs = LineRuns(min_docs, keyed.count() // batches)
     held = keyed.select("doc_id", *KEY).distinct()
     steps = [i / batches for i in range(batches - 1, 0, -1)]
     cuts = keyed.agg(F.percentile_approx("doc_id", F.lit(steps).cast("array<double>"), 1000)).first()[0] if steps else []

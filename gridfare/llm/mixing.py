@@ -37,7 +37,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: float
     ordered = _numbered(sizes)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
     table = saved(ordered.select("source", "source_size", weight.alias("weight"),
-                                 (F.col("source_size") * max_repeat).alias("most")))
+                                 (F.col("source_size") * max_repeat).alias("most")), 0)
     total = float(table.agg(F.sum("source_size")).first()[0] or 0)
     per_weight = 0.0
     while True:  # the share of one unit of weight only rises, and with it the set of full sources
@@ -54,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: float
 def _numbered(sizes: DataFrame) -> DataFrame:
     """Adds ``place``: the position of each source, counted in ranges so that no task sorts them all."""
     ranged = saved(sizes.repartitionByRange(F.col("source").asc_nulls_last())
-                   .withColumn("part", F.spark_partition_id()))
+                   .withColumn("part", F.spark_partition_id()), 0)
     before = (ranged.groupBy("part").count()
               .select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before")))
     inside = F.row_number().over(Window.partitionBy("part").orderBy(F.col("source").asc_nulls_last()))
@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], max_repeat: float = 3
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeat)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     cuts = saved(targets.withColumn("whole", whole.cast("long"))
-                 .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")))
+                 .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")), 0)
     cuts = _thresholds(sized, cuts)
     below = F.shiftrightunsigned("hash", 64 - BUCKET_BITS * LEVELS) < F.col("threshold")
     cuts = cuts.withColumnRenamed("source", "of")
@@ -105,5 +105,5 @@ def _thresholds(sized: DataFrame, cuts: DataFrame) -> DataFrame:
         past = F.when(F.col("used").isNull(), first).otherwise(first + (1 << BUCKET_BITS))
         cuts = saved(cuts.join(used, F.col("source").eqNullSafe(F.col("of")), "left").select(
             "source", "source_size", "target", "whole", (F.col("budget") - F.coalesce("used", F.lit(0))).alias("budget"),
-            F.coalesce("next", past).alias("threshold")))
+            F.coalesce("next", past).alias("threshold")), 0)
     return cuts.drop("budget")

@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, doc_id: str = "doc_id", te
 
 
 def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly the fingerprints of ``prints(bits)`` within ``distance`` bits.
+    """Links ``(a, b)``, some of them repeated, that connect exactly the fingerprints of ``prints(bits)`` within ``distance`` bits.
 
     ``prints`` holds distinct values. Groups of up to ``PAIRED_GROUP`` values that share a block
     key give every close pair. In larger ones each value is linked to the least value that shares a
@@ -73,13 +73,13 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
                      for i, m in enumerate(signed)])
     keyed = prints.select("bits", F.explode(keys).alias("key"))
     sizes = keyed.groupBy("key").count().where("count > 1")
-    shared = saved(keyed.join(sizes, "key"))
+    shared = saved(keyed.join(sizes, "key"), prints.count() * len(masks))
     pairs = (shared.where(F.col("count") <= PAIRED_GROUP).groupBy("key").agg(F.sort_array(F.collect_list("bits")).alias("all"))
              .select(F.explode("all").alias("a"), "all")
              .select("a", F.explode(F.filter("all", lambda b: (b > F.col("a")) & (
                  F.bit_count(b.bitwiseXOR(F.col("a"))) <= distance))).alias("b")))
     crowded = shared.where(F.col("count") > PAIRED_GROUP).select("bits").distinct()
-    return pairs.distinct().unionByName(_common_neighbours(crowded, distance))
+    return pairs.unionByName(_common_neighbours(crowded, distance))
 
 
 def _common_neighbours(prints: DataFrame, distance: int) -> DataFrame:
@@ -90,7 +90,7 @@ def _common_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     flips = F.lit(np.array(flips, np.uint64).view(np.int64).tolist())
     near = prints.select("bits", F.explode(flips).alias("flip")).select("bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("near"))
     least = near.groupBy("near").agg(F.min("bits").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return near.join(least, "near").where("bits != b").select(F.col("bits").alias("a"), "b").distinct()
+    return near.join(least, "near").where("bits != b").select(F.col("bits").alias("a"), "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4, doc_id: str = "doc_id",
@@ -103,11 +103,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
     row each. A NULL id stays NULL and is never a component's id unless the component has no other.
     """
     prints = saved(fingerprints(docs, shingle_words, doc_id, text))
-    firsts = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    rows = prints.count()
+    firsts = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), rows)
     linked = connected_components(close_pairs(firsts.select("bits"), distance)).withColumnRenamed("node", "bits")
     placed = firsts.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     ids = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = saved(placed.join(ids, "component").select("bits", "component_id"))
+    groups = saved(placed.join(ids, "component").select("bits", "component_id"), rows)
     return prints.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -70,7 +70,7 @@ def branch_shares(templates: DataFrame, strength: float, z: float) -> DataFrame:
     """
     depth = F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth")
     branches = templates.select("*", depth).withColumn("branch", F.expr("slice(template, 1, depth)"))
-    totals = saved(branches.groupBy("host", "branch").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
+    totals = saved(branches.groupBy("host", "branch").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")), templates.count())
     every = totals.where(F.size("branch") == 0).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
     overall = every.select(F.coalesce(F.try_divide("b", "l"), F.lit(0.0)).alias("overall"))
     above = totals.select("host", F.col("branch").alias("parent"), F.col("labelled").alias("all"), F.col("blocked").alias("all_blocked"))
@@ -98,10 +98,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5
     host, path = url_parts(F.col(url))
     parts = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("fit", matching_rule(rules, F.col("host"), F.col("path")))
-    placed = saved(path_templates(ruled, min_share, min_pages))
+    rows = parts.count()
+    placed = saved(path_templates(ruled, min_share, min_pages), rows)
     blocked = F.col("fit.verdict") == "block"
     templates = placed.groupBy("host", "template").agg(F.count("fit").alias("labelled"), F.count_if(blocked).alias("blocked"))
-    shares = branch_shares(saved(templates), strength, z)
+    shares = branch_shares(saved(templates, rows), strength, z)
     learned = F.when(F.col("blocked_share") > block_above, "block").otherwise("allow")
     return placed.join(shares, ["host", "template"], "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", learned).alias("verdict"))

@@ -75,12 +75,15 @@ def request_forecast(pings: DataFrame, requests: DataFrame, train_share: float =
     """Per map cell and minute: requests now, next minute's actual requests and the forecast.
 
     Minutes before the ``train_share`` point of the span train the model; ``split`` tells which
-    rows were held out. Forecasts are clipped at zero.
+    rows were held out. The last minute (``ahead``) has no next one yet: its forecast is for the minute
+    after the last event. Forecasts are clipped at zero.
     """
-    data = features(dense_series(pings, requests)).where(F.col("next_requests").isNotNull())
+    data = features(dense_series(pings, requests))
     last = data.agg(F.max("minute_idx")).first()[0] or 0
     cut = int(last * train_share)
-    labelled = data.withColumn("split", F.when(F.col("minute_idx") < cut, "train").otherwise("test"))
+    # The last training row's next minute is still before the held-out ones.
+    labelled = data.withColumn("split", F.when(F.col("next_requests").isNull(), "ahead")
+                               .when(F.col("minute_idx") < cut - 1, "train").otherwise("test"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="next_requests", regParam=0.01),

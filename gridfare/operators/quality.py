@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfare.functions.cells import is_on_map, minute_start
+from gridfare.operators.ordering import with_prior_sum
 
 # Accuracy of the quantile sketch: the rank error is at most 1 / accuracy of the row count.
-QUANTILE_ACCURACY = 10_000
 WATERMARK_SECONDS = 10.0
 
 
@@ -27,38 +27,27 @@ def _delays(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Groups this small are answered exactly (nearest rank) from a bounded list of their values;
-# the sketch's ceil(q * n) rank can be up to 1/n off, which is too coarse below this size.
-EXACT_QUANTILE_ROWS = 100
+def rank_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float]) -> DataFrame:
+    """Per group: ``n`` and, for each quantile in ``qs``, the value at the nearest rank (``q0``, ``q1``, ...).
 
-
-def rank_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
-                   accuracy: int = QUANTILE_ACCURACY, exact_below: int = EXACT_QUANTILE_ROWS) -> DataFrame:
-    """Per group: ``n`` and one value per quantile in ``qs`` (columns ``q0``, ``q1``, ...).
-
-    Large groups use the ``percentile_approx`` sketch (rank error at most 1/accuracy plus
-    1/n). Groups of at most ``exact_below`` rows collect their values (a bounded list) and
-    take the nearest rank ``round(q * n)``. The per-group counts are one row per group and are
-    broadcast, which callers use only for a bounded number of groups (tables, map cells).
+    Rows are counted per distinct value, and a running sum over buckets of the value gives the
+    ranks that each value holds, so groups of every size are treated alike and none is sorted in
+    one task. There is one total for each group, which callers keep few (tables, map cells).
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    with_n = df.join(F.broadcast(counts), keys)
-    small_value = F.when(F.col("_n") <= exact_below, F.col(value))
-    per_group = with_n.groupBy(*keys).agg(
-        F.first("_n").alias("n"),
-        F.percentile_approx(value, qs, accuracy).alias("_sketch"),
-        F.sort_array(F.collect_list(small_value)).alias("_small"))
-    out = per_group
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    ranked = with_prior_sum(counts, "_c", [value], "_before", group=keys).join(totals, keys)
+    picks = []
     for i, q in enumerate(qs):
-        nearest = F.greatest(F.lit(1), F.least(F.col("n").cast("int"), F.round(F.col("n") * F.lit(q)).cast("int")))
-        exact = F.element_at(F.col("_small"), nearest)
-        out = out.withColumn(f"q{i}", F.when(F.col("n") <= exact_below, exact).otherwise(F.col("_sketch")[i]))
-    return out.drop("_sketch", "_small")
+        rank = F.greatest(F.lit(1), F.round(F.col("n") * F.lit(q)))
+        held = (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_c"))
+        picks.append(F.max(F.when(held, F.col(value))).alias(f"q{i}"))
+    return ranked.groupBy(*keys, "n").agg(*picks)
 
 
-def approx_arrival_delay(sources: dict[str, DataFrame], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_arrival_delay(sources: dict[str, DataFrame]) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of arrival delay per source table."""
-    per_source = rank_quantiles(_delays(sources), ["source"], "delay", [0.5, 0.9, 0.99], accuracy)
+    per_source = rank_quantiles(_delays(sources), ["source"], "delay", [0.5, 0.9, 0.99])
     return per_source.select("source", F.col("q0").alias("p50"), F.col("q1").alias("p90"),
                              F.col("q2").alias("p99"))
 
@@ -73,10 +62,10 @@ def arrival_lag_profile(sources: dict[str, DataFrame], threshold: float = WATERM
         F.count_if(F.col("delay") > threshold).alias("n_over_10s"))
 
 
-def approx_fare_quantiles(fares: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_fare_quantiles(fares: DataFrame) -> DataFrame:
     """Approximate median and 95th percentile of published fares per map cell."""
     priced = fares.where(F.col("fare").isNotNull() & is_on_map("grid_x", "grid_y"))
-    per_cell = rank_quantiles(priced, ["grid_x", "grid_y"], "fare", [0.5, 0.95], accuracy)
+    per_cell = rank_quantiles(priced, ["grid_x", "grid_y"], "fare", [0.5, 0.95])
     return per_cell.select("grid_x", "grid_y", F.col("n").alias("n_fares"), F.col("q0").cast("bigint").alias("p50"),
                            F.col("q1").cast("bigint").alias("p95"))
 

@@ -61,8 +61,8 @@ def read_landed_events(spark: SparkSession, paths: LandedPaths, topic: str) -> D
 
 
 def write_fare_messages(fares: DataFrame, folder: str) -> None:
-    """Fare rows as JSON messages (one per line) in a fares topic folder."""
-    fares.select(encode_fare(fares).alias("value")).write.mode("overwrite").text(folder)
+    """Appends fare rows as JSON messages (one per line) to a fares topic folder."""
+    fares.select(encode_fare(fares).alias("value")).write.mode("append").text(folder)
 
 
 def write_serving_table(fares: DataFrame, folder: str) -> None:

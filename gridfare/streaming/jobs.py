@@ -8,7 +8,6 @@ log; the serving table commits snapshots by batch id).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridfare.streaming import pricing, serving, sources
 from gridfare.sources.topics import encode_fare
@@ -60,7 +59,8 @@ def start_live_fare_map(spark: SparkSession, telem_folder: str, requests_folder:
     requests = sources.typed_events(sources.folder_messages(spark, requests_folder), "ride_req")
     pricing_query = start_surge_fares(pings, requests, fares_folder, f"{checkpoints}/pricing", trigger)
     fares = sources.typed_fares(sources.folder_messages(spark, fares_folder))
-    serving_query = serving.start_materialize_fares(fares, table, f"{checkpoints}/serving", heatmaps, trigger)
+    serving_query = serving.start_materialize_fares(fares, table, f"{checkpoints}/serving", heatmaps, trigger,
+                                                    max_row_num=None)
     return pricing_query, serving_query
 
 
@@ -72,7 +72,7 @@ def read_json_folder(spark: SparkSession, folder: str, schema) -> DataFrame:
 def read_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of a fares topic folder into the six typed columns."""
     return sources.typed_fares(spark.read.text(folder)).select(
-        "grid_x", "grid_y", "window_start", "taxis", "orders", "fare").where(F.lit(True))
+        "grid_x", "grid_y", "window_start", "taxis", "orders", "fare")
 
 
 def run_live_fare_map_once(spark: SparkSession, telem_folder: str, requests_folder: str, work_root: str,
@@ -93,7 +93,7 @@ def run_live_fare_map_once(spark: SparkSession, telem_folder: str, requests_fold
     pricing_query.awaitTermination()
     fares = sources.typed_fares(sources.folder_messages(spark, f"{root}/fares", blocks_per_trigger))
     serving_query = serving.start_materialize_fares(fares, f"{root}/table", f"{root}/checkpoints/serving",
-                                                    f"{root}/heatmaps", {"availableNow": True})
+                                                    f"{root}/heatmaps", {"availableNow": True}, max_row_num=None)
     serving_query.awaitTermination()
     return spark.read.parquet(f"{root}/heatmaps")
 

@@ -8,8 +8,8 @@ earlier ones (one number carried from batch to batch). On-time rows go to a per-
 that the counting stream reads; late rows go to a folder of their own.
 
 Each batch commits by writing its carried maximum last; a replayed batch that already
-committed is skipped, and a batch whose on-time rows were already written is not rewritten,
-so the counting stream never sees a row twice.
+committed is skipped. A batch's rows are written aside and then moved into place in one step, and
+never rewritten once there, so the counting stream sees all of them at once and none twice.
 """
 
 from __future__ import annotations
@@ -29,17 +29,27 @@ def _has_success(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
-def _committed(spark: SparkSession, state: str) -> dict[int, float | None]:
+def _last_committed(spark: SparkSession, state: str) -> tuple[int, float | None]:
+    """The newest committed batch and the greatest event time up to it; -1 before the first."""
     root, fs = _jvm_path(spark, state)
-    out: dict[int, float | None] = {}
-    if not fs.exists(root):
-        return out
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(PREFIX) and _has_success(spark, status.getPath().toString()):
-            batch = int(name[len(PREFIX):])
-            out[batch] = spark.read.parquet(status.getPath().toString()).first()["seen_max"]
-    return out
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    for batch in sorted((int(name[len(PREFIX):]) for name in names if name.startswith(PREFIX)), reverse=True):
+        folder = f"{state}/{PREFIX}{batch}"
+        if _has_success(spark, folder):
+            return batch, spark.read.parquet(folder).first()["seen_max"]
+    return -1, None
+
+
+def _write_at_once(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Writes a batch's rows beside their place, where streams do not look, then moves them there."""
+    spark = rows.sparkSession
+    target, fs = _jvm_path(spark, f"{folder}/{PREFIX}{batch_id}")
+    if fs.exists(target):
+        return
+    aside, _ = _jvm_path(spark, f"{folder}/_writing-{batch_id}")
+    rows.write.mode("overwrite").parquet(aside.toString())
+    if not fs.rename(aside, target):
+        raise OSError(f"cannot move {aside} to {target}")
 
 
 class OnTimeWriter:
@@ -49,27 +59,24 @@ class OnTimeWriter:
         root = out_root.rstrip("/")
         self.on_time, self.late, self.state = f"{root}/on_time", f"{root}/late", f"{root}/state"
         self.delay = delay
-        self.committed: dict[int, float | None] | None = None
+        self.last: tuple[int, float | None] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self.committed is None:
-            self.committed = _committed(spark, self.state)
-        if batch_id in self.committed:
+        if self.last is None:
+            self.last = _last_committed(spark, self.state)
+        last_id, carried = self.last
+        if batch_id <= last_id:
             return
-        earlier = [b for b in self.committed if b < batch_id]
-        carried = self.committed[max(earlier)] if earlier else None
         marked = with_lateness(batch, self.delay, seen_before=carried)
         for folder, rows in ((self.on_time, marked.where(~F.col("late"))), (self.late, marked.where(F.col("late")))):
-            target = f"{folder}/{PREFIX}{batch_id}"
-            if not _has_success(spark, target):
-                rows.drop("late", "seen_max").write.mode("overwrite").parquet(target)
+            _write_at_once(rows.drop("late", "seen_max"), folder, batch_id)
         newest = batch.agg(F.max(F.when(finite("timestamp"), F.col("timestamp"))).alias("m")).first()["m"]
         known = [v for v in (carried, newest) if v is not None]
         seen = max(known) if known else None
         spark.createDataFrame([(seen,)], "seen_max double").coalesce(1).write.mode("overwrite").parquet(
             f"{self.state}/{PREFIX}{batch_id}")
-        self.committed[batch_id] = seen
+        self.last = batch_id, seen
 
 
 def start_on_time_filter(events: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None):
@@ -81,6 +88,9 @@ def start_on_time_filter(events: DataFrame, out_root: str, checkpoint: str, trig
 
 
 def on_time_stream(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
-    """The on-time rows of the first stage as a stream, oldest batch first."""
-    return (spark.readStream.schema(f"{schema}, batch bigint").option("maxFilesPerTrigger", "1000")
-            .parquet(f"{out_root.rstrip('/')}/on_time"))
+    """The on-time rows of the first stage as a stream.
+
+    A trigger reads all files there are: were a batch cut in two, the watermark would pass rows of
+    its second part.
+    """
+    return spark.readStream.schema(f"{schema}, batch bigint").parquet(f"{out_root.rstrip('/')}/on_time")

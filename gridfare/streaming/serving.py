@@ -11,7 +11,7 @@ snapshot (one row per cell), never the earlier blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfare.operators import serving
@@ -49,8 +49,10 @@ def read_serving_table(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{done[-1]}")
 
 
-def cap_block(block: DataFrame, max_row_num: int = serving.BLOCK_ROW_LIMIT) -> DataFrame:
-    """The block's rows numbered 0..``max_row_num``, newest windows first (ties by cell, arrival)."""
+def cap_block(block: DataFrame, max_row_num: int | None = serving.BLOCK_ROW_LIMIT) -> DataFrame:
+    """The block's rows numbered 0..``max_row_num``, newest windows first (ties by cell, arrival); None keeps all."""
+    if max_row_num is None:
+        return block
     order = [F.col("window_start").desc(), F.col("grid_x"), F.col("grid_y"), F.col("msg_id")]
     return block.orderBy(*order).limit(max_row_num + 1)
 
@@ -70,7 +72,7 @@ def _snapshot(table: str, batch_id: int) -> str:
 
 
 def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str, heatmaps: str | None = None,
-                max_row_num: int = serving.BLOCK_ROW_LIMIT, committed: list[int] | None = None) -> bool:
+                max_row_num: int | None = serving.BLOCK_ROW_LIMIT, committed: list[int] | None = None) -> bool:
     """Merge one block into the serving table; False when ``batch_id`` was already committed.
 
     ``committed`` is the list of committed batch ids when the caller already knows it (a
@@ -106,7 +108,7 @@ class ServingWriter:
     """
 
     def __init__(self, table: str, heatmaps: str | None = None, keep_snapshots: int | None = None,
-                 max_row_num: int = serving.BLOCK_ROW_LIMIT):
+                 max_row_num: int | None = serving.BLOCK_ROW_LIMIT):
         self.table, self.heatmaps, self.keep, self.max_row_num = table, heatmaps, keep_snapshots, max_row_num
         self.committed: list[int] | None = None
         self.written_here: list[int] = []
@@ -136,16 +138,23 @@ class ServingWriter:
 def with_arrival_ids(block: DataFrame, batch_id: int) -> DataFrame:
     """Arrival ids for fare rows that carry none: later blocks get larger ids.
 
-    A block is bounded by the stream's trigger limit, so numbering it in one pass is cheap.
+    Rows are numbered within their partition, so no task sees the whole block: 27 bits of the id
+    hold the block, 14 the partition and 22 the row.
     """
-    position = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
-    return block.withColumn("msg_id", F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + position)
+    position = F.monotonically_increasing_id()  # partition above, row in the lower 33 bits
+    row = position.bitwiseAND((1 << 33) - 1)
+    return block.withColumn("msg_id", F.lit(batch_id << 36) + F.shiftleft(F.shiftright(position, 33), 22) + row)
 
 
 def start_materialize_fares(fares_messages: DataFrame, table: str, checkpoint: str, heatmaps: str | None = None,
-                            trigger: dict | None = None, keep_snapshots: int | None = None):
-    """Start the consumer that keeps ``table`` current from a stream of fare rows (with msg_id)."""
-    writer = (fares_messages.writeStream.foreachBatch(ServingWriter(table, heatmaps, keep_snapshots))
+                            trigger: dict | None = None, keep_snapshots: int | None = None,
+                            max_row_num: int | None = serving.BLOCK_ROW_LIMIT):
+    """Start the consumer that keeps ``table`` current from a stream of fare rows (with msg_id).
+
+    Each block is capped at the rows numbered up to ``max_row_num``; with None every row is merged,
+    so the table does not depend on how the rows were cut into blocks.
+    """
+    writer = (fares_messages.writeStream.foreachBatch(ServingWriter(table, heatmaps, keep_snapshots, max_row_num))
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)

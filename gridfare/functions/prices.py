@@ -36,3 +36,13 @@ def completion_price(requests: Column, completed: Column, base: int = COMPLETION
     """Requests over completions, divided first, in steps of ``step`` above ``base``."""
     stepped = F.lit(base).cast("bigint") + _div(requests, F.nullif(completed, F.lit(0))) * F.lit(step)
     return F.when(completed == 0, F.lit(fallback).cast("bigint")).otherwise(stepped)
+
+
+def plain_surge_price(orders: Column, taxis: Column) -> Column:
+    """The surge rule without its exception: a single idle taxi is priced like any other number."""
+    return surge_price(orders, taxis, null_supply=0)
+
+
+def stepped_price(orders: Column, taxis: Column) -> Column:
+    """The completion rule's steps, over idle taxis instead of completed rides."""
+    return completion_price(orders, taxis)

@@ -8,7 +8,9 @@ one side turns out small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfare.functions.cells import is_on_map
@@ -18,25 +20,55 @@ from gridfare.operators.events import CELL_KEYS, CELL_MINUTE_KEYS
 
 FARE_COLUMNS = ["grid_x", "grid_y", "window_start", "taxis", "orders", "fare"]
 
+#: A fare from the columns of orders and idle taxis of a cell-minute, in that order.
+PriceRule = Callable[[Column, Column], Column]
+
 
 def _placed(df: DataFrame) -> DataFrame:
     return df.where(F.col("grid_x").isNotNull() & F.col("grid_y").isNotNull())
 
 
-def price_surge(supply: DataFrame, demand: DataFrame) -> DataFrame:
+def price_surge(supply: DataFrame, demand: DataFrame, price: PriceRule = surge_price) -> DataFrame:
     """Inner-join idle supply and demand counts and price each cell-minute."""
     joined = _placed(supply).join(_placed(demand), CELL_MINUTE_KEYS, "inner")
     return joined.select(
         *CELL_MINUTE_KEYS,
         F.col("taxi_count").alias("taxis"),
         F.col("order_count").alias("orders"),
-        surge_price(F.col("order_count"), F.col("taxi_count")).alias("fare"),
+        price(F.col("order_count"), F.col("taxi_count")).alias("fare"),
     )
 
 
-def surge_fares(pings: DataFrame, requests: DataFrame) -> DataFrame:
+def surge_fares(pings: DataFrame, requests: DataFrame, price: PriceRule = surge_price) -> DataFrame:
     """Demand-over-supply fare per cell and minute; cells with only one side get no fare."""
-    return price_surge(idle_supply(pings), ride_demand(requests))
+    return price_surge(idle_supply(pings), ride_demand(requests), price)
+
+
+def backtest_price_rules(surge: DataFrame, rules: Mapping[str, PriceRule]) -> DataFrame:
+    """Per rule and map cell, the fares each rule would have set beside those of ``surge``.
+
+    ``surge`` is ``surge_fares``. ``n_changed`` counts the minutes whose fare differs from the one in
+    ``surge``; two NULL fares are equal. All rules are tried in one pass over the counted minutes.
+    """
+    tried = F.array(*[F.struct(F.lit(name).alias("rule"), rule(F.col("orders"), F.col("taxis")).cast("bigint").alias("tried"))
+                      for name, rule in rules.items()])
+    return (surge.where(is_on_map("grid_x", "grid_y")).select(*CELL_KEYS, "fare", F.inline(tried))
+            .groupBy("rule", *CELL_KEYS)
+            .agg(F.count(F.lit(1)).alias("n_minutes"), F.count("tried").alias("n_priced"),
+                 F.avg("tried").alias("avg_fare"), F.max("tried").alias("max_fare"),
+                 F.count_if(~F.col("tried").eqNullSafe(F.col("fare"))).alias("n_changed")))
+
+
+def fare_corrections(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The rows of ``corrected`` that were not published, or with other counts, beside the published values.
+
+    Both are fares as ``surge_fares`` returns them.
+    """
+    values = ["taxis", "orders", "fare"]
+    old = published.select(*CELL_MINUTE_KEYS, *[F.col(c).alias(f"old_{c}") for c in values])
+    same = F.col("taxis").eqNullSafe(F.col("old_taxis")) & F.col("orders").eqNullSafe(F.col("old_orders"))
+    return corrected.join(old, CELL_MINUTE_KEYS, "left").where(~same).select(
+        *FARE_COLUMNS, *[f"old_{c}" for c in values])
 
 
 def price_completion(completed: DataFrame, demand: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridfare.plans import forecast, logs, pricing, reports, serving, streams, topics
+from gridfare.plans import forecast, logs, pricing, reports, rides, serving, streams, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = (pricing, serving, reports, logs, streams, topics, forecast)
+    modules = (pricing, rides, serving, reports, logs, streams, topics, forecast)
     out: dict[str, Job] = {}
     for module in modules:
         for name in dir(module):

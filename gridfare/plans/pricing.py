@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridfare.functions.prices import plain_surge_price, stepped_price, surge_price
 from gridfare.operators import counts, events, pricing
 from gridfare.sources import tables
 
+#: Price rules to compare with the current one.
+TRIED_RULES = {"current": surge_price, "price_single": plain_surge_price, "stepped": stepped_price}
+
 
 def idle_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle pings per cell and minute, the supply series."""
@@ -98,3 +102,8 @@ def fare_volatility_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle pings minus requests per placed cell and minute, with either side zero included."""
     return pricing.supply_demand_gap(tables.taxi_pings(spark, data_dir), tables.ride_requests(spark, data_dir))
+
+
+def backtest_price_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other price rules would have charged per map cell, beside the current one."""
+    return pricing.backtest_price_rules(surge_fares(spark, data_dir), TRIED_RULES)

@@ -41,6 +41,14 @@ def surge_fares_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.surge_fares(_closed_on_time(pings, w), _closed_on_time(requests, w))
 
 
+def correct_late_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published surge fares that late rows change, with their corrected and published values."""
+    pings, requests = tables.taxi_pings(spark, data_dir), tables.ride_requests(spark, data_dir)
+    w = F.least(lateness.final_watermark(pings), lateness.final_watermark(requests))
+    corrected = pricing.surge_fares(lateness.closed(pings, w), lateness.closed(requests, w))
+    return pricing.fare_corrections(surge_fares_stream(spark, data_dir), corrected)
+
+
 def completion_fares_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion fares for minutes closed on both inputs, from on-time rows only."""
     rides, requests = tables.ride_done(spark, data_dir), tables.ride_requests(spark, data_dir)

@@ -52,3 +52,9 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_routes")
+
+
+def register_topics(spark: SparkSession, data_dir: str) -> None:
+    """Offers the typed events of every topic to ``spark.sql`` as a temporary view named after the topic."""
+    for topic, name in TOPIC_TABLES.items():
+        read_table(spark, data_dir, name).createOrReplaceTempView(topic)

@@ -17,10 +17,6 @@ from gridfare.operators.events import CELL_MINUTE_KEYS, is_idle, ping_cell_colum
 from gridfare.operators.ordering import with_prior_max
 from gridfare.operators.pricing import wall_clock_hour
 
-# Relative standard deviation of the distinct-count sketch: a 1% sketch keeps estimates
-# well inside a 5% error bound.
-DISTINCT_RSD = 0.01
-
 # Two idle pings of one taxi belong to the same idle stretch when no other ping of the taxi
 # lies between them and they are at most this many seconds apart (pings arrive every few
 # tens of seconds).
@@ -78,19 +74,20 @@ def fleet_activity(pings: DataFrame) -> DataFrame:
         F.sum("pings").cast("bigint").alias("pings"))
 
 
-def approx_distinct_taxis(pings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct idle taxis per placed cell and minute (HyperLogLog++ sketch).
+def approx_distinct_taxis(pings: DataFrame) -> DataFrame:
+    """Distinct idle taxis per placed cell and minute, as a double.
 
     The groups are those of the idle supply series; pings without a taxi id keep their group
-    but add no taxi (the sketch skips NULLs).
+    but add no taxi. A cell and minute holds few taxis, so counting one row for each is cheaper
+    than a sketch for each, and exact.
     """
     idle = (pings.where(is_idle() & F.col("timestamp").isNotNull())
             .select(*ping_cell_columns(), minute_start("timestamp").alias("window_start"),
                     F.col("details.id").alias("taxi_id"))
             .where(F.col("grid_x").isNotNull() & F.col("grid_y").isNotNull()
                    & F.col("window_start").isNotNull()))
-    return idle.groupBy(*CELL_MINUTE_KEYS).agg(
-        F.approx_count_distinct("taxi_id", rsd).cast("double").alias("taxis_est"))
+    return idle.groupBy(*CELL_MINUTE_KEYS, "taxi_id").agg(F.lit(1)).groupBy(*CELL_MINUTE_KEYS).agg(
+        F.count("taxi_id").cast("double").alias("taxis_est"))
 
 
 def order_time_distribution(requests: DataFrame) -> DataFrame:

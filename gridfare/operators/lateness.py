@@ -31,7 +31,7 @@ def with_lateness(events: DataFrame, delay: float = WATERMARK_DELAY_SECONDS,
     (a stream's earlier micro-batches), if any.
     """
     with_ts = events.withColumn("_event_s", _event_seconds())
-    seen = with_prior_max(with_ts, "_event_s", ARRIVAL_ORDER, "seen_max", position=F.unix_micros("ingest_ts"))
+    seen = with_prior_max(with_ts, "_event_s", ARRIVAL_ORDER, "seen_max")
     if seen_before is not None:
         seen = seen.withColumn("seen_max", F.greatest(F.col("seen_max"), F.lit(float(seen_before))))
     late = minute_end_seconds("_event_s") <= F.col("seen_max") - F.lit(delay)

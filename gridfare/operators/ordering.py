@@ -1,12 +1,12 @@
-"""Order-dependent scans that stay distributed: running maxima over a total order.
+"""Order-dependent scans that stay distributed: running maxima and sums over a total order.
 
 A running value over a whole table ("the greatest timestamp of every row that arrived
 before this one") looks like a window with no partition, which Spark would run in one task.
-Instead rows are cut into buckets along the order: each bucket scans its own rows with a
-windowed running maximum, and a small table with one row per bucket carries the maxima of
-all earlier buckets. Bucket ids are computed from the data itself (equal-width ranges of a
-numeric column that rises with the order), so every evaluation of the plan, including a
-retry after a lost executor, assigns every row to the same bucket.
+Instead rows are cut into buckets of a fixed width along the order: each bucket scans its own
+rows, and a table with one row per bucket carries the totals of all earlier buckets. That table
+is scanned in buckets itself, so only one row for thousands of buckets meets in one task. Widths
+do not depend on the data: a stray value adds a bucket and leaves the others as they are, and
+every evaluation of the plan, a retry after a lost executor included, gives the same buckets.
 """
 
 from __future__ import annotations
@@ -14,83 +14,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_order_bucket"
-BUCKETS_PER_PARTITION = 4
-
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def order_buckets(df: DataFrame, position: Column, buckets: int) -> Column:
-    """Equal-width bucket (0..buckets-1) of ``position`` between its minimum and maximum."""
-    bounds = df.agg(F.struct(F.min(position).cast("double").alias("lo"),
-                             F.max(position).cast("double").alias("hi")).alias("b")).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    width = F.greatest(hi - lo, F.lit(1e-9))
-    raw = F.floor((position.cast("double") - lo) / width * F.lit(buckets))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-
-_AGGREGATES = {"max": F.max, "sum": F.sum}
+# Buckets that are scanned together when totals are carried over a whole table.
+CARRIED_TOGETHER = 4096.0
+_LAST_BUCKET = (1 << 63) - 1
 
 
 def with_prior_max(df: DataFrame, value: str, order: list[str], out: str, position: Column | None = None,
-                   group: list[str] | None = None, buckets: int | None = None,
-                   bucket_width: float | None = None) -> DataFrame:
+                   group: list[str] | None = None, bucket_width: float = 1.0) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over rows strictly earlier in ``order`` within ``group``.
 
-    ``order`` must be a total order inside each group. ``position`` is a numeric column that
-    never decreases along ``order`` (by default the first order column); it places rows in
-    buckets. NULL values are ignored; the first row of a group gets NULL.
+    ``order`` must be a total order inside each group. ``position`` is a number or time that
+    never decreases along ``order`` (by default the first order column); every ``bucket_width``
+    of it, in seconds for a time, is one bucket. NULL values are ignored; the first row of a
+    group gets NULL.
     """
-    return with_prior_aggregate(df, "max", value, order, out, position, group, buckets, bucket_width)
+    return _with_prior(df, F.max, F.greatest, value, order, out, position, group or [], bucket_width)
 
 
 def with_prior_sum(df: DataFrame, value: str, order: list[str], out: str, position: Column | None = None,
-                   group: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+                   group: list[str] | None = None, bucket_width: float = 1.0) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over rows strictly earlier in ``order`` (0 for the first)."""
-    summed = with_prior_aggregate(df, "sum", value, order, out, position, group, buckets)
-    return summed.withColumn(out, F.coalesce(F.col(out), F.lit(0)))
 
+    def plus(a: str, b: str) -> Column:
+        return F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
 
-def with_prior_aggregate(df: DataFrame, how: str, value: str, order: list[str], out: str,
-                         position: Column | None = None, group: list[str] | None = None,
-                         buckets: int | None = None, bucket_width: float | None = None) -> DataFrame:
-    """Running ``max`` or ``sum`` of ``value`` over strictly earlier rows, bucketed as described above.
+    return _with_prior(df, F.sum, plus, value, order, out, position, group or [], bucket_width)
 
-    By default buckets are ``buckets`` equal ranges between the minimum and maximum position
-    (one small extra pass over the data). With ``bucket_width`` they are fixed ranges of the
-    position instead (no extra pass); use it when a width bounds the rows per bucket, such as
-    a time span at a known resolution, and only inside groups, since their count is not bounded.
-    """
-    agg = _AGGREGATES[how]
-    group = group or []
-    pos = position if position is not None else F.col(order[0])
-    if bucket_width is not None:
-        if not group:
-            raise ValueError("fixed-width buckets are only supported within groups")
-        bucket = F.floor(pos.cast("double") / F.lit(float(bucket_width)))
-    else:
-        bucket = order_buckets(df, pos, _bucket_count(df, buckets))
-    bucketed = df.withColumn(_BUCKET, bucket)
 
-    earlier_here = Window.partitionBy(*group, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local_prior", agg(value).over(earlier_here))
+def _with_prior(df: DataFrame, agg, combine, value: str, order: list[str], out: str, position: Column | None,
+                group: list[str], width: float, depth: int = 0) -> DataFrame:
+    bucket, total, here, carried = (f"_{name}{depth}" for name in ("bucket", "total", "here", "carried"))
+    at = (F.col(order[0]) if position is None else position).cast("double")
+    # NaN sorts after every number; a NULL comes first, where nothing is carried.
+    bucketed = df.withColumn(bucket, F.when(F.isnan(at), F.lit(_LAST_BUCKET)).otherwise(F.floor(at / F.lit(float(width)))))
+    earlier = Window.partitionBy(*group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn(here, agg(value).over(earlier))
 
     # One row per bucket: a partial aggregate, so only bucket totals cross the network.
-    bucket_max = bucketed.groupBy(*group, _BUCKET).agg(agg(value).alias("_bucket_max"))
-    earlier_buckets = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucket_max.select(*group, _BUCKET, agg("_bucket_max").over(earlier_buckets).alias("_carried"))
-    if not group:
-        # At most ``n`` rows: a bounded table.
-        carried = F.broadcast(carried)
-
-    joined = local.join(carried, [*group, _BUCKET], "left")
-    if how == "max":
-        combined = F.greatest("_local_prior", "_carried")
+    totals = bucketed.groupBy(*group, bucket).agg(agg(value).alias(total))
+    if group or depth:
+        before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.withColumn(carried, agg(total).over(before))
     else:
-        combined = F.coalesce(F.col("_local_prior"), F.lit(0)) + F.coalesce(F.col("_carried"), F.lit(0))
-    return joined.withColumn(out, combined).drop(_BUCKET, "_local_prior", "_carried")
+        totals = _with_prior(totals, agg, combine, total, [bucket], carried, None, group, CARRIED_TOGETHER, depth + 1)
+    joined = local.join(totals.drop(total), [*group, bucket], "left")
+    return joined.withColumn(out, combine(here, carried)).drop(bucket, here, carried)

@@ -3,7 +3,7 @@
 import pytest
 
 from gridfare.plans import check_sql, streams
-from gridfare.operators.ordering import with_prior_max
+from gridfare.operators.ordering import with_prior_max, with_prior_sum
 from tests.compare import assert_same_rows
 
 JOBS = ["late_events", "stream_idle_supply", "stream_ride_demand", "stream_completed_rides",
@@ -20,17 +20,20 @@ def test_matches_sql_odd(spark, odd_dir, name):
     assert_same_rows(getattr(streams, name)(spark, odd_dir), check_sql(name), odd_dir)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 7])
-def test_prior_max_matches_brute_force(spark, buckets):
-    # Made-up rows: a hot group, ties in the value, NULLs and a single-row group.
-    rows = [("a", i, float((i * 37) % 11) if i % 5 else None) for i in range(40)]
-    rows += [("b", 1, 3.0), ("b", 2, 1.0), ("b", 3, 4.0), ("c", 9, None)]
-    df = spark.createDataFrame(rows, "g string, o int, v double")
-    got = {(r.g, r.o): r.m for r in with_prior_max(df, "v", ["o"], "m", group=["g"],
-                                                      buckets=buckets).collect()}
+@pytest.mark.parametrize("group", [[], ["g"]])
+@pytest.mark.parametrize("width", [1.0, 6.0, 1000.0])
+def test_running_values_match_brute_force(spark, group, width):
+    # Made-up rows: a hot group, ties in the value, NULLs, a single-row group, NaN and stray places far off.
+    rows = [("a", float(i), float((i * 37) % 11) if i % 5 else None) for i in range(0, 80, 2)]
+    rows += [("b", 1.0, 3.0), ("b", 3.0, 1.0), ("b", -1e9, 4.0), ("c", 9.0, None), ("c", 1e12, 20.0), ("b", float("nan"), 5.0)]
+    df = spark.createDataFrame(rows, "g string, o double, v double")
+    both = with_prior_sum(with_prior_max(df, "v", ["o"], "m", group=group, bucket_width=width), "v", ["o"], "s",
+                          group=group, bucket_width=width)
+    got = {(r.g, str(r.o)): (r.m, r.s) for r in both.collect()}
+    assert len(got) == len(rows)
     for g, o, _ in rows:
-        earlier = [v for gg, oo, v in rows if gg == g and oo < o and v is not None]
-        assert got[(g, o)] == (max(earlier) if earlier else None)
+        earlier = [v for gg, oo, v in rows if (gg == g or not group) and v is not None and (oo < o or (o != o and oo == oo))]
+        assert got[(g, str(o))] == (max(earlier, default=None), sum(earlier))
 
 
 @pytest.mark.parametrize("width", [0.5, 3.0, 100.0])

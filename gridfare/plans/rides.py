@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridfare.operators import rides
+from gridfare.operators import dispatch, rides
 from gridfare.sources import tables
 
 
@@ -22,3 +22,8 @@ def ride_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What completed rides earned per pickup cell and hour at their quoted fares."""
     return rides.ride_revenue(tables.ride_requests(spark, data_dir), tables.ride_done(spark, data_dir),
                               tables.fare_updates(spark, data_dir))
+
+
+def nearest_idle_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride request on the map with the closest taxi that was free at that moment."""
+    return dispatch.nearest_idle_taxi(tables.ride_requests(spark, data_dir), tables.taxi_pings(spark, data_dir))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from gridfare.operators import dispatch
 from gridfare.operators import pricing as price_operators
 from gridfare.operators import rides as ride_operators
 from gridfare.plans import check_sql, pricing, rides, streams
@@ -12,7 +13,8 @@ from gridfare.schemas import FARE_UPDATE
 from gridfare.sources.tables import register_topics
 from tests.compare import assert_same_rows
 
-JOBS = [(rides, "quote_ride_requests"), (rides, "ride_flows"), (rides, "ride_revenue"), (pricing, "backtest_price_rules")]
+JOBS = [(rides, "quote_ride_requests"), (rides, "ride_flows"), (rides, "ride_revenue"),
+        (rides, "nearest_idle_taxi"), (pricing, "backtest_price_rules")]
 MORNING = dt.datetime(2024, 1, 1, 8)
 
 
@@ -37,6 +39,24 @@ def test_quotes_by_hand(spark):
     assert got == {1: None, 2: 500, 3: 700, 4: 0, 5: None, 6: None, 7: None, 8: None}
 
 
+def test_nearest_taxi_by_hand(spark):
+    """Made-up reports: taxis that are near but busy, off duty since, silent for too long or off the map do not count."""
+    pings = spark.createDataFrame([
+        (1, 1, "idle", 100.0, 100.0, 1000.0), (2, 1, "busy", 100.0, 100.0, 1030.0),  # free for 30 s only
+        (3, 2, "idle", 3000.0, 100.0, 1000.0), (4, 3, "idle", 7900.0, 7900.0, 1040.0),
+        (5, 4, "idle", 90.0, 100.0, 1040.0), (6, 4, "Idle", 90.0, 100.0, 1040.0),  # the later message counts
+        (7, 5, "idle", -1.0, 100.0, 1040.0), (8, None, "idle", 100.0, 100.0, 1040.0), (9, 6, "idle", 3000.0, 100.0, 1000.0),
+    ], "msg_id long, id long, state string, x double, y double, timestamp double").select(
+        "msg_id", "timestamp", F.struct("id", "state", F.struct("x", "y").alias("location")).alias("details"))
+    asked = spark.createDataFrame([
+        (1, 0.0, 1000.0), (2, 0.0, 1030.0), (3, 0.0, 1060.0), (4, 0.0, 1061.0), (5, 0.0, 1101.0), (6, 0.0, None),
+        (7, 8000.0, 1000.0), (8, 0.0, 999.0), (9, 0.0, float("nan"))], "msg_id long, x double, timestamp double").select(
+        "msg_id", "timestamp", F.struct(F.col("msg_id").alias("order_id"), F.struct("x", F.lit(100.0).alias("y")).alias("pickup_location")).alias("details"))
+    got = {r.msg_id: (r.taxi_id, r.distance) for r in dispatch.nearest_idle_taxi(asked, pings).collect()}
+    far = (7900.0 ** 2 + 7800.0 ** 2) ** 0.5
+    assert got == {1: (1, 100.0), 2: (2, 3000.0), 3: (2, 3000.0), 4: (3, far), 5: (None, None), 8: (None, None), 9: (None, None)}
+
+
 def test_corrections_complete_the_published_fares(spark, sf001):
     keys = ["grid_x", "grid_y", "window_start"]
     changed = streams.correct_late_fares(spark, sf001).select(*price_operators.FARE_COLUMNS)

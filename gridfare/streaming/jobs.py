@@ -40,6 +40,20 @@ def start_surge_fares(pings: DataFrame, requests: DataFrame, fares_folder: str,
     return _start(fares.select(encode_fare(fares).alias("value")), "text", fares_folder, checkpoint, trigger, None)
 
 
+def publish_surge_fares(pings: DataFrame, requests: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                        trigger: dict | None = None):
+    """The flagship job as a stream into a Kafka topic (needs the Kafka connector).
+
+    After a failure Kafka may hold a batch's messages twice; the serving table keeps one fare per
+    cell and minute, so repeats leave it unchanged.
+    """
+    fares = pricing.surge_fares_stream(pings, requests)
+    writer = (fares.select(encode_fare(fares).alias("value")).writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def start_completion_fares(rides: DataFrame, requests: DataFrame, out_folder: str | None, checkpoint: str,
                            trigger: dict | None = None):
     """The completion fare job as a stream, to a JSON folder or (no folder) to the console."""

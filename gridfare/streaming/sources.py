@@ -25,13 +25,22 @@ def folder_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """Messages of one Kafka topic from the earliest retained offset (needs the Kafka connector)."""
+    """Messages of one Kafka topic from the earliest retained offset (needs the Kafka connector).
+
+    See ``message_columns`` for what is known about each.
+    """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic)
            .option("startingOffsets", "earliest")
            .load())
-    return raw.select(F.col("value").cast("string").alias("value"))
+    return message_columns(raw)
+
+
+def message_columns(records: DataFrame) -> DataFrame:
+    """``(value, partition, offset, ingest_ts)`` of Kafka records: the text, its position and when it arrived."""
+    return records.select(F.col("value").cast("string").alias("value"), "partition", "offset",
+                          F.col("timestamp").alias("ingest_ts"))
 
 
 def decode_messages(messages: DataFrame, schema: StructType, mode: str = "FAILFAST") -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfare.functions.cells import is_on_map, minute_start
 from gridfare.operators.ordering import with_prior_sum
 
-# Accuracy of the quantile sketch: the rank error is at most 1 / accuracy of the row count.
+# Arrivals that trail their event by more than this are counted apart.
 WATERMARK_SECONDS = 10.0
 
 
@@ -75,9 +77,11 @@ def replay_groups(events: DataFrame) -> DataFrame:
 
     Each group keeps its first arrival (smallest ``ingest_ts``, then ``msg_id``) and its size;
     ``min_by`` and ``count`` are partial aggregates, so a payload sent many times is reduced
-    map-side before the shuffle.
+    map-side before the shuffle. Time and id are compared as one number: Spark hashes groups
+    whose aggregates have a fixed width, but sorts the rows for a struct.
     """
-    first = F.min_by(F.col("msg_id"), F.struct("ingest_ts", "msg_id"))
+    arrival = F.unix_micros("ingest_ts").cast("decimal(18,0)") * F.lit(Decimal(10 ** 19)) + F.col("msg_id")
+    first = F.min_by(F.col("msg_id"), arrival)
     return events.groupBy("details", "timestamp", "event_type").agg(
         first.alias("msg_id"), F.count(F.lit(1)).alias("copies"))
 

@@ -26,6 +26,10 @@ REACH = 24
 #: A changed word costs as much as four equal ones earn: what scores above 0 agrees in 80 % of its words.
 CHANGE_COST = 4
 MIN_OVERLAP = 12
+#: An item, or so many words of a longer one, is also found if 80 % of its words agree.
+STRETCH = 20
+#: Items shorter than a seed are found whole. Still shorter ones, such as "yes", stand in ordinary text.
+SHORTEST = 5
 
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -39,11 +43,11 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def seed_hashes(tokens: np.ndarray, seed: int) -> np.ndarray:
+def seed_hashes(tokens: np.ndarray, mask: str) -> np.ndarray:
     """The hash of each window of ``tokens`` under one mask."""
-    n = max(0, len(tokens) - SPAN + 1)
-    total = np.full(n, seed, np.uint64)
-    for at, kept in enumerate(SEEDS[seed]):
+    n = max(0, len(tokens) - len(mask) + 1)
+    total = np.full(n, int(mask, 2), np.uint64)
+    for at, kept in enumerate(mask):
         if kept == "1":
             total += tokens[at:at + n] * _FACTORS[at]
     total ^= total >> np.uint64(32)
@@ -51,10 +55,11 @@ def seed_hashes(tokens: np.ndarray, seed: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-def seeded_windows(texts: DataFrame, key: str, text: str, slots: np.ndarray | None = None) -> DataFrame:
+def seeded_windows(texts: DataFrame, key: str, text: str, slots: np.ndarray | None = None, short: tuple[int, ...] = ()) -> DataFrame:
     """``(id, hash, before, around)``: seeds with the tokens around them, ``before`` of which come first.
 
-    With ``slots`` only windows whose hash may be in that table are returned.
+    With ``slots`` only windows whose hash may be in that table are returned, also those of the ``short``
+    lengths. Without, a text shorter than a seed is one window.
     """
     shared = None if slots is None else texts.sparkSession.sparkContext.broadcast(slots)
 
@@ -64,8 +69,9 @@ def seeded_windows(texts: DataFrame, key: str, text: str, slots: np.ndarray | No
                 tokens = token_hashes(value.as_py())
                 narrow = tokens.astype(np.uint32).view(np.int32)
                 hashes, places = [], []
-                for seed in range(len(SEEDS)):
-                    found = seed_hashes(tokens, seed)
+                lengths = short if shared is not None else (len(tokens),) if SHORTEST <= len(tokens) < SPAN else ()
+                for mask in (*SEEDS, *("1" * n for n in lengths)):
+                    found = seed_hashes(tokens, mask)
                     at = np.arange(len(found)) if shared is None else np.flatnonzero(in_slots(shared.value, found))
                     hashes.append(found[at])
                     places.append(at)
@@ -84,37 +90,49 @@ def seeded_windows(texts: DataFrame, key: str, text: str, slots: np.ndarray | No
         windows, f"id {kind}, hash long, before int, around array<int>")
 
 
-def overlap(a: Column, a_before: Column, b: Column, b_before: Column) -> Column:
-    """The score of the best stretch of two token arrays aligned at their seed: equal tokens less the changes' cost."""
+def overlap(a: Column, a_before: Column, b: Column, b_before: Column, stretch: Column) -> Column:
+    """``(best, same)`` of two token arrays aligned at their seed.
+
+    ``best`` scores the best stretch, equal tokens less the changes' cost; ``same`` is the most equal
+    tokens in any ``stretch`` neighbouring ones.
+    """
     lead = F.least(a_before, b_before)
     length = lead + F.least(F.size(a) - a_before, F.size(b) - b_before)
     same = F.zip_with(F.slice(a, a_before - lead + 1, length), F.slice(b, b_before - lead + 1, length),
-                      lambda x, y: F.when(x == y, 1).otherwise(-CHANGE_COST))
-    start = F.struct(F.lit(0).alias("here"), F.lit(0).alias("best"))
+                      lambda x, y: F.when(x == y, 1).otherwise(0))
+    # Each token comes with the one that leaves the stretch as it enters.
+    moves = F.zip_with(same, F.slice(F.concat(F.array_repeat(F.lit(0), stretch), same), F.lit(1), length),
+                       lambda x, y: F.struct(x.alias("enters"), y.alias("leaves")))
+    start = F.struct(*[F.lit(0).alias(c) for c in ("here", "best", "now", "same")])
 
-    def step(state: Column, gain: Column) -> Column:
-        here = F.greatest(state["here"] + gain, F.lit(0))
-        return F.struct(here.alias("here"), F.greatest(state["best"], here).alias("best"))
+    def step(state: Column, move: Column) -> Column:
+        here = F.greatest(state["here"] + move["enters"] * (1 + CHANGE_COST) - CHANGE_COST, F.lit(0))
+        now = state["now"] + move["enters"] - move["leaves"]
+        return F.struct(here.alias("here"), F.greatest(state["best"], here).alias("best"),
+                        now.alias("now"), F.greatest(state["same"], now).alias("same"))
 
-    return F.aggregate(same, start, step, lambda state: state["best"])
+    return F.aggregate(moves, start, step, lambda state: F.struct(state["best"].alias("best"), state["same"].alias("same")))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``(doc_id, item_id, overlap)`` for each document that holds a passage of a benchmark item.
 
-    ``overlap`` scores the best stretch around any shared seed and is at least ``MIN_OVERLAP``.
-    Texts of fewer words than a seed spans, NULL and empty ones among them, have no seed and never
-    match. Repeated rows of either table give one row for their ids. Other columns are not read.
+    ``overlap`` scores the best stretch around any shared seed. It is at least ``MIN_OVERLAP``, or 80 % of
+    the item's words agree, or of ``STRETCH`` neighbouring ones. Items of fewer words than a seed spans
+    must stand in the document word for word; those under ``SHORTEST`` words, NULL and empty ones among
+    them, never match. Repeated rows of either table give one row for their ids. Other columns are not read.
     """
     items = saved(seeded_windows(benchmark, item_id, item_text))
-    found = seeded_windows(docs, doc_id, text, slot_table(items))
+    short = items.where(F.size("around") < SPAN).select(F.size("around").alias("n")).distinct().collect()
+    found = seeded_windows(docs, doc_id, text, slot_table(items), tuple(r.n for r in short))
     items = items.select(F.col("id").alias("item_id"), "hash", F.col("before").alias("item_before"),
                          F.col("around").alias("item_around")).distinct()
-    score = overlap(F.col("around"), F.col("before"), F.col("item_around"), F.col("item_before"))
-    return (found.join(items, "hash").select(F.col("id").alias("doc_id"), "item_id", score.alias("overlap"))
-            .where(F.col("overlap") >= MIN_OVERLAP)
-            .groupBy("doc_id", "item_id").agg(F.max("overlap").cast("long").alias("overlap")))
+    stretch = F.least(F.size("item_around"), F.lit(STRETCH))
+    score = overlap(F.col("around"), F.col("before"), F.col("item_around"), F.col("item_before"), stretch)
+    return (found.join(items, "hash").select(F.col("id").alias("doc_id"), "item_id", score.alias("score"), stretch.alias("stretch"))
+            .where((F.col("score.best") >= MIN_OVERLAP) | (5 * F.col("score.same") >= 4 * F.col("stretch")))
+            .groupBy("doc_id", "item_id").agg(F.max("score.best").cast("long").alias("overlap")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

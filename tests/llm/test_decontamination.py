@@ -35,6 +35,26 @@ def test_planted_passages(spark):
     assert benchmark_overlaps(df.limit(0), bench).count() == benchmark_overlaps(df, bench.limit(0)).count() == 0
 
 
+def test_short_items(spark):
+    """Items of 15 to 20 words are found with 1 or 2 of them changed at any place, shorter ones whole."""
+    draw = random.Random(8)
+    text = lambda n: [f"w{draw.randrange(100_000)}" for _ in range(n)]
+    items = [text(n) for n in (15, 18, 20, 11, 10, 7, 5)]
+    docs, want = [], {}
+    for i in range(210):
+        item = i % len(items)
+        passage = list(items[item])
+        for at in draw.sample(range(len(passage)), (1, 2, 2, 0, 0, 0, 0)[item]):
+            passage[at] = "changed"
+        docs.append((i, " ".join(text(20) + passage + text(20))))
+        want.setdefault(item, set()).add((i, item))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert got <= set().union(*want.values())
+    found = {item: len(pairs & got) / len(pairs) for item, pairs in want.items()}
+    assert all(found[item] == 1 for item in (0, 3, 4, 5, 6)) and min(found.values()) >= 0.9, found
+
+
 def test_benchmark_items_in_documents(spark, data_root):
     """Every item that stands in a document word for word is found."""
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))

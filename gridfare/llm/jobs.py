@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfare.llm import (decontamination, exact_dedup, lines, mixing, neighbours, passages, pseudonyms, quality, secret_scan,
+from gridfare.llm import (collocations, decontamination, exact_dedup, lines, mixing, neighbours, passages, pseudonyms, quality, secret_scan,
                           simhash, url_filter)
 from gridfare.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the equal one that stays, and how many there are of them."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

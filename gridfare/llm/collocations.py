@@ -19,11 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfare.llm.slots import in_slots, slot_table
+from gridfare.llm.slots import SLOT_BITS, in_slots, slot_table
 from gridfare.scratch import saved
 
 #: Words that a task counts at once, and bytes of text that it splits into words at once.
 CHUNK_WORDS, CHUNK_BYTES = 1 << 20, 1 << 22
+SLOT_BYTES = 1 << (SLOT_BITS - 3)
 #: Parts that the candidates of a language are ranked in before all of them are.
 RANKED_APART = 64
 #: No UTF-8 text holds this byte.
@@ -106,15 +107,17 @@ def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None =
     ``proposed`` and ``earlier`` are slot tables of phrases' hashes, of this pass and those before it.
     Without ``earlier`` words are counted too, and all of a language's together as the empty phrase.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((proposed, earlier or []))
+    packed = [None if table is None else pa.compress(table, codec="zstd", asbytes=True) for table in (proposed, *(earlier or []))]
+    sent = docs.sparkSession.sparkContext.broadcast(packed)  # mostly empty unless there are very many phrases
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, tuple[Words, list[np.ndarray]]] = {}
         total = 0
+        now, *before = [None if table is None else np.frombuffer(pa.decompress(table, SLOT_BYTES, "zstd"), np.uint64) for table in sent.value]
 
         def all_waiting() -> Iterator[pa.RecordBatch]:
             for lang, (words, ids) in waiting.items():
-                yield from _tally(lang, words, np.concatenate(ids), max_words, *tables.value)
+                yield from _tally(lang, words, np.concatenate(ids), max_words, now, before)
             waiting.clear()
 
         for batch in batches:

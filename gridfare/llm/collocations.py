@@ -51,73 +51,61 @@ def _stretches(text: bytes) -> Iterator[bytes]:
         start = end
 
 
-def _tally(lang: str, words: Words, ids: np.ndarray, max_words: int, proposed: np.ndarray | None,
-           earlier: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``ids`` whose two longest parts are proposed and were not so in an earlier pass."""
-    seed = xxhash.xxh3_64_intdigest(lang)
-    texts = pa.array(list(words), pa.binary())
-    word_hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
+def _phrases(word_hashes: np.ndarray, ids: np.ndarray, max_words: int,
+             tables: list[np.ndarray | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For each length, the phrases in ``ids`` whose two longest parts the first of the tables holds.
 
-    def held(hashes: np.ndarray) -> list[np.ndarray]:
-        """Which phrases are proposed now, and which were in each earlier pass."""
-        return [np.ones(len(hashes), bool) if table is None else in_slots(table, hashes) for table in (proposed, *earlier)]
+    Gives the length, then for each phrase its hash, count and first place, whether it was counted
+    before, which is if both parts are in another table, and which tables hold the phrase itself.
+    """
 
-    def batch(phrases: pa.Array, length: int, hashes: np.ndarray, is_proposed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        n = len(counts)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang]).take(pa.array(np.zeros(n, np.int32))), phrases.cast(pa.string()), pa.array(np.full(n, length, np.int32)),
-             pa.array(hashes.view(np.int64)), pa.array(is_proposed), pa.array(counts.astype(np.int64))], COLUMNS)
+    def held(hashes: np.ndarray) -> list[np.ndarray]:
+        return [np.ones(len(hashes), bool) if table is None else in_slots(table, hashes) for table in tables]
 
-    counts = np.bincount(ids, minlength=len(words))
-    counts[0] = 0  # the break
+    counts = np.bincount(ids, minlength=len(word_hashes))
+    counts[0] = 0
     flags = held(word_hashes)
     for flag in flags:
-        flag[0] = False
-    if not earlier:
-        seen = np.flatnonzero(counts)
-        yield batch(texts.take(pa.array(seen)), 1, word_hashes[seen], flags[0][seen], counts[seen])
-        yield batch(pa.array([b""]), 0, np.zeros(1, np.uint64), np.ones(1, bool), counts.sum(keepdims=True))
+        flag[0] = False  # no phrase spans a break
+    first = np.zeros(len(counts), np.int64)
+    first[ids[::-1]] = np.arange(len(ids))[::-1]
+    yield 1, word_hashes, counts, first, np.full(len(counts), len(tables) > 1), flags
     phrase, hashes = ids, word_hashes  # the phrase that starts at each word, -1 if it is not counted
     for length in range(2, max_words + 1):
         here, following = phrase[:-1], phrase[1:]
         at = np.flatnonzero((here >= 0) & (following >= 0) & flags[0][here] & flags[0][following])
         if not len(at):
             return
-        keys, first, inverse, counts = np.unique(here[at] * len(words) + ids[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+        keys, first, inverse, counts = np.unique(here[at] * len(word_hashes) + ids[at + length - 1], return_index=True,
+                                                 return_inverse=True, return_counts=True)
         first = at[first]
         known = np.zeros(len(keys), bool)
         for flag in flags[1:]:
             known |= flag[here[first]] & flag[following[first]]
-        hashes = (hashes[keys // len(words)] ^ np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15) + word_hashes[keys % len(words)]
+        hashes = (hashes[keys // len(word_hashes)] ^ np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15) + word_hashes[keys % len(word_hashes)]
         hashes ^= hashes >> np.uint64(29)
         phrase = np.full(len(here), -1)
         phrase[at] = inverse
         flags = held(hashes)
-        new = np.flatnonzero(~known)
-        parts = [texts.take(pa.array(ids[first[new] + i])) for i in range(length)]
-        yield batch(pc.binary_join_element_wise(*parts, b" "), length, hashes[new], flags[0][new], counts[new])
-
-
-COLUMNS = ["lang", "phrase", "words", "hash", "proposed", "count"]
+        yield length, hashes, counts, first, known, flags
 
 
-def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None = None, earlier: list[np.ndarray] | None = None) -> DataFrame:
-    """``(lang, phrase, words, hash, proposed, count)`` of ``docs(lang, text)``, in all of its rows.
-
-    ``proposed`` and ``earlier`` are slot tables of phrases' hashes, of this pass and those before it.
-    Without ``earlier`` words are counted too, and all of a language's together as the empty phrase.
-    """
-    packed = [None if table is None else pa.compress(table, codec="zstd", asbytes=True) for table in (proposed, *(earlier or []))]
+def _each_chunk(docs: DataFrame, max_words: int, tables: list[np.ndarray | None], give, schema: str) -> DataFrame:
+    """What ``give(lang, words, ids, phrases)`` makes of every chunk of ``docs(lang, text)``."""
+    packed = [None if table is None else pa.compress(table, codec="zstd", asbytes=True) for table in tables]
     sent = docs.sparkSession.sparkContext.broadcast(packed)  # mostly empty unless there are very many phrases
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, tuple[Words, list[np.ndarray]]] = {}
         total = 0
-        now, *before = [None if table is None else np.frombuffer(pa.decompress(table, SLOT_BYTES, "zstd"), np.uint64) for table in sent.value]
+        held = [None if table is None else np.frombuffer(pa.decompress(table, SLOT_BYTES, "zstd"), np.uint64) for table in sent.value]
 
         def all_waiting() -> Iterator[pa.RecordBatch]:
-            for lang, (words, ids) in waiting.items():
-                yield from _tally(lang, words, np.concatenate(ids), max_words, now, before)
+            for lang, (words, parts) in waiting.items():
+                seed = xxhash.xxh3_64_intdigest(lang)
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
+                ids = np.concatenate(parts)
+                yield from give(lang, words, ids, _phrases(hashes, ids, max_words, held))
             waiting.clear()
 
         for batch in batches:
@@ -133,26 +121,64 @@ def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None =
                         total = 0
         yield from all_waiting()
 
-    counted = docs.select("lang", "text").mapInArrow(tallies, "lang string, phrase string, words int, hash long, proposed boolean, count long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.max("hash").alias("hash"), F.max("proposed").alias("proposed"), F.sum("count").alias("count"))
+    return docs.select("lang", "text").mapInArrow(chunks, schema)
+
+
+def count_hashes(docs: DataFrame, max_words: int, proposed: np.ndarray | None = None, earlier: list[np.ndarray] | None = None) -> DataFrame:
+    """``(hash, missed, count)`` of the words and phrases in all of ``docs`` that earlier passes did not count.
+
+    Phrases count if both their longest parts are ``proposed``; ``missed`` marks those that are not
+    proposed themselves, so that longer ones with them are not counted.
+    """
+
+    def give(lang: str, words: Words, ids: np.ndarray, phrases: Iterator) -> Iterator[pa.RecordBatch]:
+        for length, hashes, counts, _, known, flags in phrases:
+            new = np.flatnonzero(~known & (counts > 0))
+            missed = ~flags[0][new] & (length < max_words)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64)), pa.array(missed), pa.array(counts[new].astype(np.int64))],
+                                             ["hash", "missed", "count"])
+
+    counted = _each_chunk(docs, max_words, [proposed, *(earlier or [])], give, "hash long, missed boolean, count long")
+    return counted.groupBy("hash").agg(F.max("missed").alias("missed"), F.sum("count").alias("count"))
+
+
+def count_texts(docs: DataFrame, max_words: int, wanted: np.ndarray) -> DataFrame:
+    """``(lang, phrase, words, count)`` of the phrases in all of ``docs`` whose hashes, and those of their parts, are wanted.
+
+    The empty phrase has the number of all words of its language.
+    """
+    columns = ["lang", "phrase", "words", "count"]
+
+    def give(lang: str, words: Words, ids: np.ndarray, phrases: Iterator) -> Iterator[pa.RecordBatch]:
+        texts = pa.array(list(words), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([0], pa.int32()), pa.array([np.count_nonzero(ids)], pa.int64())], columns)
+        for length, _, counts, first, _, flags in phrases:
+            found = np.flatnonzero(flags[0])
+            parts = [texts.take(pa.array(ids[first[found] + i])) for i in range(length)]
+            joined = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), joined, pa.array(np.full(len(found), length, np.int32)),
+                                              pa.array(counts[found].astype(np.int64))], columns)
+
+    counted = _each_chunk(docs, max_words, [wanted], give, "lang string, phrase string, words int, count long")
+    return counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, share: float) -> DataFrame:
     """``(lang, phrase, words, count)``: all phrases of up to ``max_words`` words found ``min_count`` times.
 
     The empty phrase has the number of all words of its language. ``share`` of the documents are sampled.
+    Passes count hashes, which take little room; a last one counts the texts behind the frequent ones, so
+    that texts with a common hash stay apart.
     """
     in_sample = max(2, round(0.6 * min_count * share))
-    proposals = count_phrases(docs.sample(share, seed=1), max_words).where(F.col("count") >= in_sample)
-    tables, found = [slot_table(proposals.where(F.col("words").between(1, max_words - 1)))], []
-    while True:
-        passed = count_phrases(docs, max_words, tables[-1], tables[:-1])
-        found.append(saved(passed.where((F.col("count") >= min_count) | (F.col("words") == 0))))
-        frequent = reduce(DataFrame.unionByName, found)
-        extendable = F.col("words").between(1, max_words - 1)
-        if found[-1].where(extendable & ~F.col("proposed")).isEmpty():
-            return frequent.select("lang", "phrase", "words", "count")
-        tables.append(slot_table(frequent.where(extendable)))
+    tables = [slot_table(count_hashes(docs.sample(share, seed=1), max_words).where(F.col("count") >= in_sample))]
+    found: list[DataFrame] = []
+    while not found or not found[-1].where("missed").isEmpty():
+        if found:
+            tables.append(slot_table(reduce(DataFrame.unionByName, found)))
+        found.append(saved(count_hashes(docs, max_words, tables[-1], tables[:-1]).where(F.col("count") >= min_count)))
+    texts = count_texts(docs, max_words, slot_table(reduce(DataFrame.unionByName, found)))
+    return saved(texts.where((F.col("count") >= min_count) | (F.col("words") == 0)))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4, top: int = 2000, covered: int = 80, share: float = 0.1,

@@ -4,7 +4,7 @@ A phrase can only be frequent if all its parts are. A sample of the documents pr
 over all of them then counts, exactly, every word and every phrase whose two longest parts were
 proposed, which takes in the negative border: the shortest phrases that were not. Where one of the
 border turns out frequent, phrases that contain it may have been left out, so a further pass counts
-those, until no pass finds more. The sample thus decides how many passes it takes, never the result.
+those and what extends them, until nothing is left out. The sample thus decides how many passes it takes, never the result.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from gridfare.llm.slots import SLOT_BITS, in_slots, slot_table
 from gridfare.scratch import saved
 
 #: Words that a task counts at once, and bytes of text that it splits into words at once.
-CHUNK_WORDS, CHUNK_BYTES = 1 << 20, 1 << 22
+CHUNK_WORDS, CHUNK_BYTES = 1 << 19, 1 << 21
 SLOT_BYTES = 1 << (SLOT_BITS - 3)
 #: Parts that the candidates of a language are ranked in before all of them are.
 RANKED_APART = 64
@@ -87,6 +87,8 @@ def _phrases(word_hashes: np.ndarray, ids: np.ndarray, max_words: int,
         phrase = np.full(len(here), -1)
         phrase[at] = inverse
         flags = held(hashes)
+        if len(flags) > 1:
+            flags[0] |= ~known  # may be frequent, so longer ones are counted in the same pass
         yield length, hashes, counts, first, known, flags
 
 

@@ -7,17 +7,19 @@ reads is bounded: at most ``n`` recent rows and one row per map cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfare.functions.cells import GRID_CELLS, is_on_map
 from gridfare.functions.text import cell_label, display_time
 from gridfare.operators.events import CELL_KEYS
-from gridfare.operators.ordering import with_prior_sum
 
 RECENT_ROWS = 16      # rows the dashboard fetches per poll
 BLOCK_ROW_LIMIT = 16  # the serving view keeps rows numbered 0..BLOCK_ROW_LIMIT of each block
 
+# Blocks that are merged one after the other, and how often their totals are grouped again.
+MERGED_TOGETHER, CARRY_LEVELS = 64, 2
+
 STATE_COLUMNS = ["grid_x", "grid_y", "window_start", "taxis", "orders", "fare"]
 
 
@@ -174,41 +176,84 @@ def on_map_fares(fares: DataFrame) -> DataFrame:
         "msg_id", "grid_x", "grid_y", "window_start", "taxis", "orders", "fare")
 
 
-def block_index(fares: DataFrame) -> DataFrame:
-    """(batch_id, block_idx): the position of each consumed block in consumption order, from 0."""
-    blocks = fares.select("batch_id").distinct().withColumn("_one", F.lit(1))
-    indexed = with_prior_sum(blocks, "_one", ["batch_id"], "block_idx")
-    return indexed.select("batch_id", F.col("block_idx").cast("int").alias("block_idx"))
+def newest_cells(rows: Column, n: int = RECENT_ROWS) -> Column:
+    """The ``n`` newest cells of an array of ``shown_row``: each cell's newest row, in dashboard order.
+
+    Cells only ever move up, as newer rows replace older ones. So what the dashboard shows after a
+    block follows from what it showed before and from the block's own newest cells alone.
+    """
+
+    def add(found: Column, row: Column) -> Column:
+        known = F.exists(found, lambda r: (r["grid_x"] == row["grid_x"]) & (r["grid_y"] == row["grid_y"]))
+        return F.when(known | (F.size(found) >= n), found).otherwise(F.concat(found, F.array(row)))
+
+    return F.aggregate(F.array_sort(rows), F.slice(rows, 1, 0), add)
+
+
+def shown_row() -> Column:
+    """A fare row as a struct that sorts in dashboard order, a cell's later message first."""
+    # Wall clock as microseconds, so that newer windows come first.
+    age = F.expr("-timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', window_start)")
+    return F.struct(age.alias("age"), "grid_x", "grid_y", (-F.col("msg_id")).alias("newness"), "taxis",
+                    F.coalesce("fare", F.lit(0).cast("bigint")).alias("fare"))
+
+
+def drawn_cells(shown: Column) -> Column:
+    """The fare map as an array of ``(grid_x, grid_y, fare, label)``, 0 and '' where ``shown`` has no row."""
+
+    def cell(at: Column) -> Column:
+        x, y = (at % GRID_CELLS).cast("int"), F.floor(at / GRID_CELLS).cast("int")
+        row = F.get(F.filter(shown, lambda r: (r["grid_x"] == x) & (r["grid_y"] == y)), F.lit(0))
+        return F.struct(x.alias("grid_x"), y.alias("grid_y"), F.coalesce(row["fare"], F.lit(0).cast("bigint")).alias("fare"),
+                        F.when(row.isNull(), F.lit("")).otherwise(cell_label(row["fare"], row["taxis"])).alias("label"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(GRID_CELLS * GRID_CELLS - 1)), cell)
+
+
+def _so_far(blocks: DataFrame, n: int, depth: int = 0) -> DataFrame:
+    """``(at, view)``: the views of each block ``(at, view)`` and all blocks before it, merged.
+
+    A view holds the newest cells and how many cells there are that no earlier block had. Blocks are
+    merged one after the other in groups of a fixed width. A table with one row per group, merged in
+    the same way, tells each group what came before it; at these depths a row gives earlier groups only.
+    """
+    last = depth == CARRY_LEVELS
+    group = (F.lit(0) if last else F.floor(F.col("at") / MERGED_TOGETHER)).cast("bigint").alias("group")
+    merged = blocks.groupBy(group).agg(F.array_sort(F.collect_list(F.struct("at", "view"))).alias("blocks"))
+
+    def merge(a: Column, b: Column) -> Column:
+        return F.struct(newest_cells(F.concat(a["shown"], b["shown"]), n).alias("shown"), (a["cells"] + b["cells"]).alias("cells"))
+
+    def placed(block: Column, before: Column, so_far: Column) -> Column:
+        return F.array(F.struct(block["at"].alias("at"), before.alias("before"), so_far.alias("so_far")))
+
+    def add(done: Column, block: Column) -> Column:
+        before = F.element_at(done, -1)["so_far"]
+        return F.concat(done, placed(block, before, merge(before, block["view"])))
+
+    first = F.col("blocks")[0]
+    nothing = F.struct(F.slice(first["view"]["shown"], 1, 0).alias("shown"), F.lit(0).cast("bigint").alias("cells"))
+    merged = merged.select("group", F.aggregate(F.slice("blocks", 2, F.size("blocks")), placed(first, nothing, first["view"]), add).alias("blocks"))
+    wanted = F.col("before" if depth else "so_far")
+    if last:
+        return merged.select(F.inline("blocks")).select("at", wanted.alias("view"))
+    totals = merged.select(F.col("group").alias("at"), F.element_at("blocks", -1)["so_far"].alias("view"))
+    earlier = _so_far(totals, n, depth + 1).select(F.col("at").alias("group"), F.col("view").alias("earlier"))
+    return merged.join(earlier, "group").select("earlier", F.inline("blocks")).select("at", merge(F.col("earlier"), wanted).alias("view"))
 
 
 def heatmap_after_each_block(fares: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """The fare map as the dashboard would draw it after each consumed block.
 
-    The serving state after block ``b`` holds, per cell, the best row of blocks up to ``b``.
-    Each cell's best row per block is merged forward with a per-cell running maximum (one
-    window over per-block candidates, never over raw messages), and each state row is
-    expanded over the blocks it stays current for. That is one row per cell and block, the
-    size of the output itself, after which a per-block top-``n`` picks the shown rows.
+    Only the ``n`` newest cells are carried from block to block. ``served_cells`` counts the cells of
+    the whole serving table: those that turned up in this block or an earlier one.
     """
-    index = block_index(fares)
-    last_idx = index.agg(F.max("block_idx").alias("m")).scalar()
-    row = F.struct("window_start", "msg_id", "taxis", "fare")
-    per_block = fares.groupBy(*CELL_KEYS, "batch_id").agg(F.max_by(row, _newest_key()).alias("best"))
-    per_block = per_block.join(index, "batch_id")
-    by_cell = Window.partitionBy(*CELL_KEYS).orderBy("block_idx")
-    merged = per_block.select(
-        *CELL_KEYS, "block_idx",
-        F.max("best").over(by_cell.rowsBetween(Window.unboundedPreceding, 0)).alias("state"),
-        F.lead("block_idx").over(by_cell).alias("_next"))
-    until = F.coalesce(F.col("_next") - 1, last_idx)
-    spread = merged.select(*CELL_KEYS, F.explode(F.sequence("block_idx", until)).alias("at_idx"),
-                           F.col("state.window_start").alias("window_start"), F.col("state.taxis").alias("taxis"),
-                           F.coalesce(F.col("state.fare"), F.lit(0).cast("bigint")).alias("fare"))
-    per_idx = Window.partitionBy("at_idx")
-    ranked = spread.select(
-        "*", F.count(F.lit(1)).over(per_idx).alias("served_cells"),
-        F.row_number().over(per_idx.orderBy(*_dashboard_order())).alias("_rank"))
-    shown = (ranked.where(F.col("_rank") <= n)
-             .join(index.withColumnRenamed("block_idx", "at_idx"), "at_idx")
-             .select("batch_id", "served_cells", *CELL_KEYS, "taxis", "fare"))
-    return heatmap(shown, keys=["batch_id", "served_cells"])
+    changed = fares.groupBy("batch_id", *CELL_KEYS).agg(F.min(shown_row()).alias("row"))
+    place = F.row_number().over(Window.partitionBy("batch_id").orderBy("row"))
+    tops = (changed.withColumn("_place", place).where(F.col("_place") <= n)
+            .groupBy("batch_id").agg(F.array_sort(F.collect_list("row")).alias("shown")))
+    new = fares.groupBy(*CELL_KEYS).agg(F.min("batch_id").alias("batch_id")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("cells"))
+    views = tops.join(new, "batch_id", "left").select(
+        F.col("batch_id").alias("at"), F.struct("shown", F.coalesce("cells", F.lit(0).cast("bigint")).alias("cells")).alias("view"))
+    return _so_far(views, n).select(F.col("at").alias("batch_id"), F.col("view.cells").alias("served_cells"),
+                                    F.inline(drawn_cells(F.col("view.shown"))))

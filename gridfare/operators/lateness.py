@@ -23,17 +23,18 @@ def _event_seconds() -> Column:
     return F.when(finite("timestamp"), F.col("timestamp"))
 
 
-def with_lateness(events: DataFrame, delay: float = WATERMARK_DELAY_SECONDS,
-                  seen_before: float | None = None) -> DataFrame:
+def with_lateness(events: DataFrame, delay: float = WATERMARK_DELAY_SECONDS, seen_before: Column | None = None,
+                  order: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
     """Adds ``seen_max`` (greatest earlier event time) and ``late`` to every row.
 
     ``seen_before`` is the greatest event time of rows that arrived before all of ``events``
-    (a stream's earlier micro-batches), if any.
+    (a stream's earlier micro-batches), if any. ``order`` is the order of arrival, and each ``group``
+    of rows, such as a topic, has a watermark of its own.
     """
     with_ts = events.withColumn("_event_s", _event_seconds())
-    seen = with_prior_max(with_ts, "_event_s", ARRIVAL_ORDER, "seen_max")
+    seen = with_prior_max(with_ts, "_event_s", order or ARRIVAL_ORDER, "seen_max", group=group)
     if seen_before is not None:
-        seen = seen.withColumn("seen_max", F.greatest(F.col("seen_max"), F.lit(float(seen_before))))
+        seen = seen.withColumn("seen_max", F.greatest(F.col("seen_max"), seen_before))
     late = minute_end_seconds("_event_s") <= F.col("seen_max") - F.lit(delay)
     return seen.withColumn("late", F.coalesce(late, F.lit(False))).drop("_event_s")
 

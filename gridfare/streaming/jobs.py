@@ -125,54 +125,3 @@ def landed_stream(spark: SparkSession, folder: str, topic: str, files_per_trigge
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(folder)
-
-
-def start_on_time_stages(streams: dict[str, DataFrame], work_root: str, trigger: dict | None = None) -> list:
-    """First stages of the exact watermark rule, one per input stream of landed rows.
-
-    ``streams`` maps a stage name ('pings', 'requests', 'rides') to a stream of landed rows
-    with ``msg_id`` and ``ingest_ts``. Returns the running queries.
-    """
-    from gridfare.streaming import lateness
-
-    root = work_root.rstrip("/")
-    return [lateness.start_on_time_filter(df, f"{root}/{name}", f"{root}/checkpoints/{name}", trigger)
-            for name, df in streams.items()]
-
-
-_STAGE_TOPICS = {"pings": "telem", "requests": "ride_req", "rides": "ride_done"}
-
-
-def start_exact_pricing(spark: SparkSession, work_root: str, out_folder: str, rule: str = "surge",
-                        trigger: dict | None = None):
-    """A fare stream over the on-time rows the first stages wrote under ``work_root``.
-
-    ``rule='surge'`` reads the 'pings' and 'requests' stages and writes fare messages;
-    ``rule='completion'`` reads 'rides' and 'requests' and writes JSON rows.
-    """
-    from gridfare.functions.cells import event_time
-    from gridfare.streaming import lateness
-
-    root = work_root.rstrip("/")
-
-    def typed(name: str) -> DataFrame:
-        rows = lateness.on_time_stream(spark, f"{root}/{name}", _landed_schema(_STAGE_TOPICS[name]))
-        return rows.withColumn("event_time", event_time("timestamp")).withWatermark("event_time",
-                                                                                   sources.WATERMARK_DELAY)
-
-    checkpoint = f"{root}/checkpoints/{rule}"
-    if rule == "surge":
-        return start_surge_fares(typed("pings"), typed("requests"), out_folder, checkpoint, trigger)
-    return start_completion_fares(typed("rides"), typed("requests"), out_folder, checkpoint, trigger)
-
-
-def start_exact_counts(spark: SparkSession, work_root: str, stage: str, kind: str, out_folder: str,
-                       trigger: dict | None = None):
-    """A count stream ('idle_supply', 'ride_demand' or 'completed_rides') over one first stage's on-time rows."""
-    from gridfare.functions.cells import event_time
-    from gridfare.streaming import lateness
-
-    root = work_root.rstrip("/")
-    rows = lateness.on_time_stream(spark, f"{root}/{stage}", _landed_schema(_STAGE_TOPICS[stage]))
-    events = rows.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", sources.WATERMARK_DELAY)
-    return start_counts(events, kind, out_folder, f"{root}/checkpoints/{kind}", trigger)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridfare.functions.cells import event_time
+from gridfare.operators.events import CELL_MINUTE_KEYS
 from gridfare.schemas import FARE, SOURCE_PAYLOADS
 
 WATERMARK_DELAY = "10 seconds"
@@ -44,10 +45,14 @@ def message_columns(records: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
-    """Parse the ``value`` column with ``schema``; malformed messages fail the query by default."""
+    """Parse the ``value`` column with ``schema``; malformed messages fail the query by default.
+
+    The other columns, such as a message's position and arrival time, stay beside the payload.
+    """
+    others = [c for c in messages.columns if c != "value"]
     parsed = F.from_json(F.col("value"), schema, {"mode": mode, "allowNonNumericNumbers": "true"})
     # A single parse, expanded once (a generator keeps it from being repeated per field).
-    return messages.select(F.inline(F.array(parsed)))
+    return messages.select(*others, F.inline(F.array(parsed)))
 
 
 def typed_events(messages: DataFrame, topic: str, delay: str = WATERMARK_DELAY, mode: str = "FAILFAST") -> DataFrame:
@@ -57,6 +62,22 @@ def typed_events(messages: DataFrame, topic: str, delay: str = WATERMARK_DELAY,
 
 
 def typed_fares(messages: DataFrame) -> DataFrame:
-    """Fare messages as the six typed serving columns."""
+    """Fare messages as the six typed serving columns, after what else is known of each message.
+
+    Messages with an offset get it as ``msg_id``, which settles ties between fares of one minute.
+    """
+    others = [c for c in messages.columns if c not in ("value", "offset", "partition")]
+    place = [F.struct("offset", "partition").alias("msg_id")] if "offset" in messages.columns else []
     parsed = F.from_json(F.col("value"), FARE, {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-    return messages.select(F.inline(F.array(parsed)))
+    return messages.select(*others, *place, F.inline(F.array(parsed)))
+
+
+def unique_fares(fares: DataFrame, within: str = "1 hour") -> DataFrame:
+    """A stream of fares without repeats: a topic may hold a batch twice after its writer was stopped.
+
+    Each cell and minute is priced once. What comes ``within`` that time behind the newest minute is
+    compared; older fares are dropped, as all fares of a minute are published together.
+    """
+    minute = F.timestamp_micros(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', window_start)"))
+    return (fares.withColumn("_minute", minute).withWatermark("_minute", within)
+            .dropDuplicatesWithinWatermark(CELL_MINUTE_KEYS).drop("_minute"))

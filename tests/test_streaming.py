@@ -305,92 +305,3 @@ def _drop_parquet_chunks(spark, table, folder, chunks: int) -> None:
         name = [n for n in os.listdir(f"{tmp}/p") if n.endswith(".parquet")][0]
         os.utime(f"{tmp}/p/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
         os.rename(f"{tmp}/p/{name}", f"{folder}/chunk-{i:04d}.parquet")
-
-
-def test_exact_watermark_stream_equals_replay(spark, sf0001):
-    from gridfare.plans import streams as replay
-
-    root = _scratch()
-    pings_tbl = spark.read.parquet(f"{sf0001}/taxi_pings.parquet")
-    req_tbl = spark.read.parquet(f"{sf0001}/ride_requests.parquet")
-    _drop_parquet_chunks(spark, pings_tbl, f"{root}/in/pings", 6)
-    _drop_parquet_chunks(spark, req_tbl, f"{root}/in/requests", 4)
-    pings = jobs.landed_stream(spark, f"{root}/in/pings", "telem", files_per_trigger=1)
-    requests = jobs.landed_stream(spark, f"{root}/in/requests", "ride_req", files_per_trigger=1)
-    stages = jobs.start_on_time_stages({"pings": pings, "requests": requests}, f"{root}/work")
-    try:
-        for q in stages:
-            q.processAllAvailable()
-    finally:
-        for q in stages:
-            q.stop()
-    pricing_query = jobs.start_exact_pricing(spark, f"{root}/work", f"{root}/fares", "surge")
-    try:
-        pricing_query.processAllAvailable()
-    finally:
-        pricing_query.stop()
-    got = sorted(map(tuple, jobs.read_fare_messages(spark, f"{root}/fares").collect()), key=repr)
-    want = sorted(map(tuple, replay.surge_fares_stream(spark, sf0001).collect()), key=repr)
-    assert len(want) > 0
-    assert got == want
-    late = spark.read.parquet(f"{root}/work/pings/late").count() + spark.read.parquet(
-        f"{root}/work/requests/late").count()
-    assert late == replay.late_events(spark, sf0001).where("source IN ('taxi_pings', 'ride_requests')").count()
-
-
-def test_exact_completion_stream_equals_replay(spark, sf0001):
-    from gridfare.plans import streams as replay
-
-    root = _scratch()
-    rides_tbl = spark.read.parquet(f"{sf0001}/ride_done.parquet")
-    req_tbl = spark.read.parquet(f"{sf0001}/ride_requests.parquet")
-    _drop_parquet_chunks(spark, rides_tbl, f"{root}/in/rides", 5)
-    _drop_parquet_chunks(spark, req_tbl, f"{root}/in/requests", 3)
-    stages = jobs.start_on_time_stages(
-        {"rides": jobs.landed_stream(spark, f"{root}/in/rides", "ride_done", files_per_trigger=1),
-         "requests": jobs.landed_stream(spark, f"{root}/in/requests", "ride_req", files_per_trigger=1)},
-        f"{root}/work")
-    try:
-        for q in stages:
-            q.processAllAvailable()
-    finally:
-        for q in stages:
-            q.stop()
-    query = jobs.start_exact_pricing(spark, f"{root}/work", f"{root}/out", "completion")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    schema = "grid_x double, grid_y double, window_start timestamp_ntz, completed_rides_count bigint, " \
-             "request_count bigint, fare bigint"
-    got = sorted(map(tuple, jobs.read_json_folder(spark, f"{root}/out", schema).collect()), key=repr)
-    want = sorted(map(tuple, replay.completion_fares_stream(spark, sf0001).collect()), key=repr)
-    assert len(want) > 0
-    assert got == want
-
-
-@pytest.mark.parametrize("stage,table,topic,kind,name,job", [
-    ("pings", "taxi_pings", "telem", "idle_supply", "taxi_count", "stream_idle_supply"),
-    ("requests", "ride_requests", "ride_req", "ride_demand", "order_count", "stream_ride_demand"),
-    ("rides", "ride_done", "ride_done", "completed_rides", "completed_rides_count", "stream_completed_rides"),
-])
-def test_exact_count_streams_equal_replay(spark, sf0001, stage, table, topic, kind, name, job):
-    from gridfare.plans import streams as replay
-
-    root = _scratch()
-    tbl = spark.read.parquet(f"{sf0001}/{table}.parquet")
-    _drop_parquet_chunks(spark, tbl, f"{root}/in", 5)
-    (first,) = jobs.start_on_time_stages({stage: jobs.landed_stream(spark, f"{root}/in", topic, 1)}, f"{root}/work")
-    try:
-        first.processAllAvailable()
-    finally:
-        first.stop()
-    query = jobs.start_exact_counts(spark, f"{root}/work", stage, kind, f"{root}/out")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    schema = f"grid_x double, grid_y double, window_start timestamp_ntz, {name} bigint"
-    got = sorted(map(tuple, jobs.read_json_folder(spark, f"{root}/out", schema).collect()), key=repr)
-    want = sorted(map(tuple, getattr(replay, job)(spark, sf0001).collect()), key=repr)
-    assert len(want) > 0 and got == want

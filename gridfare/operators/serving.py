@@ -60,11 +60,15 @@ def serving_state(fares: DataFrame) -> DataFrame:
     return fill_missing_fare(latest_per_cell(fares))
 
 
+def newest_rows(state: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
+    """The ``n`` rows of the serving table that the dashboard shows (a top-k, not one per map cell)."""
+    return state.orderBy(*_dashboard_order()).limit(n)
+
+
 def recent_fares(state: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
-    """The ``n`` newest rows of the serving table (a top-k, not one per map cell)."""
-    top = state.orderBy(*_dashboard_order()).limit(n)
+    """The ``n`` newest rows of the serving table with their position."""
     position = F.row_number().over(Window.orderBy(*_dashboard_order()))
-    return top.select(position.cast("int").alias("position"), *STATE_COLUMNS)
+    return newest_rows(state, n).select(position.cast("int").alias("position"), *STATE_COLUMNS)
 
 
 def _map_cells(gate: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridfare.streaming import pricing, serving, sources
+from gridfare.streaming import exact, pricing, serving, sources
 from gridfare.sources.topics import encode_fare
 
 
@@ -55,11 +55,11 @@ def publish_surge_fares(pings: DataFrame, requests: DataFrame, bootstrap_servers
 
 
 def start_completion_fares(rides: DataFrame, requests: DataFrame, out_folder: str | None, checkpoint: str,
-                           trigger: dict | None = None):
-    """The completion fare job as a stream, to a JSON folder or (no folder) to the console."""
+                           trigger: dict | None = None, view: str | None = None):
+    """The completion fare job as a stream, to a JSON folder, to an in-memory ``view`` or else to the console."""
     fares = pricing.completion_fares_stream(rides, requests)
     if out_folder is None:
-        return _start(fares, "console", None, checkpoint, trigger, None)
+        return _start(fares, "memory" if view else "console", None, checkpoint, trigger, view)
     return _start(fares, "json", out_folder, checkpoint, trigger, None)
 
 
@@ -112,6 +112,23 @@ def run_live_fare_map_once(spark: SparkSession, telem_folder: str, requests_fold
     return spark.read.parquet(f"{root}/heatmaps")
 
 
+def price_messages_once(pings: DataFrame, requests: DataFrame, work_root: str, position: list[str] | None = None) -> DataFrame:
+    """Price what two streams of topic messages hold under the exact watermark rule, and serve the fares.
+
+    Messages have ``value``, ``ingest_ts`` and their ``position``. ``work_root`` gets the priced minutes, the
+    fares topic (``fares``), the serving table (``table``) and all checkpoints; running again on it resumes.
+    Returns the fares with ``closed_at``, when each could first be published, and ``delay_seconds``, how
+    long after its minute that was.
+    """
+    root = work_root.rstrip("/")
+    events = {"pings": sources.typed_events(pings, "telem"), "requests": sources.typed_events(requests, "ride_req")}
+    exact.start_exact(events, "surge", f"{root}/pricing", f"{root}/fares", position, {"availableNow": True}).awaitTermination()
+    fares = sources.typed_fares(sources.folder_messages(pings.sparkSession, f"{root}/fares").select("value"))
+    serving.start_materialize_fares(fares, f"{root}/table", f"{root}/checkpoints/serving", None, {"availableNow": True},
+                                    max_row_num=None).awaitTermination()
+    return exact.surge_fares_with_delay(pings.sparkSession, f"{root}/pricing")
+
+
 def _landed_schema(topic: str) -> str:
     from gridfare.schemas import RIDE_DONE_DETAILS, RIDE_REQUEST_DETAILS, TELEMETRY_DETAILS, landed
 

@@ -1,12 +1,12 @@
 """The live serving table: consume fare blocks, cap each block, keep the latest fare per cell.
 
-Each micro-batch of the fares stream is one consumed block. ``foreachBatch`` caps the block
-to its newest rows, merges it into the previous snapshot of the serving table and writes a
-new snapshot folder named by the batch id, then marks it committed. Readers only take the
-newest committed snapshot, so they never see a half-written table; a replayed batch id that
-is already committed is skipped, so replays leave the table unchanged; after a restart the
-checkpoint resumes after the last committed batch. The state read per block is the previous
-snapshot (one row per cell), never the earlier blocks.
+Each micro-batch of the fares stream is one consumed block. ``foreachBatch`` caps the block to its
+newest rows and merges them into the table, which is cut into buckets by a hash of the cell: a block
+reads and rewrites only the buckets whose cells it changes. It also carries the newest cells, all that
+the dashboard shows, so a heatmap never needs the table. A block's folder holds what it wrote and, in
+``buckets``, which block wrote each bucket last; an empty file commits it. Readers follow the newest
+committed block, so they never see a half-written table; a replayed block that is already committed
+is skipped, and after a restart the checkpoint resumes after the last committed block.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from gridfare.operators import serving
 
 COMMIT_MARKER = "_COMMITTED"
 SNAPSHOT_PREFIX = "batch="
+#: Parts of the table. A table keeps the number it was begun with.
+BUCKETS = 32
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -42,11 +44,19 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_serving_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed snapshot, or None before the first block."""
+    """The table as of the newest committed block, or None before the first."""
     done = committed_batches(spark, table)
-    if not done:
-        return None
-    return spark.read.parquet(f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{done[-1]}")
+    return _bucket_rows(spark, table, _buckets(spark, table, done[-1])) if done else None
+
+
+def _buckets(spark: SparkSession, table: str, batch_id: int) -> dict[int, tuple[int, int]]:
+    """For each bucket with cells, the block that wrote it last and its number of cells."""
+    rows = spark.read.parquet(f"{_snapshot(table, batch_id)}/buckets").collect()
+    return {r.bucket: (r.batch_id, r.cells) for r in rows}
+
+
+def _bucket_rows(spark: SparkSession, table: str, buckets: dict[int, tuple[int, int]]) -> DataFrame:
+    return spark.read.parquet(*[f"{_snapshot(table, batch)}/cells/bucket={bucket}" for bucket, (batch, _) in buckets.items()])
 
 
 def cap_block(block: DataFrame, max_row_num: int | None = serving.BLOCK_ROW_LIMIT) -> DataFrame:
@@ -81,17 +91,32 @@ def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str
     done = committed if committed is not None else committed_batches(spark, table)
     if batch_id in done:
         return False
-    earlier = [b for b in done if b < batch_id]
-    previous = spark.read.parquet(_snapshot(table, earlier[-1])) if earlier else None
-    state = merge_block(previous, cap_block(block, max_row_num))
-    target = _snapshot(table, batch_id)
-    state.coalesce(1).write.mode("overwrite").parquet(target)
+    last = max((b for b in done if b < batch_id), default=None)
+    buckets = {} if last is None else _buckets(spark, table, last)
+    target, bucket = _snapshot(table, batch_id), F.pmod(F.hash("grid_x", "grid_y"), F.lit(BUCKETS)).alias("bucket")
+
+    changed = merge_block(None, cap_block(block, max_row_num)).persist()
+    try:
+        touched = {r.bucket for r in changed.select(bucket).distinct().collect()}
+        old = {b: place for b, place in buckets.items() if b in touched}
+        merged = merge_block(_bucket_rows(spark, table, old) if old else None, changed).withColumn("bucket", bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/cells")
+        cells = spark.read.parquet(f"{target}/cells")
+        buckets |= {r.bucket: (batch_id, r.n) for r in cells.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+        # Whatever is shown now was shown before or has just changed.
+        rows = cells.join(changed.select("grid_x", "grid_y"), ["grid_x", "grid_y"], "left_semi")
+        before = None if last is None else spark.read.parquet(f"{_snapshot(table, last)}/shown")
+        serving.newest_rows(merge_block(before, rows)).coalesce(1).write.mode("overwrite").parquet(f"{target}/shown")
+    finally:
+        changed.unpersist()
     if heatmaps is not None:
-        snapshot = spark.read.parquet(target)
-        heat = serving.fare_heatmap(snapshot).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                                     F.lit(snapshot.count()).cast("bigint").alias("served_cells"),
-                                                     "grid_x", "grid_y", "fare", "label")
+        served = sum(n for _, n in buckets.values())
+        heat = serving.heatmap(spark.read.parquet(f"{target}/shown")).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(served).cast("bigint").alias("served_cells"), "grid_x", "grid_y", "fare", "label")
         heat.write.mode("overwrite").parquet(f"{heatmaps.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}")
+    places = [(bucket, *place) for bucket, place in buckets.items()]
+    spark.createDataFrame(places, "bucket int, batch_id long, cells long").coalesce(1).write.mode("overwrite").parquet(f"{target}/buckets")
     path, fs = _jvm_path(spark, f"{target}/{COMMIT_MARKER}")
     fs.create(path, True).close()
     if committed is not None:
@@ -102,9 +127,9 @@ def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str
 class ServingWriter:
     """The ``foreachBatch`` body of the serving consumer.
 
-    It lists the table once, then keeps the committed batch ids in memory, so each block
-    costs one snapshot read and one write whatever the table's history. With ``keep_snapshots``
-    it removes older snapshots that it committed itself during this run, never others.
+    It lists the table once, then keeps the committed batch ids in memory, so each block costs the
+    buckets it changes whatever the table's history. With ``keep_snapshots`` only so many blocks that it
+    committed during this run stay readable; it removes those of its own folders that no bucket needs.
     """
 
     def __init__(self, table: str, heatmaps: str | None = None, keep_snapshots: int | None = None,
@@ -112,6 +137,7 @@ class ServingWriter:
         self.table, self.heatmaps, self.keep, self.max_row_num = table, heatmaps, keep_snapshots, max_row_num
         self.committed: list[int] | None = None
         self.written_here: list[int] = []
+        self.retired: list[int] = []
 
     def __call__(self, block: DataFrame, batch_id: int) -> None:
         spark = block.sparkSession
@@ -129,21 +155,24 @@ class ServingWriter:
         if not self.keep or len(self.written_here) <= self.keep:
             return
         for old in self.written_here[:-self.keep]:
-            path, fs = _jvm_path(spark, _snapshot(self.table, old))
-            fs.delete(path, True)
+            path, fs = _jvm_path(spark, f"{_snapshot(self.table, old)}/{COMMIT_MARKER}")
+            fs.delete(path, False)
             self.committed.remove(old)
+            self.retired.append(old)
         self.written_here = self.written_here[-self.keep:]
+        needed = {batch for b in self.written_here for batch, _ in _buckets(spark, self.table, b).values()}
+        for old in [b for b in self.retired if b not in needed]:
+            path, fs = _jvm_path(spark, _snapshot(self.table, old))
+            fs.delete(path, True)
+            self.retired.remove(old)
 
 
 def with_arrival_ids(block: DataFrame, batch_id: int) -> DataFrame:
-    """Arrival ids for fare rows that carry none: later blocks get larger ids.
+    """Arrival ids for fare rows that carry none: the block, then the row's place in it.
 
-    Rows are numbered within their partition, so no task sees the whole block: 27 bits of the id
-    hold the block, 14 the partition and 22 the row.
+    Rows are numbered within their partition, so no task sees the whole block.
     """
-    position = F.monotonically_increasing_id()  # partition above, row in the lower 33 bits
-    row = position.bitwiseAND((1 << 33) - 1)
-    return block.withColumn("msg_id", F.lit(batch_id << 36) + F.shiftleft(F.shiftright(position, 33), 22) + row)
+    return block.withColumn("msg_id", F.struct(F.lit(batch_id).cast("bigint").alias("block"), F.monotonically_increasing_id().alias("row")))
 
 
 def start_materialize_fares(fares_messages: DataFrame, table: str, checkpoint: str, heatmaps: str | None = None,

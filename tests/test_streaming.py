@@ -305,3 +305,62 @@ def _drop_parquet_chunks(spark, table, folder, chunks: int) -> None:
         name = [n for n in os.listdir(f"{tmp}/p") if n.endswith(".parquet")][0]
         os.utime(f"{tmp}/p/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
         os.rename(f"{tmp}/p/{name}", f"{folder}/chunk-{i:04d}.parquet")
+
+
+def test_live_heatmaps_equal_the_replay(spark, sf0001):
+    """The carried cells give the same maps as replaying every block over the landed fares."""
+    root = _scratch()
+    order = _drop_blocks(spark, sf0001, f"{root}/fares")
+    query = serving.start_materialize_fares(_fare_stream(spark, f"{root}/fares"), f"{root}/table", f"{root}/ckpt", f"{root}/heat",
+                                            {"availableNow": True}, max_row_num=None)
+    query.awaitTermination()
+    columns = ["served_cells", "grid_x", "grid_y", "fare", "label"]
+    ordered = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    live = spark.read.parquet(f"{root}/heat")
+    places = spark.createDataFrame(list(enumerate(order)), "batch_id long, block long")
+    got = live.drop("batch").join(places, "batch_id").select("block", *columns)
+    assert ordered(got) == ordered(batch_serving.heatmap_refresh_stream(spark, sf0001).select("batch_id", *columns))
+
+
+def _fares_block(spark, rows):
+    return spark.createDataFrame(rows, "msg_id long, grid_x double, grid_y double, m int, taxis long, orders long, fare long").selectExpr(
+        "msg_id", "grid_x", "grid_y", "TIMESTAMP_NTZ'2026-03-02 06:00:00' + make_dt_interval(0, 0, m) AS window_start", "taxis", "orders", "fare")
+
+
+def test_block_rewrites_only_what_it_changes(spark):
+    """A block that changes one cell writes one bucket, and an older fare changes nothing."""
+    table = _scratch() + "/table"
+    assert serving.apply_block(spark, _fares_block(spark, [(i, float(i), 0.0, 5, 2, 1, i) for i in range(300)]), 0, table, max_row_num=None)
+    assert serving.apply_block(spark, _fares_block(spark, [(1000, 7.0, 0.0, 6, 2, 1, 77)]), 1, table, max_row_num=None)
+    assert serving.apply_block(spark, _fares_block(spark, [(1001, 8.0, 0.0, 4, 2, 1, 88), (1002, 9.0, 0.0, 5, 2, 1, None)]), 2, table, max_row_num=None)
+    assert len([n for n in os.listdir(f"{table}/batch=1/cells") if n.startswith("bucket=")]) == 1
+    state = {r.grid_x: r.fare for r in serving.read_serving_table(spark, table).collect()}
+    assert state == {float(i): {7: 77, 9: 0}.get(i, i) for i in range(300)}
+
+
+def test_later_offset_settles_a_tie(spark):
+    """Of two made-up messages for one cell and minute the one with the later offset is served."""
+    fare = lambda n: f'{{"grid_x":1.0,"grid_y":1.0,"window_start":"2026-03-02 06:00:00","taxis":2,"orders":1,"fare":{n}}}'
+    messages = spark.createDataFrame([(fare(1), 0, 8), (fare(2), 0, 11), (fare(3), 0, 9)], "value string, partition int, offset long")
+    table = _scratch() + "/table"
+    for batch_id, order in enumerate(("offset = 11", "offset <> 11")):
+        serving.apply_block(spark, sources.typed_fares(messages.where(order)), batch_id, table)
+    assert [r.fare for r in serving.read_serving_table(spark, table).collect()] == [2]
+
+
+def test_interactive_sinks_show_closed_minutes(spark):
+    """The completion fares that the console prints, read from a view; the console query itself runs too."""
+    root = _scratch()
+    _drop_file(f"{root}/done", [_done(10, 1), _done(20, 1), _done(500, 0)])
+    _drop_file(f"{root}/req", [_request(5, 1), _request(6, 1), _request(500, 0)])
+    for view in ("shown_fares", None):
+        rides = sources.typed_events(sources.folder_messages(spark, f"{root}/done"), "ride_done")
+        requests = sources.typed_events(sources.folder_messages(spark, f"{root}/req"), "ride_req")
+        query = jobs.start_completion_fares(rides, requests, None, f"{root}/checkpoint-{view}", view=view)
+        try:
+            query.processAllAvailable()
+            assert max(p["sink"]["numOutputRows"] for p in query.recentProgress) == 1
+        finally:
+            query.stop()
+    row, = spark.table("shown_fares").collect()
+    assert (row.grid_x, row.grid_y, row.completed_rides_count, row.request_count, row.fare) == (1.0, 0.0, 2, 2, 60)

@@ -64,9 +64,10 @@ def first_requests(requests: DataFrame) -> DataFrame:
 
 
 def first_reports(rides: DataFrame) -> DataFrame:
-    """``(order_id, done_at, completed)``: each order's first finishing report."""
-    first = _first_per_order(rides, completed=F.coalesce(is_completed(), F.lit(False)))
-    return first.select("order_id", F.col("timestamp").alias("done_at"), "completed")
+    """``(order_id, done_at, completed, cancelled)``: each order's first finishing report."""
+    first = _first_per_order(rides, completed=F.coalesce(is_completed(), F.lit(False)),
+                             cancelled=F.coalesce(F.col("details.status") == "cancelled", F.lit(False)))
+    return first.select("order_id", F.col("timestamp").alias("done_at"), "completed", "cancelled")
 
 
 def ride_flows(requests: DataFrame, rides: DataFrame) -> DataFrame:
@@ -90,3 +91,19 @@ def ride_revenue(requests: DataFrame, rides: DataFrame, fares: DataFrame) -> Dat
     return (quoted(sold, fares).groupBy(*CELL_KEYS, hour_start("done_at").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_rides"), F.count_if(price == 0).alias("n_unpriced"),
                  F.sum(price).alias("revenue")))
+
+
+def fare_response(requests: DataFrame, rides: DataFrame, fares: DataFrame, band: int = 1000) -> DataFrame:
+    """How orders end, by the fare their riders were quoted, in bands of ``band``.
+
+    ``fare_from`` is where a band starts, NULL for orders without a price. ``completed_share`` leaves out
+    orders that have not ended.
+    """
+    orders = first_requests(requests).select("order_id", "msg_id", "asked_at", F.col("from_x").alias("grid_x"), F.col("from_y").alias("grid_y"))
+    ended = quoted(orders, fares).join(first_reports(rides), "order_id", "left")
+    fare = F.when(F.col("fare") != 0, F.col("fare"))
+    counts = ended.groupBy((fare - F.pmod(fare, F.lit(band))).cast("bigint").alias("fare_from")).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count_if("completed").alias("n_completed"), F.count_if("cancelled").alias("n_cancelled"),
+        F.count_if(F.col("done_at").isNull()).alias("n_open"))
+    closed = F.col("n_orders") - F.col("n_open")
+    return counts.withColumn("completed_share", F.when(closed > 0, F.col("n_completed") / closed))

@@ -7,12 +7,15 @@ reads is bounded: at most ``n`` recent rows and one row per map cell.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfare.functions.cells import GRID_CELLS, is_on_map
 from gridfare.functions.text import cell_label, display_time
 from gridfare.operators.events import CELL_KEYS
+from gridfare.operators.ordering import with_prior_max, with_prior_sum
 
 RECENT_ROWS = 16      # rows the dashboard fetches per poll
 BLOCK_ROW_LIMIT = 16  # the serving view keeps rows numbered 0..BLOCK_ROW_LIMIT of each block
@@ -24,11 +27,6 @@ STATE_COLUMNS = ["grid_x", "grid_y", "window_start", "taxis", "orders", "fare"]
 
 
 
-def _newest_key():
-    """Merge order inside a cell: the newer window, then the later message."""
-    return F.struct("window_start", "msg_id")
-
-
 def _dashboard_order():
     """Dashboard order: newest window first, then by cell."""
     return [F.col("window_start").desc(), F.col("grid_x").asc(), F.col("grid_y").asc()]
@@ -47,12 +45,13 @@ def fill_missing_fare(fares: DataFrame) -> DataFrame:
 def latest_per_cell(fares: DataFrame) -> DataFrame:
     """One row per cell: greatest ``window_start``, ties to the greatest ``msg_id``.
 
-    ``max_by`` over a struct key is a partial aggregate, so a hot cell is reduced map-side
-    before the shuffle.
+    ``max_by`` is a partial aggregate, so a hot cell is reduced map-side before the shuffle. The
+    merge order is one number: Spark hashes groups whose aggregates have a fixed width, but sorts
+    the rows for a struct.
     """
-    best = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS[2:]]), _newest_key())
-    merged = fares.groupBy(*CELL_KEYS).agg(best.alias("s"))
-    return merged.select(*CELL_KEYS, "s.window_start", "s.taxis", "s.orders", "s.fare")
+    minute = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', window_start)")
+    newest = minute.cast("decimal(18,0)") * F.lit(Decimal(10 ** 19)) + F.col("msg_id")
+    return fares.groupBy(*CELL_KEYS).agg(*[F.max_by(c, newest).alias(c) for c in STATE_COLUMNS[2:]])
 
 
 def serving_state(fares: DataFrame) -> DataFrame:
@@ -124,10 +123,13 @@ def label_matrix(heat: DataFrame) -> DataFrame:
 def number_batch_rows(fares: DataFrame) -> DataFrame:
     """Row number of each fare message within its consumed block, newest window first, from 0.
 
-    A block is bounded by the consumer's block size, so one block fits one task.
+    Rows are counted minute by minute, so a very large block, such as after an outage, is numbered by
+    several tasks.
     """
-    w = Window.partitionBy("batch_id").orderBy(*_block_order())
-    return fares.select("msg_id", "batch_id", (F.row_number().over(w) - 1).cast("bigint").alias("row_num"))
+    age = F.expr("-timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', window_start)")
+    rows = fares.select("msg_id", "batch_id", *CELL_KEYS, age.alias("_age"), F.lit(1).cast("bigint").alias("_one"))
+    numbered = with_prior_sum(rows, "_one", ["_age", *CELL_KEYS, "msg_id"], "row_num", group=["batch_id"], bucket_width=60.0)
+    return numbered.select("msg_id", "batch_id", "row_num")
 
 
 def cap_fare_batches(fares: DataFrame, max_row_num: int = BLOCK_ROW_LIMIT) -> DataFrame:
@@ -261,3 +263,19 @@ def heatmap_after_each_block(fares: DataFrame, n: int = RECENT_ROWS) -> DataFram
         F.col("batch_id").alias("at"), F.struct("shown", F.coalesce("cells", F.lit(0).cast("bigint")).alias("cells")).alias("view"))
     return _so_far(views, n).select(F.col("at").alias("batch_id"), F.col("view.cells").alias("served_cells"),
                                     F.inline(drawn_cells(F.col("view.shown"))))
+
+
+def fares_in_force(fares: DataFrame) -> DataFrame:
+    """Every fare row that the map ever served, with the time it was in force.
+
+    A row takes over when it arrives, if its window is the cell's newest so far, or equals it and the
+    message is later. Rows that another one of the same moment replaces are left out, and so are repeats
+    of a message, so consuming a block again changes nothing. ``valid_to`` is NULL for the current fare.
+    """
+    rows = fares.select("msg_id", *STATE_COLUMNS[:-1], F.coalesce("fare", F.lit(0).cast("bigint")).alias("fare"), "ingest_ts",
+                        F.struct("window_start", "msg_id").alias("_newness"))
+    seen = with_prior_max(rows, "_newness", ["ingest_ts", "window_start", "msg_id"], "_before", group=CELL_KEYS, bucket_width=60.0)
+    taking_over = seen.where("_before IS NULL OR _newness > _before").drop("_before")
+    following = F.lead("ingest_ts").over(Window.partitionBy(*CELL_KEYS).orderBy("_newness"))
+    return (taking_over.withColumn("valid_to", following).where("valid_to IS NULL OR valid_to > ingest_ts")
+            .select("msg_id", *STATE_COLUMNS, F.col("ingest_ts").alias("valid_from"), "valid_to"))

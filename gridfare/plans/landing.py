@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridfare.operators import quality, serving
 from gridfare.plans.logs import fare_map_from_fares
+from gridfare.plans.streams import correct_late_fares
 from gridfare.operators.pricing import surge_fares
 from gridfare.schemas import SOURCE_PAYLOADS
 from gridfare.sources import logs
@@ -60,9 +61,22 @@ def read_landed_events(spark: SparkSession, paths: LandedPaths, topic: str) -> D
     return spark.read.parquet(paths.events(topic))
 
 
-def write_fare_messages(fares: DataFrame, folder: str) -> None:
-    """Appends fare rows as JSON messages (one per line) to a fares topic folder."""
-    fares.select(encode_fare(fares).alias("value")).write.mode("append").text(folder)
+def write_fare_messages(fares: DataFrame, folder: str, job: str) -> None:
+    """Adds fare rows as JSON messages (one per line) to a fares topic folder.
+
+    Each ``job`` has a folder of its own there, which a rerun replaces, so that it repeats no message.
+    """
+    fares.select(encode_fare(fares).alias("value")).write.mode("overwrite").text(f"{folder.rstrip('/')}/job={job}")
+
+
+def publish_late_corrections(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Adds the fares that late events have changed to a fares topic folder, with their corrected values."""
+    write_fare_messages(correct_late_fares(spark, data_dir), folder, "late_corrections")
+
+
+def write_fare_history(fares: DataFrame, folder: str) -> None:
+    """Every fare that was in force, with its time span, as one table."""
+    serving.fares_in_force(fares).write.mode("overwrite").parquet(folder)
 
 
 def write_serving_table(fares: DataFrame, folder: str) -> None:
@@ -80,7 +94,7 @@ def run_fare_map(spark: SparkSession, lines: DataFrame, routes: DataFrame, out_r
     fares = surge_fares(read_landed_events(spark, paths, "telem"), read_landed_events(spark, paths, "ride_req"))
     fares.write.mode("overwrite").parquet(f"{paths.fares}_table")
     priced = spark.read.parquet(f"{paths.fares}_table")
-    write_fare_messages(priced, paths.fares)
+    write_fare_messages(priced, paths.fares, "fare_map")
     write_serving_table(priced.withColumn("msg_id", F.lit(0).cast("bigint")), paths.serving)
     return fare_map_from_fares(priced)
 

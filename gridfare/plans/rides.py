@@ -27,3 +27,8 @@ def ride_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_idle_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride request on the map with the closest taxi that was free at that moment."""
     return dispatch.nearest_idle_taxi(tables.ride_requests(spark, data_dir), tables.taxi_pings(spark, data_dir))
+
+
+def fare_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders end, by the fare their riders were quoted."""
+    return rides.fare_response(tables.ride_requests(spark, data_dir), tables.ride_done(spark, data_dir), tables.fare_updates(spark, data_dir))

@@ -71,3 +71,8 @@ def on_map_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def heatmap_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare map after each consumed block of the fares topic."""
     return serving.heatmap_after_each_block(tables.fare_updates(spark, data_dir))
+
+
+def fares_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare map's history: every served fare with the time span it was in force."""
+    return serving.fares_in_force(tables.fare_updates(spark, data_dir))

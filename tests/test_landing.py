@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gridfare.plans import landing, logs
 from gridfare.sources import logs as srclogs
+from gridfare.plans.streams import correct_late_fares
 from gridfare.sources import tables
+from gridfare.streaming.jobs import read_fare_messages
 
 
 def _scratch() -> str:
@@ -58,3 +60,24 @@ def test_first_arrivals_written(spark, sf001):
     written = spark.read.parquet(f"{root}/ride_done")
     groups = src["ride_done"].groupBy("details", "timestamp", "event_type").count().count()
     assert written.count() == groups
+
+
+def test_rerun_repeats_no_message(spark, sf001):
+    """Two runs leave one set of fare messages; corrections are added beside them, once too."""
+    lines, routes = tables.log_lines(spark, sf001), tables.topic_routes(spark, sf001)
+    root = _scratch()
+    for _ in range(2):
+        landing.run_fare_map(spark, lines, routes, root)
+        landing.publish_late_corrections(spark, sf001, f"{root}/fares")
+    corrected = correct_late_fares(spark, sf001).select("grid_x", "grid_y", "window_start", "taxis", "orders", "fare")
+    priced = spark.read.parquet(f"{root}/fares_table").select(corrected.columns)
+    written = read_fare_messages(spark, f"{root}/fares")
+    assert corrected.count() > 0 and sorted(map(str, written.collect())) == sorted(map(str, priced.unionByName(corrected).collect()))
+
+
+def test_fare_history_ignores_a_repeated_block(spark, sf001):
+    fares, root = tables.fare_updates(spark, sf001), _scratch()
+    landing.write_fare_history(fares, f"{root}/once")
+    landing.write_fare_history(fares.unionByName(fares.where("batch_id % 3 = 0")), f"{root}/again")
+    once, again = (spark.read.parquet(f"{root}/{name}") for name in ("once", "again"))
+    assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty() and once.count() > 16

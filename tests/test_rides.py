@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from gridfare.operators import dispatch
 from gridfare.operators import pricing as price_operators
 from gridfare.operators import rides as ride_operators
-from gridfare.plans import check_sql, pricing, rides, streams
+from gridfare.plans import check_sql, pricing, rides, serving, streams
 from gridfare.schemas import FARE_UPDATE
 from gridfare.sources.tables import register_topics
 from tests.compare import assert_same_rows
 
 JOBS = [(rides, "quote_ride_requests"), (rides, "ride_flows"), (rides, "ride_revenue"),
-        (rides, "nearest_idle_taxi"), (pricing, "backtest_price_rules")]
+        (rides, "nearest_idle_taxi"), (rides, "fare_response"), (serving, "fares_in_force"), (pricing, "backtest_price_rules")]
 MORNING = dt.datetime(2024, 1, 1, 8)
 
 

@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes.
 
 After a random rotation, the signs of a vector's components keep enough of its direction to estimate
-inner products: the estimate needs the packed signs and one correction number for each vector, and
-comes with an error bound. Vectors whose upper bound reaches the k-th best lower bound are compared
-exactly; the others cannot be among the nearest but for the small chance that the bound allows.
+inner products: the estimate counts bits of the packed signs, needs a correction number for each
+vector, and comes with an error bound. The vectors with the best estimates are compared exactly; of
+the others only those whose upper bound reaches the k-th best exact product can be nearer.
 """
 
 from __future__ import annotations
@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Width of the error bound in standard deviations.
-CONFIDENCE = 4.0
+CONFIDENCE = 3.0
 #: Rows of a block of queries and of a block of vectors; a task holds one of each.
 QUERY_BLOCK, VECTOR_BLOCK = 2_048, 16_384
 #: Queries estimated at once.
-SLICE = 256
+SLICE = 32
+#: Vectors with the best estimates that are compared first, for each neighbour wanted.
+PROBES = 8
+#: Bits for each component of a rotated query.
+LEVELS = 5
 
 
 def rotation(dimensions: int, seed: int = 7) -> np.ndarray:
@@ -27,20 +31,37 @@ def rotation(dimensions: int, seed: int = 7) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as rows of 64-bit words."""
+    return np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1).view(np.uint64)
+
+
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Packed signs, the correction for estimates, and the spread of their error for a unit query."""
+    """Packed signs, the correction for estimates, and the spread of their error, all for vectors of unit length."""
     turned = vectors @ turn
-    norms = np.linalg.norm(vectors, axis=1)
-    agreement = np.abs(turned).sum(axis=1) / (norms * np.sqrt(vectors.shape[1]))  # with the code's direction
+    agreement = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])  # with the code's direction
     spread = np.sqrt(np.maximum(1 - agreement ** 2, 0) / max(1, vectors.shape[1] - 1)) / agreement
-    return np.packbits(turned > 0, axis=1), norms / agreement, norms * spread
+    return packed(turned > 0), 1 / agreement, spread
 
 
-def estimate(queries: np.ndarray, codes: np.ndarray, correction: np.ndarray, turn: np.ndarray) -> np.ndarray:
-    """Estimated inner products of each query with each coded vector."""
-    dimensions = queries.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dimensions).astype(np.float32) * 2 - 1
-    return (queries @ turn).astype(np.float32) @ signs.T * (correction / np.sqrt(dimensions)).astype(np.float32)
+def estimate(queries: np.ndarray, codes: np.ndarray, correction: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of each query with each coded vector, and the spread that rounding adds for each query.
+
+    A query's components are rounded to ``2 ** LEVELS`` steps. The bits of equal weight form a plane, so
+    that the sum over a code's positive signs follows from the bits that the code shares with each plane.
+    """
+    turned = queries @ turn
+    least = turned.min(axis=1, keepdims=True)
+    step = np.maximum(np.ptp(turned, axis=1, keepdims=True), 1e-9) / (2 ** LEVELS - 1)
+    steps = np.rint((turned - least) / step).astype(np.uint8)
+    shared = np.zeros((len(queries), len(codes)), np.int32)
+    for level in range(LEVELS):
+        plane = packed(steps >> level & 1)
+        for word in range(codes.shape[1]):
+            shared += np.bitwise_count(plane[:, word, None] & codes[:, word]).astype(np.int32) << level
+    positive = least * np.bitwise_count(codes).sum(axis=1) + step * shared
+    total = least * queries.shape[1] + step * steps.sum(axis=1, keepdims=True)
+    return (2 * positive - total) * (correction / np.sqrt(queries.shape[1])), step / np.sqrt(12)
 
 
 def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -49,19 +70,25 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     turn = rotation(vectors.shape[1])
-    codes, correction, spread = encode(vectors, turn)
+    # Codes are of unit vectors, so that neither very large nor very small ones leave the range of numbers.
+    norms, lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
+    codes, correction, spread = encode(vectors / norms[:, None], turn)
     found = []
     for at in range(0, len(queries), SLICE):
-        some = queries[at:at + SLICE]
-        guess = estimate(some, codes, correction, turn)
-        error = CONFIDENCE * np.linalg.norm(some, axis=1)[:, None] * spread
-        low, high = guess - error, guess + error
-        own = query_ids[at:at + SLICE, None] == ids
-        low[own], high[own] = -np.inf, -np.inf
-        cut = np.partition(low, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(some), -np.inf)
-        for query_id, query, reach, least in zip(query_ids[at:at + SLICE], some, high, cut):
-            near = np.flatnonzero((reach >= least) & (reach > -np.inf))
-            exact = (vectors[near] * query).sum(axis=1)
+        some = slice(at, at + SLICE)
+        guess, rounding = estimate(queries[some] / lengths[some, None], codes, correction, turn)
+        high = (guess + CONFIDENCE * np.hypot(spread, rounding * correction)) * norms
+        guess *= norms
+        own = query_ids[some, None] == ids
+        guess[own] = -np.inf
+        tried = min(PROBES * k, len(ids))
+        first = np.argpartition(-guess, tried - 1, axis=1)[:, :tried]
+        for query_id, query, length, reach, top, itself in zip(query_ids[some], queries[some], lengths[some], high, first, own):
+            sure = np.sort(np.einsum("ij,j->i", vectors[top], query)[~itself[top]])
+            near = reach >= (sure[-k] / length if k <= len(sure) else -np.inf)
+            near[top] = True
+            near = np.flatnonzero(near & ~itself)
+            exact = np.einsum("ij,j->i", vectors[near], query)
             best = np.argsort(-exact, kind="stable")[:k]
             found.append((np.full(len(best), query_id), ids[near[best]], exact[best]))
     return tuple(np.concatenate(x) for x in zip(*found))

@@ -39,6 +39,26 @@ def test_few_vectors(spark):
     assert neighbours.nearest_neighbours(df.limit(0), df).count() == 0
 
 
+def test_very_large_and_small_vectors(spark):
+    rows = [(i, [size * x for x in (1.0, 2.0 + i, -1.0)]) for i, size in enumerate([1e30, 3e30, 2e30, 1e30, 1e-30])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(df, df, 3).collect()
+    held = [(r.vec_id, r.embedding) for r in df.collect()]
+    want = plain(held, range(5), 3)
+    assert {(r.query_id, r.rank): r.vec_id for r in got} == {(q, n): i for q, best in want.items() for n, (_, i) in enumerate(best, 1)}
+
+
+def test_estimates_stay_within_their_bounds():
+    draw = np.random.default_rng(3)
+    vectors, queries = (x / np.linalg.norm(x, axis=1)[:, None] for x in (draw.standard_normal((5000, 100)), draw.standard_normal((20, 100))))
+    turn = neighbours.rotation(100)
+    codes, correction, spread = neighbours.encode(vectors, turn)
+    guess, rounding = neighbours.estimate(queries, codes, correction, turn)
+    off = np.abs(guess - queries @ vectors.T) / np.hypot(spread, rounding * correction)
+    assert codes.nbytes == 5000 * 16
+    assert (off < neighbours.CONFIDENCE).mean() > 0.995
+
+
 def test_embeddings(spark, data_root):
     df = spark.read.parquet(str(data_root / "sf0.1" / "embeddings.parquet"))
     got = neighbours.nearest_neighbours(df.where("vec_id % 20 = 0"), df).collect()

@@ -114,6 +114,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs(doc_id, text, ...)`` that have the least id of their near-duplicate group."""
-    kept = near_duplicates(docs, shingle_words, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of ``docs(doc_id, text, ...)`` that have the least id of their near-duplicate group.
+
+    Rows without an id stay, as nothing tells which of them is which. Rows that repeat an id stay or go together.
+    """
+    groups = near_duplicates(docs, shingle_words, distance)
+    kept = groups.where("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -1,7 +1,9 @@
 """Prepares a training corpus from the ``documents`` table in five steps.
 
 Each stage takes the documents that the one before it kept, and the data folder for the tables it
-compares them with. All but the last return the columns of ``documents``.
+compares them with. All but the last return the columns of ``documents``. An empty table gives an
+empty one. Rows that repeat an id are kept or dropped together. Rows with a NULL id are never dropped as
+poor, as copies or as leaks.
 """
 
 from __future__ import annotations
@@ -37,10 +39,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that the source mix takes; ``copies`` says how often."""
+    """Keeps the documents that the source mix takes; ``copies``, which replaces a column of that name, says how often.
+
+    Rows that share an id (NULL included) are taken alike, as often as the one that is taken most.
+    Texts without words are not taken.
+    """
     mix = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS).where("taken > 0")
-    copies = mix.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")).dropDuplicates(["doc_id"])
-    return docs.join(copies.hint("shuffle_hash"), "doc_id")
+    copies = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("taken_copies"))
+    docs = docs.drop("copies").where(mixing.word_count(F.col("text")) > 0)
+    taken = docs.join(copies.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(copies["taken_id"]))
+    return taken.withColumn("copies", F.col("taken_copies")).drop("taken_id", "taken_copies")
 
 
 STAGES = [

@@ -9,5 +9,5 @@ from gridfare.sources import tables
 
 
 def request_forecast_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-minute request forecast per map cell, with the held-out minutes marked."""
+    """Requests forecast for the next minutes per map cell, with the held-out minutes marked."""
     return forecast.request_forecast(tables.taxi_pings(spark, data_dir), tables.ride_requests(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from gridfare.operators.forecast import dense_series
+from gridfare.operators.forecast import HORIZONS, dense_series, request_forecast
 from gridfare.plans.forecast import request_forecast_per_cell
 from gridfare.plans import pricing
 
@@ -30,3 +30,30 @@ def test_forecast_beats_naive_on_held_out_minutes(spark, sf001):
     assert held.n > 0
     assert held.model < held.same_as_now
     assert held.model < held.mean
+
+
+def test_every_horizon_beats_repeating_the_present(spark, sf001):
+    scored = request_forecast_per_cell(spark, sf001).where("split = 'test'").cache()
+    for n in HORIZONS[1:]:
+        off = scored.where(f"requests_in_{n} IS NOT NULL").agg(
+            F.avg(F.abs(F.col(f"forecast_in_{n}") - F.col(f"requests_in_{n}"))).alias("model"),
+            F.avg(F.abs(F.col("requests") - F.col(f"requests_in_{n}"))).alias("same_as_now")).first()
+        assert off.model < off.same_as_now
+    later = scored.select("grid_x", "grid_y", F.expr("window_start - INTERVAL 5 MINUTES").alias("window_start"),
+                          F.col("requests").alias("then"))
+    both = scored.join(later, ["grid_x", "grid_y", "window_start"])
+    assert both.count() > 0 and both.where("NOT requests_in_5 <=> then").count() == 0
+
+
+def test_stray_time_adds_an_hour_at_most(spark, sf001):
+    pings = spark.read.parquet(f"{sf001}/taxi_pings.parquet")
+    requests = spark.read.parquet(f"{sf001}/ride_requests.parquet")
+    before = dense_series(pings, requests).count()
+    stray = requests.limit(1).withColumn("timestamp", F.lit(4e9))
+    assert before < dense_series(pings, requests.unionByName(stray)).count() <= before + 16 * 61
+
+
+def test_no_events_give_no_forecast(spark, sf001):
+    pings = spark.read.parquet(f"{sf001}/taxi_pings.parquet").limit(0)
+    requests = spark.read.parquet(f"{sf001}/ride_requests.parquet").limit(0)
+    assert request_forecast(pings, requests).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
     key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"{KEY_SETTING} is not set: anyone can reverse pseudonyms made with the trial key", stacklevel=2)
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key.encode())
 
 

@@ -63,10 +63,14 @@ def cell_placement(x: Column | str, y: Column | str, size: float = CELL_SIZE,
             .otherwise(F.lit("off_map")))
 
 
+def is_datable(ts: Column | str) -> Column:
+    """Epoch seconds that name a time; NaN and infinities are beyond the limit."""
+    return F.abs(_col(ts)) < F.lit(_MAX_EPOCH_SECONDS)
+
+
 def event_millis(ts: Column | str) -> Column:
     """Epoch seconds (double) truncated toward minus infinity to whole milliseconds (long)."""
-    ts = _col(ts)
-    return F.when(finite(ts) & (F.abs(ts) < F.lit(_MAX_EPOCH_SECONDS)), F.floor(ts * F.lit(1000.0)))
+    return F.when(is_datable(ts), F.floor(_col(ts) * F.lit(1000.0)))
 
 
 def event_time(ts: Column | str) -> Column:
@@ -87,8 +91,9 @@ def wall_clock_from_micros(micros: Column) -> Column:
 
 
 def _bucket_start_millis(ts: Column | str, bucket_millis: int) -> Column:
-    ms = event_millis(ts)
-    return ms - F.pmod(ms, F.lit(bucket_millis))
+    # One condition around it all keeps the generated code small enough for the JVM to compile.
+    ms = F.floor(_col(ts) * F.lit(1000.0))
+    return F.when(is_datable(ts), ms - F.pmod(ms, F.lit(bucket_millis)))
 
 
 def minute_start(ts: Column | str) -> Column:

@@ -1,7 +1,11 @@
 """Watermark semantics replayed over the landed topics, against DuckDB window statements."""
 
+import datetime as dt
+import random
+
 import pytest
 
+from gridfare.operators import lateness
 from gridfare.plans import check_sql, streams
 from gridfare.operators.ordering import with_prior_max, with_prior_sum
 from tests.compare import assert_same_rows
@@ -46,3 +50,27 @@ def test_prior_max_fixed_width_matches_brute_force(spark, width):
     for g, o, _ in rows:
         earlier = [v for gg, oo, v in rows if gg == g and oo < o and v is not None]
         assert got[(g, o)] == (max(earlier) if earlier else None)
+
+
+@pytest.mark.parametrize("delay", [0.0, 10.0, 150.0])
+def test_on_time_matches_brute_force(spark, delay):
+    """Made-up arrivals: ties in time, gaps of hours, missing and impossible times, and one far ahead near the end."""
+    draw = random.Random(3)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    times = [60.0 * (i // 7) + 5000 * (i // 100) + draw.choice([0, 10, 59.9, 60, 70, -60, -200]) for i in range(300)]
+    times += [None, float("nan"), float("inf"), -1e300, 1e300, 10.0, 1e9]
+    rows = [(i, start + dt.timedelta(seconds=i // 4), t) for i, t in enumerate(times)]
+    rows[5] = (5, None, rows[5][2])
+    late, newest = set(), None
+    for i, _, t in [rows[5], *rows[:5], *rows[6:]]:  # a row without arrival time comes first
+        usable = t is not None and abs(t) < float("inf")
+        if usable and abs(t) < 9e12 and newest is not None and (t // 60 + 1) * 60 <= newest - delay:
+            late.add(i)
+        if usable:
+            newest = t if newest is None else max(newest, t)
+    events = spark.createDataFrame(draw.sample(rows, len(rows)), "msg_id long, ingest_ts timestamp, timestamp double")
+    closings = lateness.minute_closings([events.limit(0), events], delay)
+    assert {r.msg_id for r in lateness.on_time(events, closings, 1).collect()} == {r[0] for r in rows} - late
+    assert late and lateness.on_time(events, closings, 0).count() == len(rows)
+    until = lateness.closed_until(closings, delay)
+    assert lateness.closed(events, until).count() == sum(t is not None and abs(t) < 9e12 for t in times)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridfare.functions.cells import is_on_map, minute_start
 from gridfare.operators.ordering import with_prior_sum
+from gridfare.scratch import saved
 
 # Arrivals that trail their event by more than this are counted apart.
 WATERMARK_SECONDS = 10.0
@@ -29,27 +30,49 @@ def _delays(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def rank_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float]) -> DataFrame:
+def _nearest_ranks(counts: DataFrame, keys: list[str], value: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted(*keys, q, rank)`` with the ``value`` that holds the rank and ``_before``, the rows before it.
+
+    ``counts(*keys, value, _c)`` has one row for each value.
+    """
+    ranked = with_prior_sum(counts, "_c", [value], "_before", group=keys)
+    held = (F.col("_before") < F.col("rank")) & (F.col("rank") <= F.col("_before") + F.col("_c"))
+    return ranked.join(wanted, keys).where(held).select(*keys, "q", "rank", value, "_before")
+
+
+def rank_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float], step: float | None = None) -> DataFrame:
     """Per group: ``n`` and, for each quantile in ``qs``, the value at the nearest rank (``q0``, ``q1``, ...).
 
     Rows are counted per distinct value, and a running sum over buckets of the value gives the
     ranks that each value holds, so groups of every size are treated alike and none is sorted in
     one task. There is one total for each group, which callers keep few (tables, map cells).
+
+    Where values hardly repeat, name a ``step``: rows are first counted per step of the value, and
+    only the steps that hold a wanted rank are counted value by value.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    coarse = F.when(F.isnan(value), F.col(value)).otherwise(F.floor(F.col(value) / F.lit(step))) if step else F.col(value)
+    stepped = df.withColumn("_step", coarse)
+    counts = stepped.groupBy(*keys, "_step").agg(F.count(F.lit(1)).alias("_c"))
+    if step:
+        counts = saved(counts, 1)
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    ranked = with_prior_sum(counts, "_c", [value], "_before", group=keys).join(totals, keys)
-    picks = []
-    for i, q in enumerate(qs):
-        rank = F.greatest(F.lit(1), F.round(F.col("n") * F.lit(q)))
-        held = (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_c"))
-        picks.append(F.max(F.when(held, F.col(value))).alias(f"q{i}"))
-    return ranked.groupBy(*keys, "n").agg(*picks)
+    ranks = [F.struct(F.lit(i).alias("q"), F.greatest(F.lit(1), F.round(F.col("n") * F.lit(q))).alias("rank")) for i, q in enumerate(qs)]
+    found = _nearest_ranks(counts, keys, "_step", totals.select(*keys, F.inline(F.array(*ranks))))
+    if step:
+        steps = saved(found, 1)
+        values = stepped.join(steps.select(*keys, "_step").distinct(), [*keys, "_step"]).groupBy(*keys, "_step", value).agg(
+            F.count(F.lit(1)).alias("_c"))
+        within = steps.select(*keys, "_step", "q", (F.col("rank") - F.col("_before")).alias("rank"))
+        found = _nearest_ranks(values, [*keys, "_step"], value, within)
+    else:
+        found = found.withColumnRenamed("_step", value)
+    picks = [F.max(F.when(F.col("q") == i, F.col(value))).alias(f"q{i}") for i in range(len(qs))]
+    return totals.join(found.groupBy(*keys).agg(*picks), keys)
 
 
 def approx_arrival_delay(sources: dict[str, DataFrame]) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of arrival delay per source table."""
-    per_source = rank_quantiles(_delays(sources), ["source"], "delay", [0.5, 0.9, 0.99])
+    per_source = rank_quantiles(_delays(sources), ["source"], "delay", [0.5, 0.9, 0.99], step=1 / 64)
     return per_source.select("source", F.col("q0").alias("p50"), F.col("q1").alias("p90"),
                              F.col("q2").alias("p99"))
 

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from gridfare.operators import quality
 from gridfare.plans import check_sql, reports
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -80,3 +81,16 @@ def test_distinct_taxis_within_five_percent(spark, request, folder):
            for r in reports.approx_distinct_taxis(spark, data_dir).collect()}
     assert set(got) == set(want)
     assert all(math.isclose(got[k], want[k], rel_tol=0.05, abs_tol=1e-9) for k in want)
+
+
+@pytest.mark.parametrize("step", [None, 0.5, 1000.0])
+def test_rank_quantiles_match_sorting(spark, step):
+    """Made-up values: negative and repeated ones, infinities, NaN (the greatest) and a group of one row."""
+    values = {"a": [(i * 37 % 101) / 7 - 5 for i in range(200)] + [float("inf"), -float("inf"), float("nan")], "b": [2.5]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v double")
+    qs = [0.0, 0.25, 0.9, 1.0]
+    for row in quality.rank_quantiles(df, ["g"], "v", qs, step).collect():
+        ordered = sorted(values[row.g], key=lambda v: (v != v, v))
+        want = [ordered[max(1, int(len(ordered) * q + 0.5)) - 1] for q in qs]
+        assert row.n == len(ordered) and [str(row[f"q{i}"]) for i in range(len(qs))] == [str(v) for v in want]
+    assert quality.rank_quantiles(df.limit(0), ["g"], "v", qs, step).isEmpty()

@@ -60,15 +60,15 @@ def decode_event_json(messages: DataFrame, topic: str) -> DataFrame:
     return messages.select("*", parsed.alias("_p")).select(*messages.columns, "_p.*")
 
 
-def write_messages(messages: DataFrame, folder: str, mode: str = "append") -> None:
-    """Write (topic, msg_id, value) messages as text files, one folder per topic, in msg_id order.
+def write_messages(messages: DataFrame, folder: str, mode: str = "append", order: str = "msg_id") -> None:
+    """Write (topic, value) messages as text files, one folder per topic, in the ``order`` of a column.
 
-    Rows are range-partitioned on (topic, msg_id) and sorted inside each file, so reading the
-    files of a topic in name order yields its messages in ``msg_id`` order.
+    Rows are range-partitioned on the topic and that column and sorted inside each file, so reading
+    the files of a topic in name order yields its messages in that order.
     """
     n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (messages.repartitionByRange(n, "topic", "msg_id")
-               .sortWithinPartitions("topic", "msg_id")
+    ordered = (messages.repartitionByRange(n, "topic", order)
+               .sortWithinPartitions("topic", order)
                .select("topic", "value"))
     ordered.write.mode(mode).partitionBy("topic").text(folder)
 

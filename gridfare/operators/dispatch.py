@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfare.functions.cells import finite, grid_cell, is_on_map
+from gridfare.functions.cells import CELL_SIZE, GRID_CELLS, finite, grid_cell, is_on_map
 from gridfare.operators.events import is_idle
 from gridfare.operators.ordering import with_prior_max
 from gridfare.scratch import saved
 
 # A report older than this no longer tells where a taxi is.
 REPORT_SECONDS = 60.0
-# Sides of the search squares, in map units. Requests that find a taxi within the first take no part
-# in the wider searches, so those meet few taxis: where there are many, one is close.
-SEARCH_SQUARES = (125.0, 1000.0)
+# Sides of the search squares, in mean distances between taxis, so a request meets about as many taxis
+# however many there are. Requests that find one within the first square take no part in the wider searches.
+SEARCH_SQUARES = (1 / 3, 8 / 3)
 
 
 def free_stretches(pings: DataFrame, max_age: float = REPORT_SECONDS) -> DataFrame:
@@ -77,8 +77,10 @@ def nearest_idle_taxi(requests: DataFrame, pings: DataFrame, max_age: float = RE
         pickup["x"].alias("x"), pickup["y"].alias("y"))
     free = saved(free_stretches(pings, max_age))
     left = on_map.where(finite("asked_at")).drop("order_id")
+    taxis = free.agg(F.approx_count_distinct("taxi_id")).first()[0]
+    apart = GRID_CELLS * CELL_SIZE / max(taxis, 1) ** 0.5
     found = None
-    for square in (*SEARCH_SQUARES, None):
+    for square in (*[share * apart for share in SEARCH_SQUARES], None):
         nearest = saved(_nearest(left, free, square, max_age))
         left = left.join(nearest, "msg_id", "left_anti")
         found = nearest if found is None else found.unionByName(nearest)

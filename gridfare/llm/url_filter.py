@@ -43,22 +43,21 @@ def matching_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*fits)
 
 
-def path_templates(pages: DataFrame, min_share: float, min_pages: int) -> DataFrame:
-    """Adds ``template`` to ``pages(host, path, ...)``: path segments, rare ones as wildcards.
+def path_templates(paths: DataFrame, min_pages: int) -> DataFrame:
+    """``(host, path, pages, template)`` for ``paths(host, path, pages)``, which names each path once.
 
-    A segment stays if at least ``min_share`` of the host's pages, and ``min_pages``, have it in that
-    place, so a host keeps at most ``1 / min_share`` segments for each place.
+    A template is the path's segments, with wildcards for those that fewer than ``min_pages`` pages of
+    the host have in that place. Segments are compared as rows of their own, so a host may keep any number.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    placed = F.transform(segments, lambda s, i: F.concat_ws("/", i, s))
-    counts = pages.select("host", F.explode(F.concat(F.array(F.lit("")), placed)).alias("place")).groupBy("host", "place").count()
-    whole = counts.where("place = ''").select("host", F.col("count").alias("host_pages"))
-    common = (counts.where("place != ''").join(whole, "host")
-              .where((F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("host_pages")))
-              .groupBy("host").agg(F.collect_list("place").alias("common")))
-    named = F.transform(segments, lambda s, i: F.when(
-        F.array_contains(F.coalesce("common", F.array().cast("array<string>")), F.concat_ws("/", i, s)), s).otherwise(WILDCARD))
-    return pages.join(common, "host", "left").withColumn("template", named).drop("common")
+    placed = paths.select("host", "path", "pages", F.posexplode_outer(segments).alias("place", "segment"))
+    common = (placed.groupBy("host", "place", "segment").agg(F.sum("pages").alias("seen")).where(F.col("seen") >= min_pages)
+              .select("host", "place", "segment", F.lit(True).alias("common")))
+    name = F.when(F.col("common"), F.col("segment")).otherwise(WILDCARD)
+    named = F.when(F.col("place").isNotNull(), F.struct("place", name.alias("name")))
+    # Spark splits the rows of a very frequent segment over several tasks in a merge join.
+    return (placed.join(common.hint("merge"), ["host", "place", "segment"], "left").groupBy("host", "path", "pages")
+            .agg(F.array_sort(F.collect_list(named)).getField("name").alias("template")))
 
 
 def branch_shares(templates: DataFrame, strength: float, z: float) -> DataFrame:
@@ -85,9 +84,8 @@ def branch_shares(templates: DataFrame, strength: float, z: float) -> DataFrame:
             .groupBy("host", "template").agg(F.max_by("share", "depth").alias("blocked_share")))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5, min_share: float = 0.01,
-               min_pages: int = 5, strength: float = 10.0, z: float = 3.0, page_id: str = "page_id",
-               url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5, min_pages: int = 5, strength: float = 10.0,
+               z: float = 3.0, page_id: str = "page_id", url: str = "url") -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
 
     ``rule`` is the longest rule that fits, else NULL; then the verdict is ``block`` if the blocked
@@ -97,12 +95,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5
     """
     host, path = url_parts(F.col(url))
     parts = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
-    ruled = parts.withColumn("fit", matching_rule(rules, F.col("host"), F.col("path")))
     rows = parts.count()
-    placed = saved(path_templates(ruled, min_share, min_pages), rows)
-    blocked = F.col("fit.verdict") == "block"
-    templates = placed.groupBy("host", "template").agg(F.count("fit").alias("labelled"), F.count_if(blocked).alias("blocked"))
+    paths = saved(parts.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages")), rows)
+    placed = saved(path_templates(paths, min_pages), rows).withColumn("fit", matching_rule(rules, F.col("host"), F.col("path")))
+
+    def pages_where(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("pages")).otherwise(0))
+
+    templates = placed.groupBy("host", "template").agg(
+        pages_where(F.col("fit").isNotNull()).alias("labelled"), pages_where(F.col("fit.verdict") == "block").alias("blocked"))
     shares = branch_shares(saved(templates, rows), strength, z)
     learned = F.when(F.col("blocked_share") > block_above, "block").otherwise("allow")
-    return placed.join(shares, ["host", "template"], "left").select(
-        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", learned).alias("verdict"))
+    verdicts = placed.join(shares, ["host", "template"], "left").select(
+        "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", learned).alias("verdict"))
+    return parts.join(verdicts, ["host", "path"]).select("page_id", "host", "path", "rule", "verdict")

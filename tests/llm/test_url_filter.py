@@ -39,6 +39,16 @@ def test_learned_verdicts(spark):
     assert {v for u, v in verdicts.items() if "/article/" in u} == {"allow"}
 
 
+def test_small_folders_of_a_large_host(spark):
+    """Each folder holds half a percent of its host's pages, and is judged by its own pages all the same."""
+    urls = [f"http://big.test/{'bad' if f % 2 else 'good'}{f}/{'known' if i < 15 else 'new'}{i}" for f in range(200) for i in range(20)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [Rule("block" if f % 2 else "allow", "big.test", f"/{'bad' if f % 2 else 'good'}{f}/known") for f in range(200)]
+    rows = judge_urls(df, rules).collect()
+    assert len(rows) == len(urls)
+    assert all(r.verdict == ("block" if r.path.startswith("/bad") else "allow") for r in rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_pages(spark, data_root, folder):
     df = spark.read.parquet(str(data_root / folder / "pages.parquet"))

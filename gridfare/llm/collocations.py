@@ -79,14 +79,15 @@ def _phrases(word_hashes: np.ndarray, ids: np.ndarray, max_words: int,
         keys, first, inverse, counts = np.unique(here[at] * len(word_hashes) + ids[at + length - 1], return_index=True,
                                                  return_inverse=True, return_counts=True)
         first = at[first]
-        known = np.zeros(len(keys), bool)
-        for flag in flags[1:]:
-            known |= flag[here[first]] & flag[following[first]]
+        counted_before = [flag[here[first]] & flag[following[first]] for flag in flags[1:]]
+        known = np.logical_or.reduce(counted_before) if counted_before else np.zeros(len(keys), bool)
         hashes = (hashes[keys // len(word_hashes)] ^ np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15) + word_hashes[keys % len(word_hashes)]
         hashes ^= hashes >> np.uint64(29)
         phrase = np.full(len(here), -1)
         phrase[at] = inverse
         flags = held(hashes)
+        for flag, counted in zip(flags[1:], counted_before):
+            flag &= counted  # another phrase may share the slot of one that was never reached
         if len(flags) > 1:
             flags[0] |= ~known  # may be frequent, so longer ones are counted in the same pass
         yield length, hashes, counts, first, known, flags

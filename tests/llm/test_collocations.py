@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from gridfare.llm import collocations as module
@@ -62,3 +63,18 @@ def test_long_text_is_cut_between_pieces(monkeypatch):
     text = b"one two" + module.BREAK + b"three four five" + module.BREAK + module.BREAK + b"six"
     parts = list(module._stretches(text))
     assert len(parts) > 1 and b"".join(parts) == text and all(p.startswith(module.BREAK) for p in parts[1:])
+
+
+def test_shared_slots_hide_no_phrase():
+    """Three equal words seem proposed although two are not, as another phrase has their slot."""
+    words, ids = np.array([5, 1 << 40 | 77], np.uint64), np.array([0, 1, 1, 1, 1, 0])
+    one, two, three, four = (int(hashes[-1]) for _, hashes, *_ in module._phrases(words, ids, 4, [None]))
+
+    def table(*hashes):
+        slots = np.zeros(module.SLOT_BYTES // 8, np.uint64)
+        for slot in (h % (1 << module.SLOT_BITS) for h in hashes):
+            slots[slot >> 6] |= np.uint64(1 << (slot & 63))
+        return slots
+
+    passes = module._phrases(words, ids, 4, [table(one, two, three, four), table(one, three)])
+    assert [bool(known[-1]) for _, _, _, _, known, _ in passes] == [True, True, False, False]

@@ -25,6 +25,8 @@ from gridfare.scratch import saved
 #: Words that a task counts at once, and bytes of text that it splits into words at once.
 CHUNK_WORDS, CHUNK_BYTES = 1 << 19, 1 << 21
 SLOT_BYTES = 1 << (SLOT_BITS - 3)
+#: Bits of a hash that are shuffled. Phrases that share them are counted together, which can only propose too many.
+SENT_BITS = 39
 #: Parts that the candidates of a language are ranked in before all of them are.
 RANKED_APART = 64
 #: No UTF-8 text holds this byte.
@@ -131,18 +133,19 @@ def count_hashes(docs: DataFrame, max_words: int, proposed: np.ndarray | None =
     """``(hash, missed, count)`` of the words and phrases in all of ``docs`` that earlier passes did not count.
 
     Phrases count if both their longest parts are ``proposed``; ``missed`` marks those that are not
-    proposed themselves, so that longer ones with them are not counted.
+    proposed themselves, so that longer ones with them are not counted. Both are shuffled as one short
+    number, since these rows are most of what the passes write.
     """
 
     def give(lang: str, words: Words, ids: np.ndarray, phrases: Iterator) -> Iterator[pa.RecordBatch]:
         for length, hashes, counts, _, known, flags in phrases:
             new = np.flatnonzero(~known & (counts > 0))
             missed = ~flags[0][new] & (length < max_words)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64)), pa.array(missed), pa.array(counts[new].astype(np.int64))],
-                                             ["hash", "missed", "count"])
+            keys = (hashes[new] % np.uint64(1 << SENT_BITS)).astype(np.int64) * 2 + missed
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts[new].astype(np.int64))], ["key", "count"])
 
-    counted = _each_chunk(docs, max_words, [proposed, *(earlier or [])], give, "hash long, missed boolean, count long")
-    return counted.groupBy("hash").agg(F.max("missed").alias("missed"), F.sum("count").alias("count"))
+    counted = _each_chunk(docs, max_words, [proposed, *(earlier or [])], give, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    return counted.select(F.shiftright("key", 1).alias("hash"), (F.col("key") % 2 == 1).alias("missed"), "count")
 
 
 def count_texts(docs: DataFrame, max_words: int, wanted: np.ndarray) -> DataFrame:

@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two rewirings until nothing changes: every larger neighbour of a node is linked
     to the node's least neighbour, then every smaller one is. The graph ends as one star per
     component, after a number of rounds that grows with the logarithm of its size. Each round is
-    written to the shared folder. Self-links, repeated edges and NULL ends are ignored, so a node
+    written to the shared folder and joined by shuffles, so the driver never holds a part of the graph. Self-links, repeated edges and NULL ends are ignored, so a node
     with no other link does not appear.
     """
     edges = saved(
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _relink(links: DataFrame, moved: DataFrame) -> DataFrame:
     """Links the ``b`` of each row in ``moved``, and each node itself, to the least node around ``a``."""
     least = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    ends = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    ends = moved.join(least.hint("shuffle_hash"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select("a", F.col("least").alias("b"))
     return ends.unionByName(own).where("a != b").distinct()
 

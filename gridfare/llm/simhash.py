@@ -123,4 +123,4 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> Da
     """
     groups = near_duplicates(docs, shingle_words, distance)
     kept = groups.where("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

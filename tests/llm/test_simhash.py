@@ -79,6 +79,15 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
 
 
+def test_driver_holds_no_table(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2} of some words") for i in range(20)], "doc_id long, text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any table sent to all executors fails
+    try:
+        assert simhash.keep_first(docs).count() == 10
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_no_rows_and_repeated_rows(spark):
     df = spark.createDataFrame([(5, "a b c d e"), (5, "a b c d e"), (None, "other words")], "doc_id long, text string")
     assert simhash.near_duplicates(df.limit(0)).count() == 0

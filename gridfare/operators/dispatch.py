@@ -12,9 +12,9 @@ from gridfare.scratch import saved
 
 # A report older than this no longer tells where a taxi is.
 REPORT_SECONDS = 60.0
-# Sides of the search squares, in mean distances between taxis, so a request meets about as many taxis
-# however many there are. Requests that find one within the first square take no part in the wider searches.
-SEARCH_SQUARES = (1 / 3, 8 / 3)
+# How far the searches reach, in mean distances between taxis, so a request meets about as many taxis however
+# many there are. The first finds a taxi for most requests, which then take no part in the wider ones.
+SEARCH_REACHES = (1, 8 / 3)
 
 
 def free_stretches(pings: DataFrame, max_age: float = REPORT_SECONDS) -> DataFrame:
@@ -36,8 +36,19 @@ def free_stretches(pings: DataFrame, max_age: float = REPORT_SECONDS) -> DataFra
             .where(F.col("until").isNull() | (F.col("until") > F.col("since"))))
 
 
-def _nearest(asked: DataFrame, free: DataFrame, square: float | None, max_age: float) -> DataFrame:
-    """``(msg_id, best)``: the nearest free taxi up to ``square`` away, or anywhere if that is None."""
+def square(place: Column, reach: float) -> Column:
+    """Number of the search square along one axis. Squares are a little over twice as wide as the reach."""
+    return F.floor(place / F.lit(2.002 * reach))
+
+
+def squares_around(place: Column, reach: float) -> Column:
+    """The squares that hold everything up to ``reach`` away along one axis: two at most."""
+    around = F.lit(1.001 * reach)  # so that rounding leaves out nothing within reach
+    return F.array_distinct(F.array(square(place - around, reach), square(place + around, reach)))
+
+
+def _nearest(asked: DataFrame, free: DataFrame, reach: float | None, max_age: float) -> DataFrame:
+    """``(msg_id, best)``: the nearest free taxi up to ``reach`` away, or anywhere if that is None."""
 
     def slot(seconds: Column) -> Column:
         return F.floor(seconds / F.lit(max_age))
@@ -45,11 +56,10 @@ def _nearest(asked: DataFrame, free: DataFrame, square: float | None, max_age: f
     last = F.least(F.col("until"), F.col("since") + F.lit(max_age))
     there = free.withColumn("slot", F.explode(F.sequence(slot(F.col("since")), slot(last))))
     here, keys = asked.withColumn("slot", slot(F.col("asked_at"))), ["slot"]
-    if square:
+    if reach:
         for axis in ("x", "y"):
-            cell = F.floor(F.col(axis) / F.lit(square))
-            here = here.withColumn(f"cell_{axis}", F.explode(F.sequence(cell - 1, cell + 1)))
-            there = there.withColumn(f"cell_{axis}", F.floor(F.col(f"taxi_{axis}") / F.lit(square)))
+            here = here.withColumn(f"cell_{axis}", F.explode(squares_around(F.col(axis), reach)))
+            there = there.withColumn(f"cell_{axis}", square(F.col(f"taxi_{axis}"), reach))
             keys.append(f"cell_{axis}")
     is_free = ((F.col("since") <= F.col("asked_at")) & (F.col("asked_at") - F.col("since") <= F.lit(max_age))
                & (F.col("until").isNull() | (F.col("asked_at") < F.col("until"))))
@@ -57,7 +67,7 @@ def _nearest(asked: DataFrame, free: DataFrame, square: float | None, max_age: f
     offers = here.join(there, keys).where(is_free).select(
         "msg_id", F.struct(F.sqrt(dx * dx + dy * dy).alias("distance"), "taxi_id").alias("offer"))
     best = offers.groupBy("msg_id").agg(F.min("offer").alias("best"))
-    return best.where(F.col("best.distance") <= square) if square else best
+    return best.where(F.col("best.distance") <= reach) if reach else best
 
 
 def nearest_idle_taxi(requests: DataFrame, pings: DataFrame, max_age: float = REPORT_SECONDS) -> DataFrame:
@@ -80,8 +90,9 @@ def nearest_idle_taxi(requests: DataFrame, pings: DataFrame, max_age: float = RE
     taxis = free.agg(F.approx_count_distinct("taxi_id")).first()[0]
     apart = GRID_CELLS * CELL_SIZE / max(taxis, 1) ** 0.5
     found = None
-    for square in (*[share * apart for share in SEARCH_SQUARES], None):
-        nearest = saved(_nearest(left, free, square, max_age))
-        left = left.join(nearest, "msg_id", "left_anti")
+    for reach in (*[share * apart for share in SEARCH_REACHES], None):
+        nearest = saved(_nearest(left, free, reach, max_age))
+        if reach:
+            left = saved(left.join(nearest, "msg_id", "left_anti"))
         found = nearest if found is None else found.unionByName(nearest)
     return on_map.join(found, "msg_id", "left").select("msg_id", "order_id", "best.taxi_id", "best.distance")

@@ -75,3 +75,11 @@ def test_own_price_and_sql_views(spark, sf0001):
     fares = price_operators.surge_fares(spark.sql("SELECT * FROM telem"), spark.sql("SELECT * FROM ride_req"),
                                         lambda orders, taxis: orders + taxis)
     assert fares.where("fare != orders + taxis").isEmpty() and not fares.isEmpty()
+
+
+def test_search_looks_into_two_squares_along_an_axis(spark):
+    """A request is copied into each of them, so more would be shuffled for nothing."""
+    places = spark.range(2001).selectExpr("id * 0.1D AS x")
+    found = places.select("x", dispatch.squares_around(F.col("x"), 7.3).alias("squares"), *[
+        dispatch.square(F.col("x") + F.lit(d), 7.3).alias(f"s{i}") for i, d in enumerate((-7.3, -3.0, 0.0, 3.0, 7.3))]).collect()
+    assert all(len(r.squares) <= 2 and {r.s0, r.s1, r.s2, r.s3, r.s4} <= set(r.squares) for r in found)

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _relink(links: DataFrame, moved: DataFrame) -> DataFrame:
     """Links the ``b`` of each row in ``moved``, and each node itself, to the least node around ``a``."""
     least = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    ends = moved.join(least.hint("shuffle_hash"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    ends = moved.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select("a", F.col("least").alias("b"))
     return ends.unionByName(own).where("a != b").distinct()
 

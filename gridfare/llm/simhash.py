@@ -76,7 +76,7 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
                      for i, m in enumerate(signed)])
     keyed = prints.select("bits", F.explode(keys).alias("key"))
     sizes = keyed.groupBy("key").count().where("count > 1")
-    shared = saved(keyed.join(sizes.hint("shuffle_hash"), "key"), prints.count() * len(masks))
+    shared = saved(keyed.join(sizes.hint("merge"), "key"), prints.count() * len(masks))
     pairs = (shared.where(F.col("count") <= PAIRED_GROUP).groupBy("key").agg(F.sort_array(F.collect_list("bits")).alias("all"))
              .select(F.explode("all").alias("a"), "all")
              .select("a", F.explode(F.filter("all", lambda b: (b > F.col("a")) & (
@@ -93,7 +93,7 @@ def _common_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     flips = F.lit(np.array(flips, np.uint64).view(np.int64).tolist())
     near = prints.select("bits", F.explode(flips).alias("flip")).select("bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("near"))
     least = near.groupBy("near").agg(F.min("bits").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return near.join(least.hint("shuffle_hash"), "near").where("bits != b").select(F.col("bits").alias("a"), "b")
+    return near.join(least.hint("merge"), "near").where("bits != b").select(F.col("bits").alias("a"), "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4, doc_id: str = "doc_id",
@@ -109,10 +109,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
     rows = prints.count()
     firsts = saved(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), rows)
     linked = connected_components(close_pairs(firsts.select("bits"), distance)).withColumnRenamed("node", "bits")
-    placed = firsts.join(linked.hint("shuffle_hash"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    placed = firsts.join(linked.hint("merge"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     ids = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = saved(placed.join(ids.hint("shuffle_hash"), "component").select("bits", "component_id"), rows)
-    return prints.join(groups.hint("shuffle_hash"), "bits").select(
+    groups = saved(placed.join(ids.hint("merge"), "component").select("bits", "component_id"), rows)
+    return prints.join(groups.hint("merge"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -123,4 +123,4 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> Da
     """
     groups = near_duplicates(docs, shingle_words, distance)
     kept = groups.where("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -7,19 +7,25 @@ the dashboard shows, so a heatmap never needs the table. A block's folder holds
 ``buckets``, which block wrote each bucket last; an empty file commits it. Readers follow the newest
 committed block, so they never see a half-written table; a replayed block that is already committed
 is skipped, and after a restart the checkpoint resumes after the last committed block.
+
+To catch up on many blocks, a micro-batch may hold several that ``by_file`` tells apart. They are capped
+one by one and merged into the table together, and there is still a heatmap for each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfare.operators import serving
+from gridfare.operators.events import CELL_KEYS
 
 COMMIT_MARKER = "_COMMITTED"
 SNAPSHOT_PREFIX = "batch="
 #: Parts of the table. A table keeps the number it was begun with.
 BUCKETS = 32
+#: The most blocks in one micro-batch.
+BLOCKS_TOGETHER = 1024
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -63,6 +69,8 @@ def cap_block(block: DataFrame, max_row_num: int | None = serving.BLOCK_ROW_LIMI
     """The block's rows numbered 0..``max_row_num``, newest windows first (ties by cell, arrival); None keeps all."""
     if max_row_num is None:
         return block
+    if "block" in block.columns:
+        return serving.cap_fare_batches(block.withColumnRenamed("block", "batch_id"), max_row_num).withColumnRenamed("batch_id", "block")
     order = [F.col("window_start").desc(), F.col("grid_x"), F.col("grid_y"), F.col("msg_id")]
     return block.orderBy(*order).limit(max_row_num + 1)
 
@@ -77,6 +85,36 @@ def merge_block(previous: DataFrame | None, block: DataFrame) -> DataFrame:
     return merged.select("s.msg_id", "grid_x", "grid_y", "s.window_start", "s.taxis", "s.orders", "s.fare")
 
 
+def by_file(messages: DataFrame) -> DataFrame:
+    """``(file, value)`` of a stream of folder messages: each file is a block, older ones first."""
+    return messages.select(F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"), "value")
+
+
+def number_blocks(fares: DataFrame, batch_id: int) -> DataFrame:
+    """Fares of a micro-batch with the number of their ``block`` instead of its ``file``, and arrival ids.
+
+    Numbers rise from block to block, also over micro-batches.
+    """
+    place = F.row_number().over(Window.orderBy("file")) - 1
+    numbers = fares.select("file").distinct().select("file", (place + F.lit(batch_id * BLOCKS_TOGETHER).cast("bigint")).alias("block"))
+    return (fares.withColumn("row", F.monotonically_increasing_id()).join(F.broadcast(numbers), "file")
+            .select(F.struct("block", "row").alias("msg_id"), "block", *serving.STATE_COLUMNS))
+
+
+def heatmap_by_block(fares: DataFrame, before: DataFrame | None, served: int) -> DataFrame:
+    """The heatmap after each ``block`` of ``fares``, of which the last leaves ``served`` cells in the table.
+
+    ``before`` holds rows of the table as it was: those shown and those of all cells that ``fares`` change.
+    """
+    rows = fares.select("block", "msg_id", *serving.STATE_COLUMNS)
+    if before is not None:
+        rows = before.select(F.lit(-1).cast("bigint").alias("block"), "msg_id", *serving.STATE_COLUMNS).unionByName(rows)
+    newness = F.row_number().over(Window.partitionBy(*CELL_KEYS, "window_start").orderBy("msg_id"))
+    maps = serving.heatmap_after_each_block(rows.select(F.col("block").alias("batch_id"), newness.alias("msg_id"), *serving.STATE_COLUMNS))
+    elsewhere = F.lit(served).cast("bigint") - F.max("served_cells").over(Window.partitionBy())
+    return maps.withColumn("served_cells", F.col("served_cells") + elsewhere).where("batch_id >= 0")
+
+
 def _snapshot(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}"
 
@@ -85,6 +123,7 @@ def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str
                 max_row_num: int | None = serving.BLOCK_ROW_LIMIT, committed: list[int] | None = None) -> bool:
     """Merge one block into the serving table; False when ``batch_id`` was already committed.
 
+    With a column ``block`` these are several blocks, as ``number_blocks`` returns them.
     ``committed`` is the list of committed batch ids when the caller already knows it (a
     running consumer keeps it in memory); otherwise the table folder is listed once.
     """
@@ -95,11 +134,13 @@ def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str
     buckets = {} if last is None else _buckets(spark, table, last)
     target, bucket = _snapshot(table, batch_id), F.pmod(F.hash("grid_x", "grid_y"), F.lit(BUCKETS)).alias("bucket")
 
-    changed = merge_block(None, cap_block(block, max_row_num)).persist()
+    capped = cap_block(block, max_row_num)
+    changed = merge_block(None, capped).persist()
     try:
         touched = {r.bucket for r in changed.select(bucket).distinct().collect()}
         old = {b: place for b, place in buckets.items() if b in touched}
-        merged = merge_block(_bucket_rows(spark, table, old) if old else None, changed).withColumn("bucket", bucket)
+        replaced = _bucket_rows(spark, table, old) if old else None
+        merged = merge_block(replaced, changed).withColumn("bucket", bucket)
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/cells")
         cells = spark.read.parquet(f"{target}/cells")
         buckets |= {r.bucket: (batch_id, r.n) for r in cells.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -112,8 +153,12 @@ def apply_block(spark: SparkSession, block: DataFrame, batch_id: int, table: str
         changed.unpersist()
     if heatmaps is not None:
         served = sum(n for _, n in buckets.values())
-        heat = serving.heatmap(spark.read.parquet(f"{target}/shown")).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(served).cast("bigint").alias("served_cells"), "grid_x", "grid_y", "fare", "label")
+        if "block" in block.columns:
+            known = before.unionByName(replaced.select(before.columns)) if replaced is not None else before
+            heat = heatmap_by_block(capped, known, served)
+        else:
+            heat = serving.heatmap(spark.read.parquet(f"{target}/shown")).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(served).cast("bigint").alias("served_cells"), "grid_x", "grid_y", "fare", "label")
         heat.write.mode("overwrite").parquet(f"{heatmaps.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}")
     places = [(bucket, *place) for bucket, place in buckets.items()]
     spark.createDataFrame(places, "bucket int, batch_id long, cells long").coalesce(1).write.mode("overwrite").parquet(f"{target}/buckets")
@@ -145,7 +190,9 @@ class ServingWriter:
             self.committed = committed_batches(spark, self.table)
         if block.isEmpty():
             return
-        if "msg_id" not in block.columns:
+        if "file" in block.columns:
+            block = number_blocks(block, batch_id)
+        elif "msg_id" not in block.columns:
             block = with_arrival_ids(block, batch_id)
         if apply_block(spark, block, batch_id, self.table, self.heatmaps, self.max_row_num, self.committed):
             self.written_here.append(batch_id)

@@ -1,5 +1,7 @@
 """The quality model: proper probabilities, and held-out accuracy on labelled documents."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ def test_probabilities_sum_to_one(spark):
     counts = quality.count_ngrams(spark.createDataFrame(texts, "lang string, text string"))
     assert counts.agg({"n": "sum"}).first()[0] == sum(len(t) + 1 for _, t in texts)
 
-    class Held:
-        value = quality._collected(quality.kneser_ney(counts))
-
-    for lang in ("en", "fr"):
-        bits, _ = quality._surprise(Held, lang)
-        assert np.allclose((2.0 ** -bits).sum(axis=1), 1, atol=1e-3)
+    # Every letter after every context, and one that stands for all others.
+    letters = sorted({c for _, t in texts for c in t}) + ["\u2603"]
+    others = counts.select("lang", F.expr("left(gram, 4)").alias("context")).distinct().select(
+        "lang", F.explode(F.transform(F.array(*map(F.lit, letters)), lambda c: F.concat("context", c))).alias("gram"), F.lit(0).alias("n"))
+    every = quality.in_contexts(counts.select("lang", "gram", "n").unionByName(others), F.sum("n"), F.array().cast("array<int>").alias("parts"))
+    weight = F.when(F.col("gram").endswith(letters[-1]), quality.CODE_POINTS - len(letters) + 1).otherwise(1)
+    sums = quality.kneser_ney(every).groupBy("lang", F.expr("left(gram, 4)")).agg(F.sum(F.col("p") * weight).alias("p")).collect()
+    assert {r.lang for r in sums} == {"en", "fr"} and np.allclose([r.p for r in sums], 1, atol=1e-3)
 
 
 def test_odd_rows(spark):
@@ -30,6 +34,18 @@ def test_odd_rows(spark):
     assert all(r.keep for r in quality.judge_quality(df, df.limit(0).select("doc_id")).collect())
 
 
+def test_letters_of_any_script(spark):
+    """Letters that trusted text never shows are surprising, also outside the Latin script."""
+    draw = random.Random(3)
+    words = ["да", "глаз", "книга", "мог", "лик", "нога", "бок", "дело"]  # made-up sentences
+    text = lambda: " ".join(draw.choices(words, k=60))
+    rows = [(i, "ru", text()) for i in range(80)]
+    rows.append((100, "ru", "".join(c if c == " " else chr(ord(c) - 16) for c in text())))
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    judged = {r.doc_id: r for r in quality.judge_quality(df, df.where("doc_id < 80").select("doc_id")).collect()}
+    assert not judged[100].keep and judged[100].perplexity > 10 * max(judged[i].perplexity for i in range(80))
+
+
 def test_long_text_of_clean_ones(spark, data_root):
     """Texts joined from many documents that are kept are kept too."""
     read = lambda name: spark.read.parquet(str(data_root / "sf0.1" / f"{name}.parquet"))

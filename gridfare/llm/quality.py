@@ -146,10 +146,10 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     below = None
     for size in range(1, ORDER + 1):
         times = sized[size].groupBy("lang").agg(*[F.count_if(F.col("n") == k).alias(f"t{k}") for k in (1, 2, 3, 4)], F.max("n").alias("most"))
-        y = F.col("t1") / (F.col("t1") + 2 * F.col("t2"))
+        y = F.try_divide("t1", F.col("t1") + 2 * F.col("t2"))
         # Where a count of counts is 0, as in tiny samples, the estimate fails and a half is taken off.
-        off = [F.coalesce(F.when((F.col(f"t{k}") > 0) & (F.col(f"t{k + 1}") > 0),
-                                 F.greatest(k - (k + 1) * y * F.col(f"t{k + 1}") / F.col(f"t{k}"), F.lit(0.05))), F.lit(0.5)).alias(f"d{k}")
+        off = [F.coalesce(F.when(y.isNotNull() & (F.col(f"t{k}") > 0) & (F.col(f"t{k + 1}") > 0),
+                                 F.greatest(k - F.try_divide((k + 1) * y * F.col(f"t{k + 1}"), f"t{k}"), F.lit(0.05))), F.lit(0.5)).alias(f"d{k}")
                for k in (1, 2, 3)]
         # One short row for each language goes to the n-grams, which would otherwise meet in one task a language.
         grams = sized[size].join(F.broadcast(times.where("most > 0").select("lang", *off)), "lang")

@@ -46,6 +46,17 @@ def test_stages_keep_columns_and_rows_without_id(spark, folder):
         assert ids(got).count(3) in (0, 2)
 
 
+def test_poor_text_of_any_script_goes(spark, tmp_path):
+    words = "да глаз книга мог лик нога бок дело".split()  # made-up sentences
+    text = lambda i: " ".join(words[(i * 5 + j * j + j // 3) % 8] for j in range(60))
+    rows = [(i, text(i), "ru", "web", 1, "x") for i in range(40)]
+    rows.append((50, "".join(c if c == " " else chr(ord(c) - 16) for c in text(3)), "ru", "web", 1, "x"))
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = ids(corpus_pipeline.drop_poor_text(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)))
+    assert 50 not in got and len(got) > 30
+
+
 def test_one_of_near_duplicates_stays(spark, folder):
     got = ids(corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
     assert 4 in got and 32 not in got

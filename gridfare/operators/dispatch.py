@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from gridfare.scratch import saved
 
 # A report older than this no longer tells where a taxi is.
 REPORT_SECONDS = 60.0
-# How far the searches reach, in mean distances between taxis, so a request meets about as many taxis however
-# many there are. The first finds a taxi for most requests, which then take no part in the wider ones.
-SEARCH_REACHES = (1, 8 / 3)
+# The first search reaches as far as taxis are apart on average, each further one so many times as far. Requests
+# that found a taxi take no part in wider searches.
+WIDER = 8 / 3
+# Searches widen until the requests left can meet every free taxi of their minute in so many pairs for each request.
+PAIRS_EACH = 20
 
 
 def free_stretches(pings: DataFrame, max_age: float = REPORT_SECONDS) -> DataFrame:
@@ -47,15 +51,27 @@ def squares_around(place: Column, reach: float) -> Column:
     return F.array_distinct(F.array(square(place - around, reach), square(place + around, reach)))
 
 
-def _nearest(asked: DataFrame, free: DataFrame, reach: float | None, max_age: float) -> DataFrame:
-    """``(msg_id, best)``: the nearest free taxi up to ``reach`` away, or anywhere if that is None."""
+def _in_slots(asked: DataFrame, free: DataFrame, max_age: float) -> tuple[DataFrame, DataFrame]:
+    """Both with the ``slot`` of time that they meet in."""
 
     def slot(seconds: Column) -> Column:
         return F.floor(seconds / F.lit(max_age))
 
     last = F.least(F.col("until"), F.col("since") + F.lit(max_age))
-    there = free.withColumn("slot", F.explode(F.sequence(slot(F.col("since")), slot(last))))
-    here, keys = asked.withColumn("slot", slot(F.col("asked_at"))), ["slot"]
+    return (asked.withColumn("slot", slot(F.col("asked_at"))),
+            free.withColumn("slot", F.explode(F.sequence(slot(F.col("since")), slot(last)))))
+
+
+def _all_pairs(asked: DataFrame, free: DataFrame, max_age: float) -> float:
+    """How many pairs a search that reaches everywhere compares."""
+    here, there = (rows.groupBy("slot").agg(F.count("*").cast("double").alias(name))
+                   for rows, name in zip(_in_slots(asked, free, max_age), ("requests", "taxis")))
+    return here.join(there, "slot").agg(F.sum(F.col("requests") * F.col("taxis"))).first()[0] or 0.0
+
+
+def _nearest(asked: DataFrame, free: DataFrame, reach: float | None, max_age: float) -> DataFrame:
+    """``(msg_id, best)``: the nearest free taxi up to ``reach`` away, or anywhere if that is None."""
+    (here, there), keys = _in_slots(asked, free, max_age), ["slot"]
     if reach:
         for axis in ("x", "y"):
             here = here.withColumn(f"cell_{axis}", F.explode(squares_around(F.col(axis), reach)))
@@ -77,8 +93,8 @@ def nearest_idle_taxi(requests: DataFrame, pings: DataFrame, max_age: float = RE
     ties go to the smaller id. Both are NULL if no taxi was free. Requests without a time or off the
     map are left out. One taxi may be the closest for several requests.
 
-    The search looks in the squares around the request first and widens for those that found none, so
-    requests are not paired with every free taxi of their minute. Each step's result is written to the
+    The search looks in the squares around the request first and widens for those that found none, until
+    so few are left that they can be compared with every free taxi of their minute. Each step's result is written to the
     shared checkpoint folder.
     """
     pickup = F.col("details.pickup_location")
@@ -88,11 +104,11 @@ def nearest_idle_taxi(requests: DataFrame, pings: DataFrame, max_age: float = RE
     free = saved(free_stretches(pings, max_age))
     left = on_map.where(finite("asked_at")).drop("order_id")
     taxis = free.agg(F.approx_count_distinct("taxi_id")).first()[0]
-    apart = GRID_CELLS * CELL_SIZE / max(taxis, 1) ** 0.5
-    found = None
-    for reach in (*[share * apart for share in SEARCH_REACHES], None):
-        nearest = saved(_nearest(left, free, reach, max_age))
-        if reach:
-            left = saved(left.join(nearest, "msg_id", "left_anti"))
-        found = nearest if found is None else found.unionByName(nearest)
+    side = GRID_CELLS * CELL_SIZE
+    reach, pairs, found = side / max(taxis, 1) ** 0.5, PAIRS_EACH * left.count(), []
+    while reach < side and _all_pairs(left, free, max_age) > pairs:
+        found.append(saved(_nearest(left, free, reach, max_age)))
+        left = saved(left.join(found[-1], "msg_id", "left_anti"))
+        reach *= WIDER
+    found = reduce(DataFrame.unionByName, [*found, saved(_nearest(left, free, None, max_age))])
     return on_map.join(found, "msg_id", "left").select("msg_id", "order_id", "best.taxi_id", "best.distance")

@@ -57,6 +57,25 @@ def test_nearest_taxi_by_hand(spark):
     assert got == {1: (1, 100.0), 2: (2, 3000.0), 3: (2, 3000.0), 4: (3, far), 5: (None, None), 8: (None, None), 9: (None, None)}
 
 
+def test_search_widens_where_taxis_stand_together(spark, monkeypatch):
+    """Made-up taxis at one rank, so riders are much farther from them than taxis are apart on average."""
+    pings = spark.range(400).select("id", F.lit("idle").alias("state"), F.struct(F.lit(10.0).alias("x"), F.lit(10.0).alias("y")).alias("location")).select(
+        F.col("id").alias("msg_id"), F.lit(1000.0).alias("timestamp"), F.struct("id", "state", "location").alias("details"))
+    asked = spark.range(300).select(F.col("id").alias("msg_id"), F.lit(1010.0).alias("timestamp"), F.struct(
+        F.col("id").alias("order_id"), F.struct((F.col("id") * 20.0).alias("x"), F.lit(10.0).alias("y")).alias("pickup_location")).alias("details"))
+    search, everywhere = dispatch._nearest, []
+
+    def watched(left, free, reach, max_age):
+        if reach is None:
+            everywhere.append(left.count() * free.count())
+        return search(left, free, reach, max_age)
+
+    monkeypatch.setattr(dispatch, "_nearest", watched)
+    got = {r.msg_id: (r.taxi_id, r.distance) for r in dispatch.nearest_idle_taxi(asked, pings).collect()}
+    assert got == {i: (0, abs(20.0 * i - 10)) for i in range(300)}
+    assert everywhere[0] <= 20 * 300
+
+
 def test_corrections_complete_the_published_fares(spark, sf001):
     keys = ["grid_x", "grid_y", "window_start"]
     changed = streams.correct_late_fares(spark, sf001).select(*price_operators.FARE_COLUMNS)

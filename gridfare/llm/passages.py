@@ -12,6 +12,7 @@ finds the best link to go on from. Only the words along a chain are then compare
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,11 @@ MARGIN = 400
 CHANGE_COST = 2
 #: Places of one seed that are linked in one task. More are dealt out by document.
 PLACES_TOGETHER = 10_000
+#: Minimizers after each one that are paired with it.
+PAIRED = 8
+RUN, ALONE = 0, 1
+#: Stands for a text that has any such places.
+WHOLE = 1 << 40
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(KMER)], np.uint64)
 
 
@@ -49,14 +55,18 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+@lru_cache(1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.full(size, factor)) for factor in (_FACTORS[0], np.uint64(pow(int(_FACTORS[0]), -1, 1 << 64))))
+
+
 def runs(hashes: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of ``length`` words that start at some of the places, and those places."""
     at = at[at + length <= len(hashes)]
     if not len(at):
         return np.zeros(0, np.uint64), at
-    powers = np.cumprod(np.full(len(hashes), _FACTORS[0]))
-    inverse = np.cumprod(np.full(len(hashes), np.uint64(pow(int(_FACTORS[0]), -1, 1 << 64))))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
+    factors, inverse = powers(max(1 << 16, 1 << len(hashes).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * factors[:len(hashes)])))
     return mixed((sums[at + length] - sums[at]) * inverse[at] + np.uint64(length)), at
 
 
@@ -100,13 +110,17 @@ def hashed(docs: DataFrame, doc_id: str, text: str, run_words: int) -> DataFrame
     return docs.select(doc_id, text).mapInArrow(rows, f"doc_id {kind}, marks binary, hashes array<long>, places array<int>, minimizers int")
 
 
-def repeated_seeds(texts: DataFrame, repeated: DataFrame, run_words: int) -> DataFrame:
-    """``(hash, doc_id, at, length)`` of the seeds whose hash is in ``repeated``, and of a few others."""
+def repeated_seeds(texts: DataFrame, repeated: DataFrame, min_words: int) -> DataFrame:
+    """``(hash, doc_id, at, room)`` of the seeds whose hash is in ``repeated``, and of a few others.
+
+    ``room`` is 0 for minimizers, and for runs the words from there to the end of the text, ``min_words`` at most.
+    """
     slots = texts.sparkSession.sparkContext.broadcast(slot_table(repeated))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, places = (batch.column(c).flatten().to_numpy() for c in (1, 2))
+            words = batch.column(4).to_numpy()
             sizes = np.diff(batch.column(1).offsets.to_numpy())
             row = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -114,10 +128,107 @@ def repeated_seeds(texts: DataFrame, repeated: DataFrame, run_words: int) -> Dat
             held = np.flatnonzero(in_slots(slots.value, hashes.view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[held]), batch.column(0).take(pa.array(row[held])), pa.array(places[held]),
-                 pa.array(np.where(is_run[held], run_words, KMER).astype(np.int32))], ["hash", "doc_id", "at", "length"])
+                 pa.array(np.where(is_run[held], np.minimum(words[row[held]] - places[held], min_words), 0).astype(np.int32))],
+                ["hash", "doc_id", "at", "room"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "hashes", "places", "minimizers", F.expr("octet_length(marks) div 2").cast("int")).mapInArrow(
+        rows, f"hash long, doc_id {kind}, at int, room int")
+
+
+def place_keys(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return mixed(ids.view(np.uint64) + at.astype(np.uint64) * _FACTORS[1])
+
+
+def windows_at(texts: DataFrame, min_words: int, slots: np.ndarray, by_place: bool) -> DataFrame:
+    """``(hash, doc_id, at)`` of the stretches of ``min_words`` words whose place, or else hash, is in ``slots``."""
+    slots = texts.sparkSession.sparkContext.broadcast(slots)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, row, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            ids = batch.column(1).to_numpy()
+            texts_held = np.flatnonzero(in_slots(slots.value, place_keys(ids, np.full(len(ids), WHOLE)))) if by_place else range(len(ids))
+            for i in map(int, texts_held):
+                words = np.frombuffer(batch.column(2)[i].as_py(), np.uint16).astype(np.uint64)
+                at = np.arange(len(words) - min_words + 1)
+                if by_place:
+                    at = at[in_slots(slots.value, place_keys(ids[i:i + 1], at))]
+                found, at = runs(words, at, min_words)
+                if not by_place:
+                    held = in_slots(slots.value, found)
+                    found, at = found[held], at[held]
+                hashes.append(found)
+                row.append(np.full(len(at), i))
+                places.append(at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(hashes).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(row))),
+                 pa.array(np.concatenate(places).astype(np.int32))], ["hash", "doc_id", "at"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", F.xxhash64("doc_id"), "marks").mapInArrow(rows, f"hash long, doc_id {kind}, at int")
+
+
+def pairs_at(texts: DataFrame, slots: np.ndarray, by_place: bool) -> DataFrame:
+    """``(hash, doc_id, at, next, seed, next_seed)`` of two minimizers near each other whose places, or else hashes, are in ``slots``."""
+    slots = texts.sparkSession.sparkContext.broadcast(slots)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, at = (batch.column(c).flatten().to_numpy() for c in (2, 3))
+            hashes = hashes.view(np.uint64)
+            sizes = np.diff(batch.column(2).offsets.to_numpy())
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            is_minimizer = np.arange(len(row)) < np.repeat(np.cumsum(sizes) - sizes + batch.column(4).to_numpy(), sizes)
+            held = np.flatnonzero(in_slots(slots.value, place_keys(batch.column(1).to_numpy()[row], at) if by_place else hashes) & is_minimizer)
+            one, two = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for step in range(1, min(PAIRED, len(held) - 1) + 1):
+                near = (held[step:] - held[:-step] <= PAIRED) & (row[held[step:]] == row[held[:-step]])
+                one.append(held[:-step][near])
+                two.append(held[step:][near])
+            one, two = np.concatenate(one), np.concatenate(two)
+            pair = mixed(hashes[one] + hashes[two] * _FACTORS[1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair.view(np.int64)), batch.column(0).take(pa.array(row[one])), pa.array(at[one]), pa.array(at[two]),
+                 pa.array(hashes[one].view(np.int64)), pa.array(hashes[two].view(np.int64))], ["hash", "doc_id", "at", "next", "seed", "next_seed"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "hashes", "places", "minimizers").mapInArrow(rows, f"hash long, doc_id {kind}, at int, length int")
+    return texts.select("doc_id", F.xxhash64("doc_id"), "hashes", "places", "minimizers").mapInArrow(
+        rows, f"hash long, doc_id {kind}, at int, next int, seed long, next_seed long")
+
+
+def unsettled_places(near: DataFrame, found: DataFrame, words: int, kind: int) -> DataFrame:
+    """``hash`` of the ``place_keys`` in the ranges of a kind from where ``words`` words are in no passage found."""
+    spans = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    repeated = near.where("source_id IS NULL").select("doc_id", "chain").join(spans, "doc_id", "left")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [np.zeros(0, np.uint64)]
+            ids = batch.column(0).to_numpy()
+            for i, (ranges, starts, ends) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]))):
+                is_open = np.zeros(max(ranges[1::3]), bool)
+                for low, high, of_kind in zip(ranges[::3], ranges[1::3], ranges[2::3]):
+                    if of_kind == kind:
+                        is_open[low:high] = True
+                for start, end in zip(starts or (), ends or ()):
+                    is_open[start:max(start, end - words + 1)] = False
+                places = np.flatnonzero(is_open)
+                if len(places):
+                    keys.append(place_keys(ids[i:i + 1], np.append(places, WHOLE)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64))], ["hash"])
+
+    return repeated.select(F.xxhash64("doc_id"), "chain", "starts", "ends").mapInArrow(rows, "hash long")
+
+
+def first_places(find: Callable[[np.ndarray, bool], DataFrame], unsettled: DataFrame, *seeds: str) -> DataFrame:
+    """Links from what ``find`` finds at ``unsettled`` places to the first place of the same hash."""
+    # The filters have a fixed size, so the texts need not be shuffled to find the few places that matter.
+    wanted = saved(find(slot_table(unsettled), True))
+    hashes = wanted.select(F.explode(F.array(*(seeds or ("hash",)))).alias("hash"))
+    first = find(slot_table(hashes), False)
+    first = first.groupBy("hash").agg(F.min(F.struct(*[c for c in first.columns if c not in ("hash", *seeds)])).alias("first"))
+    return wanted.join(first, "hash").where("first.doc_id != doc_id OR first.at != at")
 
 
 class BestBefore:
@@ -237,87 +348,154 @@ def compared(a: np.ndarray, b: np.ndarray, chain: np.ndarray, min_words: int, si
     return found
 
 
-def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
-    """``(doc_id, start, end, source_id, source_start, source_end, similarity)``, in words, ends exclusive.
+def by_source(links: DataFrame, *columns: str) -> DataFrame:
+    return links.groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("source_id", "at", "other", *columns)])
 
-    A row for each passage of at least ``min_words`` words that a document shares with an earlier one, by
-    id, or with an earlier place of its own. A copied document is one such passage. Of passages within
-    each other the longest has a row, and of equal ones that with the first source.
 
-    Equal words are found unless between the two documents, and first of all, others hold the seeds and
-    runs of the passage in shorter pieces. Texts shorter than a k-mer, NULL and empty ones among them,
-    share nothing; nor do rows with a NULL id or equal rows that repeat an id. Other columns are not read.
-    """
-    run_words = max(KMER, min_words - WINDOW + 1)
-    texts = saved(hashed(docs.where(F.col(doc_id).isNotNull()), doc_id, text, run_words))
-    repeated = saved(texts.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1"))
-    kind = docs.schema[doc_id].dataType.simpleString()
+def near_rows(batch: pa.RecordBatch, found: list[tuple[int, object, np.ndarray]]) -> pa.RecordBatch:
+    """A row for each ``(row, source, chain)``, with the parts of both texts to compare."""
+    chains = [chain for *_, chain in found]
+    starts = [max(0, int(c[0, 0]) - MARGIN) for c in chains]
+    others = [max(0, int((c[:, 0] - c[:, 2]).min()) - MARGIN) for c in chains]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0).take(pa.array([row for row, *_ in found], pa.int32())), pa.array([source for _, source, _ in found], batch.schema.field(0).type),
+         pa.array(starts, pa.int32()), pa.array([int(c[:, 1].max()) + MARGIN - s for c, s in zip(chains, starts)], pa.int32()),
+         pa.array(others, pa.int32()), pa.array([int((c[:, 1] - c[:, 2]).max()) + MARGIN - s for c, s in zip(chains, others)], pa.int32()),
+         pa.array([c[:, :3].ravel() for c in chains], pa.list_(pa.int64()))],
+        ["doc_id", "source_id", "start", "length", "source_start", "source_length", "chain"])
 
-    # At most one seed in PLACES_TOGETHER is here, so that the join seldom has to shuffle.
-    crowded = saved(repeated.where(F.col("count") > PLACES_TOGETHER).select("hash", F.ceil(F.col("count") / PLACES_TOGETHER).alias("parts")))
-    seeds = repeated_seeds(texts, repeated, run_words).join(crowded, "hash", "left").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
-    places = Window.partitionBy("hash", "part").orderBy("doc_id", "at")
 
-    def place(pick: Callable[[str], Column]) -> Column:  # of plain columns, so that no structs are shuffled
-        return F.struct(pick("doc_id").over(places).alias("source_id"), pick("at").over(places).alias("other"))
+def near_schema(links: DataFrame) -> str:
+    kind = links.schema["doc_id"].dataType.simpleString()
+    return f"doc_id {kind}, source_id {kind}, start int, length int, source_start int, source_length int, chain array<long>"
 
-    sources = F.array_distinct(F.array(place(F.first), place(F.lag)))
-    links = (seeds.select("doc_id", "at", "length", sources.alias("sources")).select("doc_id", "at", "length", F.inline("sources"))
-             .where("source_id IS NOT NULL AND (source_id != doc_id OR other != at)"))
-    linked = links.groupBy("doc_id").agg(F.collect_list("source_id").alias("sources"), *[F.collect_list(c).alias(c) for c in ("at", "other", "length")])
 
-    def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def linked_stretches(batch: pa.RecordBatch, row: int, length: np.ndarray | int) -> Iterator[tuple[object, np.ndarray]]:
+    """Each source of a document with the stretches of its links."""
+    ids = batch.column(1)[row].values.dictionary_encode()
+    code = ids.indices.to_numpy()
+    at, other = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in (2, 3))
+    length = np.broadcast_to(length, len(at))
+    order = np.argsort(code, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(code[order])) + 1):
+        yield ids.dictionary[int(code[part[0]])].as_py(), joined(at[part], other[part], length[part])
+
+
+def chained(links: DataFrame, min_words: int, run_words: int) -> DataFrame:
+    """Chains of links to compare, and for each document, without a source, the places to search again outside the passages found.
+
+    The latter are triples of a first place, the place after the last and ``RUN``, if ``min_words`` words with a
+    linked run start there, or ``ALONE`` for other linked minimizers.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sources, found = [], [], []
+            found = []
             for row in range(batch.num_rows):
-                ids = batch.column(1)[row].values.dictionary_encode()
-                code = ids.indices.to_numpy()
-                at, other, length = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in (2, 3, 4))
-                order = np.argsort(code, kind="stable")
+                at, room = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in (2, 4))
+                length = np.where(room > 0, run_words, KMER)
                 all_chains = []
-                for part in np.split(order, np.flatnonzero(np.diff(code[order])) + 1):
-                    for chain in chains(joined(at[part], other[part], length[part])):
+                for source, parts in linked_stretches(batch, row, length):
+                    for chain in chains(parts):
                         if chain[:, 4].sum() > 1 or chain[:, 3].sum() >= run_words:
-                            all_chains.append((-int(chain[:, 3].sum()), ids.dictionary[int(code[part[0]])].as_py(), chain))
+                            all_chains.append((-int(chain[:, 3].sum()), source, chain))
                 covered = np.zeros(int((at + length).max()), bool)
                 for _, source, chain in sorted(all_chains, key=lambda c: c[:2]):
                     start, end = int(chain[0, 0]), int(chain[:, 1].max())
                     if not covered[start:end].all():
                         covered[start:end] = True
-                        rows.append(row)
-                        sources.append(source)
-                        found.append(chain)
-            starts = [max(0, int(c[0, 0]) - MARGIN) for c in found]
-            others = [max(0, int((c[:, 0] - c[:, 2]).min()) - MARGIN) for c in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int32())), pa.array(sources, batch.schema.field(0).type), pa.array(starts, pa.int32()),
-                 pa.array([int(c[:, 1].max()) + MARGIN - s for c, s in zip(found, starts)], pa.int32()), pa.array(others, pa.int32()),
-                 pa.array([int((c[:, 1] - c[:, 2]).max()) + MARGIN - s for c, s in zip(found, others)], pa.int32()),
-                 pa.array([c[:, :3].ravel() for c in found], pa.list_(pa.int64()))],
-                ["doc_id", "source_id", "start", "length", "source_start", "source_length", "chain"])
+                        found.append((row, source, chain))
+                last = (at + np.minimum(room - min_words, 0))[room > 0]
+                first = np.maximum(at[room > 0] - max(0, min_words - run_words), 0)
+                size = int(at.max()) + 2
+                has_run = np.cumsum(np.bincount(first[first <= last], minlength=size) - np.bincount(last[first <= last] + 1, minlength=size)) > 0
+                edges = np.flatnonzero(np.diff(has_run, prepend=False))
+                is_alone = np.zeros(size, bool)
+                is_alone[at[room == 0]] = True
+                alone = np.flatnonzero(is_alone & ~has_run)
+                found.append((row, None, np.concatenate((np.stack((edges[::2], edges[1::2], np.full(len(edges) // 2, RUN)), axis=1),
+                                                         np.stack((alone, alone + 1, np.full(len(alone), ALONE)), axis=1)))))
+            yield near_rows(batch, [row for row in found if len(row[2])])
+
+    return by_source(links, "room").mapInArrow(rows, near_schema(links))
+
+
+def stretches(links: DataFrame, min_words: int) -> DataFrame:
+    """Stretches of equal words to compare beyond their ends, each by itself, from links of ``min_words`` words."""
 
-    near = saved(linked.mapInArrow(chained, f"doc_id {kind}, source_id {kind}, start int, length int, source_start int, source_length int, chain array<long>"))
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield near_rows(batch, [(row, source, parts[i:i + 1]) for row in range(batch.num_rows)
+                                    for source, parts in linked_stretches(batch, row, min_words) for i in range(len(parts))])
+
+    return by_source(links).mapInArrow(rows, near_schema(links))
+
+
+def passages(near: DataFrame, texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """The passages along chains, by comparing the words of both texts."""
     marks = texts.select("doc_id", "marks")
     near = near.join(marks, "doc_id").withColumn("words", F.expr("substring(marks, 2 * start + 1, 2 * length)")).drop("marks", "length")
     near = near.join(marks.withColumnRenamed("doc_id", "source_id"), "source_id").select(
         "doc_id", "source_id", "start", "source_start", "chain", "words", F.expr("substring(marks, 2 * source_start + 1, 2 * source_length)").alias("source_words"))
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            found = []
             for one, source, start, source_start, chain, words, source_words in zip(*(c.to_pylist() for c in batch.columns)):
                 chain = np.array(chain, np.int64).reshape(-1, 3) - (start, start, start - source_start)
                 for a, b, c, d, share in compared(np.frombuffer(words, np.uint16), np.frombuffer(source_words, np.uint16), chain, min_words, similarity):
                     if one != source or start + a > source_start + c:
-                        rows.append((one, start + a, start + b, source, source_start + c, source_start + d, share))
+                        found.append((one, start + a, start + b, source, source_start + c, source_start + d, share))
             ids = batch.schema.field(0).type
             types = [ids, pa.int32(), pa.int32(), ids, pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)],
+                [pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)],
                 ["doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity"])
 
-    found = near.mapInArrow(passages, f"doc_id {kind}, start int, end int, source_id {kind}, source_start int, source_end int, similarity double")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return near.mapInArrow(rows, f"doc_id {kind}, start int, end int, source_id {kind}, source_start int, source_end int, similarity double")
+
+
+def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """``(doc_id, start, end, source_id, source_start, source_end, similarity)``, in words, ends exclusive.
+
+    A row for each passage of at least ``min_words`` words that a document shares with an earlier one, by
+    id, or with an earlier place of its own. A copied document is one such passage. Of passages within
+    each other the longest has a row, and of equal ones that with the first source.
+
+    Equal words are found unless between the two documents, and first of all, others hold the seeds and
+    runs of the passage in shorter pieces. Texts shorter than a k-mer, NULL and empty ones among them,
+    share nothing; nor do rows with a NULL id or equal rows that repeat an id. Other columns are not read.
+    """
+    run_words = max(KMER, min_words - WINDOW + 1)
+    texts = saved(hashed(docs.where(F.col(doc_id).isNotNull()), doc_id, text, run_words))
+    repeated = saved(texts.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1"))
+
+    # At most one seed in PLACES_TOGETHER is here, so that the join seldom has to shuffle.
+    crowded = saved(repeated.where(F.col("count") > PLACES_TOGETHER).select("hash", F.ceil(F.col("count") / PLACES_TOGETHER).alias("parts")))
+    first = repeated_seeds(texts, crowded, min_words).groupBy("hash").agg(
+        F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("at").alias("other"))).alias("first"))
+    crowded = saved(crowded.join(first, "hash"))
+    seeds = repeated_seeds(texts, repeated, min_words).join(crowded, "hash", "left").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
+    places = Window.partitionBy("hash", "part").orderBy("doc_id", "at")
+
+    def place(pick: Callable[[str], Column]) -> Column:  # of plain columns, so that no structs are shuffled
+        return F.struct(pick("doc_id").over(places).alias("source_id"), pick("at").over(places).alias("other"))
+
+    sources = F.array_distinct(F.array(F.coalesce("first", place(F.first)), place(F.lag)))
+    links = (seeds.select("doc_id", "at", "room", sources.alias("sources")).select("doc_id", "at", "room", F.inline("sources"))
+             .where("source_id IS NOT NULL AND (source_id != doc_id OR other != at)"))
+    near = saved(chained(links, min_words, run_words))
+    found = saved(passages(near.where("source_id IS NOT NULL"), texts, min_words, similarity))
+
+    equal = first_places(lambda slots, by_place: windows_at(texts, min_words, slots, by_place), unsettled_places(near, found, min_words, RUN))
+    equal = equal.select("doc_id", "at", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("other"))
+    pairs = first_places(lambda slots, by_place: pairs_at(texts, slots, by_place), unsettled_places(near, found, KMER, ALONE), "seed", "next_seed")
+    pairs = pairs.select("doc_id", F.col("first.doc_id").alias("source_id"), F.lit(0).alias("room"), F.expr(
+        "inline(array(struct(at, first.at AS other), struct(next AS at, first.next AS other)))")).distinct()
+    near = saved(stretches(equal, min_words).union(chained(pairs, min_words, run_words).where("source_id IS NOT NULL")))
+    found = found.union(passages(near, texts, min_words, similarity))
     earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start").rowsBetween(Window.unboundedPreceding, -1)
     return found.withColumn("reached", F.max("end").over(earlier)).where("reached IS NULL OR reached < end").drop("reached")

@@ -2,6 +2,7 @@
 
 import random
 
+from gridfare.llm import passages as search
 from gridfare.llm.passages import shared_passages
 
 
@@ -121,3 +122,45 @@ def test_equals_brute_force_on_equal_words(spark):
     rows = spark.createDataFrame([(i, " ".join(body)) for i, body in docs], "doc_id long, text string")
     got = {(r.doc_id, j) for r in shared_passages(rows, min_words=20, similarity=1.0).collect() for j in range(r.start, r.end)}
     assert len(want) > 200 and got == want
+
+
+def test_equals_brute_force_on_pieces_of_any_length(spark, monkeypatch):
+    """However many earlier documents hold pieces of a passage, all its words are found where one holds it whole."""
+    draw = random.Random(10)
+    pool = [[f"w{draw.randrange(5000)}" for _ in range(60)] for _ in range(3)]
+    docs = []
+    for i in range(150):
+        body = []
+        for _ in range(draw.randrange(1, 4)):
+            at = draw.randrange(40)
+            body += [f"w{draw.randrange(5000)}" for _ in range(draw.randrange(10))] + draw.choice(pool)[at:at + draw.randrange(13, 24)]
+        docs.append((i, body))
+    want, seen = set(), set()
+    for i, body in docs:
+        for at in range(len(body) - 19):
+            window = tuple(body[at:at + 20])
+            if window in seen:
+                want |= {(i, j) for j in range(at, at + 20)}
+            seen.add(window)
+    rows = spark.createDataFrame([(i, " ".join(body)) for i, body in docs], "doc_id long, text string")
+    for together in (10_000, 5):
+        monkeypatch.setattr(search, "PLACES_TOGETHER", together)
+        got = {(r.doc_id, j) for r in shared_passages(rows, min_words=20, similarity=1.0).collect() for j in range(r.start, r.end)}
+        assert len(want) > 200 and got == want
+
+
+def test_halves_in_many_documents(spark):
+    """A changed copy is found although the first and the last documents before it hold only halves of the passage."""
+    draw = random.Random(11)
+    text = lambda n: [f"w{draw.randrange(100_000)}" for _ in range(n)]
+    docs = []
+    for i in range(100):
+        passage = text(98)
+        changed = list(passage)
+        for at in draw.sample(range(98), 8):
+            changed[at] = "changed"
+        halves = [passage[:49], passage[49:]]
+        for part, body in enumerate(halves * 2 + [passage] + halves * 3 + [changed]):
+            docs.append((1000 * part + i, " ".join(text(30) + body + text(30))))
+    got = {(r.doc_id, r.source_id) for r in shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert len(got & {(11_000 + i, 4000 + i) for i in range(100)}) >= 95

@@ -7,6 +7,9 @@ A sampled seed that occurs more than once is linked to its first place and to th
 keeps the links as many as the seeds however often a passage is repeated. The links of two documents
 that follow each other in both are chained, where a gap costs as much as it is long; a Fenwick tree
 finds the best link to go on from. Only the words along a chain are then compared.
+
+Both places may hold only pieces of a passage. Outside the passages found, equal words are therefore linked
+again to the first place that holds ``min_words`` of them, and pairs of minimizers to the first place of both.
 """
 
 from __future__ import annotations
@@ -370,15 +373,16 @@ def near_schema(links: DataFrame) -> str:
     return f"doc_id {kind}, source_id {kind}, start int, length int, source_start int, source_length int, chain array<long>"
 
 
-def linked_stretches(batch: pa.RecordBatch, row: int, length: np.ndarray | int) -> Iterator[tuple[object, np.ndarray]]:
-    """Each source of a document with the stretches of its links."""
+def linked_stretches(batch: pa.RecordBatch, row: int, length: np.ndarray | int, run_words: int) -> Iterator[tuple[object, np.ndarray]]:
+    """Each source of a document with the stretches of its links, unless it has a single one of less than ``run_words`` words."""
     ids = batch.column(1)[row].values.dictionary_encode()
     code = ids.indices.to_numpy()
     at, other = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in (2, 3))
     length = np.broadcast_to(length, len(at))
     order = np.argsort(code, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(code[order])) + 1):
-        yield ids.dictionary[int(code[part[0]])].as_py(), joined(at[part], other[part], length[part])
+        if len(part) > 1 or length[part[0]] >= run_words:
+            yield ids.dictionary[int(code[part[0]])].as_py(), joined(at[part], other[part], length[part])
 
 
 def chained(links: DataFrame, min_words: int, run_words: int) -> DataFrame:
@@ -395,7 +399,7 @@ def chained(links: DataFrame, min_words: int, run_words: int) -> DataFrame:
                 at, room = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in (2, 4))
                 length = np.where(room > 0, run_words, KMER)
                 all_chains = []
-                for source, parts in linked_stretches(batch, row, length):
+                for source, parts in linked_stretches(batch, row, length, run_words):
                     for chain in chains(parts):
                         if chain[:, 4].sum() > 1 or chain[:, 3].sum() >= run_words:
                             all_chains.append((-int(chain[:, 3].sum()), source, chain))
@@ -426,16 +430,28 @@ def stretches(links: DataFrame, min_words: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield near_rows(batch, [(row, source, parts[i:i + 1]) for row in range(batch.num_rows)
-                                    for source, parts in linked_stretches(batch, row, min_words) for i in range(len(parts))])
+                                    for source, parts in linked_stretches(batch, row, min_words, min_words) for i in range(len(parts))])
 
     return by_source(links).mapInArrow(rows, near_schema(links))
 
 
+def marks_of(texts: DataFrame, ids: Column, near: DataFrame) -> DataFrame:
+    """``(doc_id, marks)`` of the documents that ``near`` names, and of a few others, so that few texts are shuffled."""
+    slots = texts.sparkSession.sparkContext.broadcast(slot_table(near.select(F.xxhash64(ids).alias("hash")).distinct()))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select([0, 1]).filter(pa.array(in_slots(slots.value, batch.column(2).to_numpy().view(np.uint64))))
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "marks", F.xxhash64("doc_id")).mapInArrow(rows, f"doc_id {kind}, marks binary")
+
+
 def passages(near: DataFrame, texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """The passages along chains, by comparing the words of both texts."""
-    marks = texts.select("doc_id", "marks")
+    marks, source_marks = (marks_of(texts, F.col(c), near) for c in ("doc_id", "source_id"))
     near = near.join(marks, "doc_id").withColumn("words", F.expr("substring(marks, 2 * start + 1, 2 * length)")).drop("marks", "length")
-    near = near.join(marks.withColumnRenamed("doc_id", "source_id"), "source_id").select(
+    near = near.join(source_marks.withColumnRenamed("doc_id", "source_id"), "source_id").select(
         "doc_id", "source_id", "start", "source_start", "chain", "words", F.expr("substring(marks, 2 * source_start + 1, 2 * source_length)").alias("source_words"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -464,8 +480,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     id, or with an earlier place of its own. A copied document is one such passage. Of passages within
     each other the longest has a row, and of equal ones that with the first source.
 
-    Equal words are found unless between the two documents, and first of all, others hold the seeds and
-    runs of the passage in shorter pieces. Texts shorter than a k-mer, NULL and empty ones among them,
+    Equal words are always found if ``min_words`` is at least 12. Changed passages are found by seeds that
+    both texts share, and may be missed where earlier documents hold each pair of them. Texts shorter than a k-mer, NULL and empty ones among them,
     share nothing; nor do rows with a NULL id or equal rows that repeat an id. Other columns are not read.
     """
     run_words = max(KMER, min_words - WINDOW + 1)

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ CHANGE_COST = 2
 PLACES_TOGETHER = 10_000
 #: Minimizers after each one that are paired with it.
 PAIRED = 8
+#: Texts whose seeds a task unpacks together, and seeds that are counted together.
+ROWS_TOGETHER, COUNTED_TOGETHER = 1000, 1 << 19
 RUN, ALONE = 0, 1
 #: Stands for a text that has any such places.
 WHOLE = 1 << 40
@@ -91,26 +94,87 @@ def sample(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return kmers[at], at
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_TOGETHER):
+            yield batch.slice(start, ROWS_TOGETHER)
+
+
+def unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that all values of a binary column hold, and how many each holds."""
+    sizes = pc.binary_length(column).to_numpy() // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), kind), sizes.astype(np.int64)
+
+
+def rows_of(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each number that ``unpacked`` gives, its row and its place there."""
+    return np.repeat(np.arange(len(sizes)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def minimizer_places(gaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sums = np.concatenate(([0], np.cumsum(gaps, dtype=np.int64)))
+    return sums[1:] - np.repeat(sums[np.cumsum(sizes) - sizes], sizes)
+
+
 def hashed(docs: DataFrame, doc_id: str, text: str, run_words: int) -> DataFrame:
-    """``(doc_id, marks, hashes, places, minimizers)``: two bytes for each word, and the hashes and places of minimizers, then of runs."""
+    """``(doc_id, marks, hashes, gaps)``: two bytes for each word, hashes of minimizers, then of the runs from the
+    first of them on, and the words from each minimizer to the next, a byte each. Spark copies packed numbers much faster than arrays.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks, hashes, places, minimizers = [], [], [], []
+        for batch in slices(batches):
+            marks, hashes, gaps = [], [], []
             for value in batch.column(1):
                 words = word_hashes(value.as_py())
                 found, at = sample(words)
-                long, long_at = runs(words, at, run_words)
                 marks.append((words >> np.uint64(48)).astype(np.uint16).tobytes())
-                hashes.append(np.concatenate((found, long)).view(np.int64))
-                places.append(np.concatenate((at, long_at)))
-                minimizers.append(len(at))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(marks, pa.binary()), pa.array(hashes, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32())),
-                 pa.array(minimizers, pa.int32())], ["doc_id", "marks", "hashes", "places", "minimizers"])
+                hashes.append(np.concatenate((found, runs(words, at, run_words)[0])).tobytes())
+                gaps.append(np.diff(at, prepend=0).astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.binary()) for c in (marks, hashes, gaps))],
+                                             ["doc_id", "marks", "hashes", "gaps"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(rows, f"doc_id {kind}, marks binary, hashes array<long>, places array<int>, minimizers int")
+    return docs.select(doc_id, text).mapInArrow(rows, f"doc_id {kind}, marks binary, hashes binary, gaps binary")
+
+
+def repeated_hashes(texts: DataFrame) -> tuple[DataFrame, int]:
+    """``(short, count)`` of the hashes that occur more than once, by their last bits, and a mask of these bits.
+
+    Hashes are dealt out by some bits, so that only the 32 bits below need be shuffled. The more hashes there
+    are, the more bits count, so different hashes seldom meet.
+    """
+    total = texts.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
+    bits = min(31, (total // 8 // COUNTED_TOGETHER).bit_length())
+
+    def counted(short: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        if counts is None:
+            short.sort()
+        else:
+            order = np.argsort(short)
+            short, counts = short[order], counts[order]
+        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(short)), bool), short[1:] != short[:-1])))
+        return short[new], np.diff(new, append=len(short)) if counts is None else np.add.reduceat(counts, new) if len(new) else counts
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short, counts = counted(unpacked(batch.column(0), np.uint64)[0] & np.uint64((1 << 32 + bits) - 1))
+            edges = np.searchsorted(short, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(32))
+            once, often, often_counts = [], [], []
+            for part, count in zip(np.split(short.astype(np.uint32), edges), np.split(counts, edges)):
+                once.append(part[count == 1].tobytes())
+                often.append(part[count > 1].tobytes())
+                often_counts.append(count[count > 1].astype(np.uint32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(range(1 << bits), pa.int64()), *(pa.array(c, pa.binary()) for c in (once, often, often_counts))],
+                                             ["deal", "once", "often", "counts"])
+
+    def repeated(table: pa.Table) -> pa.Table:
+        once, often, counts = (unpacked(table.column(c).combine_chunks(), np.uint32)[0] for c in ("once", "often", "counts"))
+        short, counts = counted(np.concatenate((once, often)), np.concatenate((np.ones(len(once), np.int64), counts)))
+        short, counts = short[counts > 1].astype(np.int64), counts[counts > 1]
+        return pa.table({"short": short + (table.column("deal")[0].as_py() << 32), "count": counts})
+
+    parts = texts.select("hashes").mapInArrow(dealt, "deal long, once binary, often binary, counts binary")
+    return parts.groupBy("deal").applyInArrow(repeated, "short long, count long"), (1 << 32 + bits) - 1
 
 
 def repeated_seeds(texts: DataFrame, repeated: DataFrame, min_words: int) -> DataFrame:
@@ -118,24 +182,24 @@ def repeated_seeds(texts: DataFrame, repeated: DataFrame, min_words: int) -> Dat
 
     ``room`` is 0 for minimizers, and for runs the words from there to the end of the text, ``min_words`` at most.
     """
-    slots = texts.sparkSession.sparkContext.broadcast(slot_table(repeated))
+    slots = texts.sparkSession.sparkContext.broadcast(slot_table(repeated, "short"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, places = (batch.column(c).flatten().to_numpy() for c in (1, 2))
-            words = batch.column(4).to_numpy()
-            sizes = np.diff(batch.column(1).offsets.to_numpy())
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            is_run = place >= np.repeat(batch.column(3).to_numpy(), sizes)
-            held = np.flatnonzero(in_slots(slots.value, hashes.view(np.uint64)))
+        for batch in slices(batches):
+            hashes, sizes = unpacked(batch.column(1), np.uint64)
+            gaps, minimizers = unpacked(batch.column(2), np.uint8)
+            held = np.flatnonzero(in_slots(slots.value, hashes))
+            row, place = (c[held] for c in rows_of(sizes))
+            is_run = place >= minimizers[row]
+            # Runs start at the first minimizers.
+            at = minimizer_places(gaps, minimizers)[(np.cumsum(minimizers) - minimizers)[row] + place - np.where(is_run, minimizers[row], 0)]
+            room = np.where(is_run, np.minimum(batch.column(3).to_numpy()[row] - at, min_words), 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[held]), batch.column(0).take(pa.array(row[held])), pa.array(places[held]),
-                 pa.array(np.where(is_run[held], np.minimum(words[row[held]] - places[held], min_words), 0).astype(np.int32))],
+                [pa.array(hashes[held].view(np.int64)), batch.column(0).take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array(room.astype(np.int32))],
                 ["hash", "doc_id", "at", "room"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "hashes", "places", "minimizers", F.expr("octet_length(marks) div 2").cast("int")).mapInArrow(
+    return texts.select("doc_id", "hashes", "gaps", F.expr("octet_length(marks) div 2").cast("int")).mapInArrow(
         rows, f"hash long, doc_id {kind}, at int, room int")
 
 
@@ -143,30 +207,33 @@ def place_keys(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(ids.view(np.uint64) + at.astype(np.uint64) * _FACTORS[1])
 
 
+def texts_at(batches: Iterator[pa.RecordBatch], slots: np.ndarray, by_place: bool) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, by place only of the texts that have places in ``slots``; the second column has their ids' hashes."""
+    for batch in slices(batches):
+        if by_place:
+            ids = batch.column(1).to_numpy()
+            batch = batch.filter(pa.array(in_slots(slots, place_keys(ids, np.full(len(ids), WHOLE)))))
+        if batch.num_rows:
+            yield batch
+
+
 def windows_at(texts: DataFrame, min_words: int, slots: np.ndarray, by_place: bool) -> DataFrame:
     """``(hash, doc_id, at)`` of the stretches of ``min_words`` words whose place, or else hash, is in ``slots``."""
     slots = texts.sparkSession.sparkContext.broadcast(slots)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, row, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            ids = batch.column(1).to_numpy()
-            texts_held = np.flatnonzero(in_slots(slots.value, place_keys(ids, np.full(len(ids), WHOLE)))) if by_place else range(len(ids))
-            for i in map(int, texts_held):
-                words = np.frombuffer(batch.column(2)[i].as_py(), np.uint16).astype(np.uint64)
-                at = np.arange(len(words) - min_words + 1)
-                if by_place:
-                    at = at[in_slots(slots.value, place_keys(ids[i:i + 1], at))]
-                found, at = runs(words, at, min_words)
-                if not by_place:
-                    held = in_slots(slots.value, found)
-                    found, at = found[held], at[held]
-                hashes.append(found)
-                row.append(np.full(len(at), i))
-                places.append(at)
+        for batch in texts_at(batches, slots.value, by_place):
+            words, sizes = unpacked(batch.column(2), np.uint16)
+            row, place = rows_of(sizes)
+            at = np.flatnonzero(place + min_words <= sizes[row])
+            if by_place:
+                at = at[in_slots(slots.value, place_keys(batch.column(1).to_numpy()[row[at]], place[at]))]
+            found, at = runs(words.astype(np.uint64), at, min_words)
+            if not by_place:
+                held = in_slots(slots.value, found)
+                found, at = found[held], at[held]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(row))),
-                 pa.array(np.concatenate(places).astype(np.int32))], ["hash", "doc_id", "at"])
+                [pa.array(found.view(np.int64)), batch.column(0).take(pa.array(row[at])), pa.array(place[at].astype(np.int32))], ["hash", "doc_id", "at"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("doc_id", F.xxhash64("doc_id"), "marks").mapInArrow(rows, f"hash long, doc_id {kind}, at int")
@@ -177,13 +244,13 @@ def pairs_at(texts: DataFrame, slots: np.ndarray, by_place: bool) -> DataFrame:
     slots = texts.sparkSession.sparkContext.broadcast(slots)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, at = (batch.column(c).flatten().to_numpy() for c in (2, 3))
-            hashes = hashes.view(np.uint64)
-            sizes = np.diff(batch.column(2).offsets.to_numpy())
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            is_minimizer = np.arange(len(row)) < np.repeat(np.cumsum(sizes) - sizes + batch.column(4).to_numpy(), sizes)
-            held = np.flatnonzero(in_slots(slots.value, place_keys(batch.column(1).to_numpy()[row], at) if by_place else hashes) & is_minimizer)
+        for batch in texts_at(batches, slots.value, by_place):
+            hashes, sizes = unpacked(batch.column(2), np.uint64)
+            gaps, minimizers = unpacked(batch.column(3), np.uint8)
+            at = minimizer_places(gaps, minimizers)
+            row, place = rows_of(minimizers)
+            hashes = hashes[(np.cumsum(sizes) - sizes)[row] + place]
+            held = np.flatnonzero(in_slots(slots.value, place_keys(batch.column(1).to_numpy()[row], at) if by_place else hashes))
             one, two = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for step in range(1, min(PAIRED, len(held) - 1) + 1):
                 near = (held[step:] - held[:-step] <= PAIRED) & (row[held[step:]] == row[held[:-step]])
@@ -192,11 +259,11 @@ def pairs_at(texts: DataFrame, slots: np.ndarray, by_place: bool) -> DataFrame:
             one, two = np.concatenate(one), np.concatenate(two)
             pair = mixed(hashes[one] + hashes[two] * _FACTORS[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pair.view(np.int64)), batch.column(0).take(pa.array(row[one])), pa.array(at[one]), pa.array(at[two]),
+                [pa.array(pair.view(np.int64)), batch.column(0).take(pa.array(row[one])), pa.array(at[one].astype(np.int32)), pa.array(at[two].astype(np.int32)),
                  pa.array(hashes[one].view(np.int64)), pa.array(hashes[two].view(np.int64))], ["hash", "doc_id", "at", "next", "seed", "next_seed"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", F.xxhash64("doc_id"), "hashes", "places", "minimizers").mapInArrow(
+    return texts.select("doc_id", F.xxhash64("doc_id"), "hashes", "gaps").mapInArrow(
         rows, f"hash long, doc_id {kind}, at int, next int, seed long, next_seed long")
 
 
@@ -254,26 +321,32 @@ class BestBefore:
         return found
 
 
-def joined(at: np.ndarray, other: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Stretches ``(start, end, shift, linked words, links)`` of links that lie ``at - other`` apart alike."""
+def joined(owner: np.ndarray, at: np.ndarray, other: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches ``(start, end, shift, linked words, links)`` of an owner's links that lie ``at - other`` apart alike, and their owners."""
     shift = at - other
-    order = np.lexsort((at, shift))
-    at, shift, end = at[order], shift[order], (at + length)[order]
-    # Runs reach beyond the links after them, so an end is the greatest so far; shifts keep their ends apart.
-    reach = np.maximum.accumulate(end + (shift - shift[0]) * (1 << 32)) - (shift - shift[0]) * (1 << 32)
-    new = np.flatnonzero(np.concatenate(([True], (shift[1:] != shift[:-1]) | (at[1:] > reach[:-1] + UNBROKEN))))
+    order = np.lexsort((at, shift, owner))
+    owner, at, shift, end = owner[order], at[order], shift[order], (at + length)[order]
+    other_line = (owner[1:] != owner[:-1]) | (shift[1:] != shift[:-1])
+    # Runs reach beyond the links after them, so an end is the greatest so far; a line's number keeps its ends apart.
+    line = np.concatenate(([0], np.cumsum(other_line))) << 32
+    reach = np.maximum.accumulate(end + line) - line
+    new = np.flatnonzero(np.concatenate(([True], other_line | (at[1:] > reach[:-1] + UNBROKEN))))
     last = np.concatenate((new[1:], [len(at)])) - 1
     before = np.concatenate(([0], reach[:-1]))
     before[new] = at[new]
     linked = np.add.reduceat(np.maximum(0, end - np.maximum(at, before)), new)
-    return np.stack((at[new], reach[last], shift[new], linked, last - new + 1), axis=1)
+    return np.stack((at[new], reach[last], shift[new], linked, last - new + 1), axis=1), owner[new]
+
 
+def chains(parts: np.ndarray, run_words: int) -> list[np.ndarray]:
+    """The stretches of ``joined`` in chains that go on in both texts, each stretch in one of them at most.
 
-def chains(parts: np.ndarray) -> list[np.ndarray]:
-    """The stretches of ``joined`` in chains that go on in both texts, each stretch in one of them."""
+    Chains of a single link of less than ``run_words`` words are left out.
+    """
+    parts = parts[np.lexsort((parts[:, 2], parts[:, 0]))] if len(parts) > 1 else parts
+    counts = ((parts[:, 4] > 1) | (parts[:, 3] >= run_words)).tolist()
     if len(parts) == 1:
-        return [parts]
-    parts = parts[np.lexsort((parts[:, 2], parts[:, 0]))]
+        return [parts] if counts[0] else []
     # Where words were added or left out, k-mers on both sides may overlap a little.
     ends = np.maximum(parts[:, 0] + 1, parts[:, 1] - KMER + 1)
     other_ends = np.sort(ends - parts[:, 2])
@@ -290,15 +363,16 @@ def chains(parts: np.ndarray) -> list[np.ndarray]:
         scores.append(linked + max(0.0, gain))
         before.append(owner if gain > 0 else -1)
     used, found = set(), []
+    starts, ends = parts[:, 0].tolist(), parts[:, 1].tolist()
     for i in sorted(range(len(parts)), key=lambda i: -scores[i]):
-        chain = []
+        pieces, after = [], None
         while i >= 0 and i not in used:
             used.add(i)
-            chain.append(i)
-            i = before[i]
-        if chain:
-            chain = parts[chain[::-1]]
-            found += np.split(chain, np.flatnonzero(chain[1:, 0] > chain[:-1, 1] + NEAR) + 1)
+            if after is None or starts[after] > ends[i] + NEAR:
+                pieces.append([])
+            pieces[-1].append(i)
+            after, i = i, before[i]
+        found += [parts[piece[::-1]] for piece in pieces[::-1] if len(piece) > 1 or counts[piece[0]]]
     return found
 
 
@@ -373,16 +447,34 @@ def near_schema(links: DataFrame) -> str:
     return f"doc_id {kind}, source_id {kind}, start int, length int, source_start int, source_length int, chain array<long>"
 
 
-def linked_stretches(batch: pa.RecordBatch, row: int, length: np.ndarray | int, run_words: int) -> Iterator[tuple[object, np.ndarray]]:
-    """Each source of a document with the stretches of its links, unless it has a single one of less than ``run_words`` words."""
-    ids = batch.column(1)[row].values.dictionary_encode()
-    code = ids.indices.to_numpy()
-    at, other = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in (2, 3))
+def linked_stretches(batch: pa.RecordBatch, length: np.ndarray | int, run_words: int) -> Iterator[tuple[int, object, np.ndarray]]:
+    """Each document's row and source with the stretches of its links, unless it has a single one of less than ``run_words`` words.
+
+    Where none is near another, each comes by itself.
+    """
+    ids = batch.column(1).flatten().dictionary_encode()
+    row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(1).offsets.to_numpy()))
+    at, other = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in (2, 3))
     length = np.broadcast_to(length, len(at))
-    order = np.argsort(code, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(code[order])) + 1):
-        if len(part) > 1 or length[part[0]] >= run_words:
-            yield ids.dictionary[int(code[part[0]])].as_py(), joined(at[part], other[part], length[part])
+    _, owner, links = np.unique(row * len(ids.dictionary) + ids.indices.to_numpy(), return_inverse=True, return_counts=True)
+    owners = np.zeros((len(links), 2), np.int64)
+    owners[owner] = np.stack((row, ids.indices.to_numpy()), axis=1)
+    held = (links[owner] > 1) | (length >= run_words)
+    if not held.any():
+        return
+    parts, owner = joined(owner[held], at[held], other[held], length[held])
+    order = np.lexsort((parts[:, 2], parts[:, 0], owner))
+    parts, owner = parts[order], owner[order]
+    reach = np.maximum.accumulate(parts[:, 1] + (owner << 32)) - (owner << 32)
+    is_near = np.zeros(len(links), bool)
+    is_near[owner[1:][(owner[1:] == owner[:-1]) & (parts[1:, 0] <= reach[:-1] + NEAR)]] = True
+    # A stretch by itself counts if it has several links or a long one.
+    held = is_near[owner] | (parts[:, 4] > 1) | (parts[:, 3] >= run_words)
+    parts, owner = parts[held], owner[held]
+    new = np.flatnonzero(np.concatenate((np.ones(min(1, len(owner)), bool), (owner[1:] != owner[:-1]) | ~is_near[owner[1:]])))
+    sources = ids.dictionary.to_pylist()
+    for start, end, (one, source) in zip(new.tolist(), [*new[1:].tolist(), len(parts)], owners[owner[new]].tolist()):
+        yield one, sources[source], parts[start:end]
 
 
 def chained(links: DataFrame, min_words: int, run_words: int) -> DataFrame:
@@ -393,18 +485,14 @@ def chained(links: DataFrame, min_words: int, run_words: int) -> DataFrame:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
+        for batch in slices(batches):
+            found, all_chains = [], [[] for _ in range(batch.num_rows)]
+            for row, source, parts in linked_stretches(batch, np.where(batch.column(4).flatten().to_numpy() > 0, run_words, KMER), run_words):
+                all_chains[row] += [(-int(chain[:, 3].sum()), source, chain) for chain in chains(parts, run_words)]
             for row in range(batch.num_rows):
                 at, room = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in (2, 4))
-                length = np.where(room > 0, run_words, KMER)
-                all_chains = []
-                for source, parts in linked_stretches(batch, row, length, run_words):
-                    for chain in chains(parts):
-                        if chain[:, 4].sum() > 1 or chain[:, 3].sum() >= run_words:
-                            all_chains.append((-int(chain[:, 3].sum()), source, chain))
-                covered = np.zeros(int((at + length).max()), bool)
-                for _, source, chain in sorted(all_chains, key=lambda c: c[:2]):
+                covered = np.zeros(int(at.max()) + max(run_words, KMER), bool)
+                for _, source, chain in sorted(all_chains[row], key=lambda c: c[:2]):
                     start, end = int(chain[0, 0]), int(chain[:, 1].max())
                     if not covered[start:end].all():
                         covered[start:end] = True
@@ -429,17 +517,17 @@ def stretches(links: DataFrame, min_words: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield near_rows(batch, [(row, source, parts[i:i + 1]) for row in range(batch.num_rows)
-                                    for source, parts in linked_stretches(batch, row, min_words, min_words) for i in range(len(parts))])
+            yield near_rows(batch, [(row, source, parts[i:i + 1]) for row, source, parts in linked_stretches(batch, min_words, min_words) for i in range(len(parts))])
 
     return by_source(links).mapInArrow(rows, near_schema(links))
 
 
 def passages(near: DataFrame, texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """The passages along chains, by comparing the words of both texts."""
-    marks = texts.select("doc_id", "marks")
-    near = near.join(marks, "doc_id").withColumn("words", F.expr("substring(marks, 2 * start + 1, 2 * length)")).drop("marks", "length")
-    near = near.join(marks.withColumnRenamed("doc_id", "source_id"), "source_id").select(
+    # Both joins rename the id, so that Spark shuffles the texts once for both.
+    one, other = (texts.select(F.col("doc_id").alias(name), "marks") for name in ("one", "other"))
+    near = near.join(one, F.col("doc_id") == F.col("one")).withColumn("words", F.expr("substring(marks, 2 * start + 1, 2 * length)")).drop("marks", "length")
+    near = near.join(other, F.col("source_id") == F.col("other")).select(
         "doc_id", "source_id", "start", "source_start", "chain", "words", F.expr("substring(marks, 2 * source_start + 1, 2 * source_length)").alias("source_words"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -474,13 +562,14 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     """
     run_words = max(KMER, min_words - WINDOW + 1)
     texts = saved(hashed(docs.where(F.col(doc_id).isNotNull()), doc_id, text, run_words))
-    repeated = saved(texts.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1"))
+    repeated, short_bits = repeated_hashes(texts)
+    repeated = saved(repeated)
 
     # At most one seed in PLACES_TOGETHER is here, so that the join seldom has to shuffle.
-    crowded = saved(repeated.where(F.col("count") > PLACES_TOGETHER).select("hash", F.ceil(F.col("count") / PLACES_TOGETHER).alias("parts")))
+    crowded = saved(repeated.where(F.col("count") > PLACES_TOGETHER).select("short", F.ceil(F.col("count") / PLACES_TOGETHER).alias("parts")))
     first = repeated_seeds(texts, crowded, min_words).groupBy("hash").agg(
         F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("at").alias("other"))).alias("first"))
-    crowded = saved(crowded.join(first, "hash"))
+    crowded = saved(first.withColumn("short", F.col("hash").bitwiseAND(short_bits)).join(crowded, "short").drop("short"))
     seeds = repeated_seeds(texts, repeated, min_words).join(crowded, "hash", "left").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
     places = Window.partitionBy("hash", "part").orderBy("doc_id", "at")

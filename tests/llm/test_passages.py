@@ -1,6 +1,9 @@
 """Shared passages planted in random text, with and without changes."""
 
 import random
+from collections import Counter
+
+import numpy as np
 
 from gridfare.llm import passages as search
 from gridfare.llm.passages import shared_passages
@@ -164,3 +167,30 @@ def test_halves_in_many_documents(spark):
             docs.append((1000 * part + i, " ".join(text(30) + body + text(30))))
     got = {(r.doc_id, r.source_id) for r in shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert len(got & {(11_000 + i, 4000 + i) for i in range(100)}) >= 95
+
+
+def test_hashes_counted_in_deals(spark, monkeypatch):
+    """Repeated hashes are counted exactly, also where they are dealt out and one is in nearly every text."""
+    monkeypatch.setattr(search, "COUNTED_TOGETHER", 100)
+    draw = random.Random(12)
+    pool = [draw.getrandbits(64) for _ in range(900)]
+    texts = [[pool[0]] * 3 + draw.choices(pool, k=draw.randrange(12)) for _ in range(200)] + [[]]
+    rows = spark.createDataFrame([(bytearray(np.array(hashes, np.uint64).tobytes()),) for hashes in texts], "hashes binary")
+    repeated, mask = search.repeated_hashes(rows.repartition(3))
+    want = {h & mask: n for h, n in Counter(h for hashes in texts for h in hashes).items() if n > 1}
+    assert mask > 1 << 32 and {r.short: r["count"] for r in repeated.collect()} == want
+    assert search.repeated_hashes(rows.limit(0))[0].count() == 0
+
+
+def test_texts_shuffled_once_for_both_sides(spark):
+    """Comparing words sends the texts through one shuffle, not one for each side."""
+    texts = search.saved(spark.createDataFrame([(i, bytearray(200)) for i in range(40)], "doc_id long, marks binary"))
+    near = search.saved(spark.createDataFrame([(3, 1, 0, 100, 0, 100, [0, 100, 0])], search.near_schema(texts)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = search.passages(near, texts, 50, 0.8)
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [tuple(r) for r in rows] == [(3, 0, 100, 1, 0, 100, 1.0)] and "ReusedExchange" in plan
